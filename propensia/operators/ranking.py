@@ -35,8 +35,8 @@ def score_curve(scored: DataFrame, score: str = "score", y: str = "y", groups: S
         F.count_if(F.col(y) == 1).cast("double").alias("P"), F.count_if(F.col(y) != 1).cast("double").alias("N")
     )
     c = c.join(F.broadcast(tot), groups) if groups else c.crossJoin(F.broadcast(tot))
-    prec = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    rec = F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P"))
+    prec = F.try_divide(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg"))
+    rec = F.try_divide(F.col("cum_pos"), F.when(F.col("P") > 0, F.col("P")))
     return c.withColumn("precision", prec).withColumn("recall", rec)
 
 
@@ -48,8 +48,8 @@ def metrics_from_curve(curve: DataFrame, score: str = "score", groups: Sequence[
     groups = list(groups)
     P, N = F.col("P"), F.col("N")
     above_pos = F.col("cum_pos") - F.col("pos")
-    f_pos = (P - above_pos) / P
-    f_neg = (N - (F.col("cum_neg") - F.col("neg"))) / N
+    f_pos = F.try_divide(P - above_pos, P)
+    f_neg = F.try_divide(N - (F.col("cum_neg") - F.col("neg")), N)
     p = F.coalesce(F.col("precision"), F.lit(0.0))
     r = F.coalesce(F.col("recall"), F.lit(0.0))
     f1e = 2 * p * r / (p + r + F.lit(1e-9))
@@ -57,12 +57,12 @@ def metrics_from_curve(curve: DataFrame, score: str = "score", groups: Sequence[
         F.first("P").alias("P"),
         F.first("N").alias("N"),
         F.sum(F.col("neg") * (above_pos + 0.5 * F.col("pos"))).alias("_auc_num"),
-        F.sum(F.col("pos") / P * F.col("precision")).alias("_ap"),
+        F.sum(F.try_divide(F.col("pos"), P) * F.col("precision")).alias("_ap"),
         F.max(F.abs(f_pos - f_neg)).alias("_ks"),
         F.max_by(F.struct(F.col(score).alias("t"), p.alias("p"), r.alias("r")), F.struct(f1e, -F.col(score))).alias("_best"),
     )
     one_class = (F.col("P") == 0) | (F.col("N") == 0)
-    auc = F.when(~one_class, F.col("_auc_num") / (F.col("P") * F.col("N")))
+    auc = F.when(~one_class, F.try_divide(F.col("_auc_num"), F.col("P") * F.col("N")))
     bp, br = F.col("_best.p"), F.col("_best.r")
     f1 = F.when(bp + br > 0, 2 * bp * br / (bp + br)).otherwise(F.lit(0.0))
     return agg.select(

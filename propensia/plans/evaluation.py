@@ -93,8 +93,8 @@ def pr_curve(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3", mon
 
 def ks_curve(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3", months: Sequence[str] = OOT_MONTHS) -> DataFrame:
     c = score_curve(_scored(spark, tables_dir, version, months))
-    cum_pos = (F.col("P") - (F.col("cum_pos") - F.col("pos"))) / F.col("P")
-    cum_neg = (F.col("N") - (F.col("cum_neg") - F.col("neg"))) / F.col("N")
+    cum_pos = F.try_divide(F.col("P") - (F.col("cum_pos") - F.col("pos")), F.col("P"))
+    cum_neg = F.try_divide(F.col("N") - (F.col("cum_neg") - F.col("neg")), F.col("N"))
     return c.select(
         F.col("score").alias("threshold"), cum_pos.alias("cum_pos"), cum_neg.alias("cum_neg"), (cum_neg - cum_pos).alias("gap")
     )
@@ -167,7 +167,7 @@ def gains_curve(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3",
     cum_p = F.sum("positives").over(w)
     return d.select(
         "decile",
-        (cum_n / n_all).alias("cum_population"),
+        F.try_divide(cum_n, n_all).alias("cum_population"),
         cum_p.cast("long").alias("cum_positives"),
         (cum_p / F.greatest(p_all, F.lit(1))).alias("cum_gain"),
     )
@@ -204,7 +204,7 @@ def lift_table_qcut(spark: SparkSession, tables_dir: str, version: str = "ccp-2.
     )
     w = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wall = Window.partitionBy()
-    overall = F.sum("positives").over(wall) / F.sum("n").over(wall)
+    overall = F.try_divide(F.sum("positives").over(wall), F.sum("n").over(wall))
     resp = F.col("positives") / F.col("n")
     cum_p = F.sum("positives").over(w)
     return d.select(
@@ -215,7 +215,7 @@ def lift_table_qcut(spark: SparkSession, tables_dir: str, version: str = "ccp-2.
         F.round(resp, 4).alias("response_rate"),
         F.round(resp / F.greatest(overall, F.lit(1e-9)), 4).alias("lift"),
         cum_p.cast("long").alias("cum_positives"),
-        F.round(cum_p / F.sum("positives").over(wall), 4).alias("cum_capture_rate"),
+        F.round(F.try_divide(cum_p, F.sum("positives").over(wall)), 4).alias("cum_capture_rate"),
     ).orderBy("decile")
 
 
@@ -262,7 +262,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str, version: str = "ccp-2
 
     full = cells.join(counts, ["actual", "predicted"], "left").withColumn("count", F.coalesce("c", F.lit(0)).cast("long"))
     wall = Window.partitionBy()
-    acc = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0)).over(wall) / F.sum("count").over(wall)
+    acc = F.try_divide(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0)).over(wall), F.sum("count").over(wall))
     return full.select("actual", "predicted", "count", acc.alias("accuracy"))
 
 
