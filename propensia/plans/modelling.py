@@ -55,7 +55,7 @@ class RunConfig:
     seed: int = 42
     n_trials: int = 20
     algorithms: list[str] | None = None
-    parallelism: int = 4
+    parallelism: int = 8
     round: int = 1
     hpo_overrides: dict = field(default_factory=dict)
     rows_per_partition: int = 500_000
@@ -113,9 +113,12 @@ def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed:
             minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed, **common,
         )
     if algo in BOOSTED:
+        # n_estimators is the cap; boosting stops early once the loss on the
+        # customer-level validation slice ("is_val") stops improving by 0.1 %
         return GBTClassifier(
             maxIter=int(params.get("n_estimators", 100)), stepSize=float(params["learning_rate"]),
-            maxDepth=int(params["max_depth"]), seed=seed, cacheNodeIds=True, **common,
+            maxDepth=int(params["max_depth"]), seed=seed, checkpointInterval=-1,
+            validationIndicatorCol="is_val", validationTol=1e-3, **common,
         )
     raise ValueError(f"unknown algorithm {algo!r}")
 
@@ -230,12 +233,13 @@ def prepare(p: DataFrame, config: RunConfig) -> Prepared:
     base = ctr.ct.withColumn("label", F.col(DEFAULT_SPEC.target).cast("double")).withColumn("weight", weight)
     train, names = encode_and_assemble(base.join(folds, DEFAULT_SPEC.group), num, encoder, scaler)
     parts = max(1, min(10_000, math.ceil(n / config.rows_per_partition)))
-    keep = [DEFAULT_SPEC.group, DEFAULT_SPEC.date, "label", "weight", "fold", "features"]
-    train = train.select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    keep = [DEFAULT_SPEC.group, DEFAULT_SPEC.date, "label", "weight", "fold", "is_val", "features"]
+    is_val = (F.pmod(F.xxhash64(DEFAULT_SPEC.group, F.lit(config.seed + 1)), F.lit(10)) == 0).alias("is_val")
+    train = train.withColumn("is_val", is_val).select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     oot_rows, _ = add_ratio_features(labelled(in_months(p, config.windows.oot)))
     oot_clean = ctr.state.transform(oot_rows).withColumn("label", F.col(DEFAULT_SPEC.target).cast("double")).withColumn("weight", weight)
     oot, _ = encode_and_assemble(oot_clean, num, encoder, scaler)
-    oot = oot.withColumn("fold", F.lit(-1)).select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    oot = oot.withColumn("fold", F.lit(-1)).withColumn("is_val", F.lit(False)).select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     k_eff = train.select("fold").distinct().count()
     oot.count()
     return Prepared(train, oot, names, num, cat, ctr.state, sel, encoder, scaler, ctr.ratios, tier, ratio, k_eff, n)
