@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from propensia.operators.longform import long_mixed
 from propensia.operators.ordering import ordered_prefix
-from propensia.operators.quantiles import DECILES, exact_quantiles
+from propensia.operators.quantiles import DECILES, exact_quantiles, weighted_quantiles
 
 
 @dataclass
@@ -74,6 +74,7 @@ def fit_bins(
     by: Sequence[str] = (),
     max_values: int = 10,
     always_quantile: bool = False,
+    small_group: int = 2_000_000,
 ) -> list[BinSpec]:
     """Fit the safe bin rule for every (group, feature) of ``df``.
 
@@ -86,8 +87,9 @@ def fit_bins(
     dv = ln.groupBy(*by, "feature", "num", "txt").agg(F.count(F.lit(1)).alias("c")).persist()
     try:
         stats = dv.groupBy(*by, "feature").agg(
-            F.count(F.lit(1)).alias("nd"), F.min("num").alias("mn"), F.max("num").alias("mx")
+            F.count(F.lit(1)).alias("nd"), F.min("num").alias("mn"), F.max("num").alias("mx"), F.sum("c").alias("n")
         ).collect()
+        largest = max((int(r["n"]) for r in stats), default=0)
         kinds = {**{c: "numeric" for c in numeric}, **{c: "categorical" for c in categorical}}
         specs: dict[tuple, BinSpec] = {}
         need_q = []
@@ -106,8 +108,12 @@ def fit_bins(
             by_fields = [df.schema[b] for b in by]
             kschema = T.StructType(by_fields + [T.StructField("feature", T.StringType())])
             keys = spark.createDataFrame(need_q, kschema)
-            qin = ln.join(F.broadcast(keys), [*by, "feature"], "left_semi")
-            qs = exact_quantiles(qin, [*by, "feature"], DECILES, value_col="num").collect()
+            if largest <= small_group:
+                qdv = dv.join(F.broadcast(keys), [*by, "feature"], "left_semi")
+                qs = weighted_quantiles(qdv, [*by, "feature"], DECILES).collect()
+            else:
+                qin = ln.join(F.broadcast(keys), [*by, "feature"], "left_semi")
+                qs = exact_quantiles(qin, [*by, "feature"], DECILES, value_col="num", max_size=largest).collect()
             cand = []
             for r in qs:
                 g = tuple(r[b] for b in by)

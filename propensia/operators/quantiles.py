@@ -32,15 +32,22 @@ def exact_quantiles(
     value_col: str = "value",
     small_group: int = 2_000_000,
     accuracy: int = 10_000,
+    max_size: int | None = None,
 ) -> DataFrame:
-    """(group..., n, q) with ``q`` the quantiles of non-NULL ``value_col`` in the order of ``probs``."""
+    """(group..., n, q) with ``q`` the quantiles of non-NULL ``value_col`` in the order of ``probs``.
+
+    ``max_size``, when the caller already knows the largest group size, saves
+    the job that sorts groups into small and large ones.
+    """
     group_cols = list(group_cols)
     probs = [float(p) for p in probs]
     data = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    exact = F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q")
+    if max_size is not None and max_size <= small_group:
+        return data.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), exact)
     sizes = data.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
     big_keys = sizes.where(F.col("n") > small_group)
     big = big_keys.collect()
-    exact = F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q")
     if not big:
         return data.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), exact)
     keys = F.broadcast(big_keys.select(*group_cols)) if group_cols else None
@@ -162,6 +169,20 @@ def _bracketed(data: DataFrame, group_cols: list[str], probs: list[float], accur
     return result
 
 
+def weighted_quantiles(vc: DataFrame, group_cols: Sequence[str], probs: Sequence[float], value_col: str = "num", count_col: str = "c") -> DataFrame:
+    """Exact quantiles from a (group, value, count) table of distinct values.
+
+    Uses ``percentile`` with a frequency column, so each group's buffer holds
+    its distinct values only; meant for groups whose distinct count is bounded
+    (the caller routes very large groups to :func:`exact_quantiles`).
+    """
+    data = vc.where(F.col(value_col).isNotNull())
+    return data.groupBy(*group_cols).agg(
+        F.sum(count_col).alias("n"),
+        F.percentile(F.col(value_col), F.array(*[F.lit(float(p)) for p in probs]), F.col(count_col)).alias("q"),
+    )
+
+
 def quantile_map(qdf: DataFrame, group_cols: Sequence[str]) -> dict:
     """Collect a (small) quantile result into {group tuple or value: list of quantiles}."""
     out = {}

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensia.functions.columns import clip
-from propensia.operators.longform import long_numeric, long_text, null_counts_long
-from propensia.operators.quantiles import exact_quantiles
+from pyspark import StorageLevel
+
+from propensia.operators.longform import long_numeric, long_text, null_counts_long, value_count_stats, value_counts
+from propensia.operators.quantiles import exact_quantiles, weighted_quantiles
 from propensia.plans import tables
 from propensia.plans.panel import DEFAULT_SPEC, DEFAULT_WINDOWS, PanelSpec, Windows, feature_columns, split_train_oot, tag_split
 from propensia.session import scratch_path
@@ -111,18 +113,35 @@ def fit_cleaning(
     strategy: str = "winsorize_99",
     numeric_fill: str = "median",
     min_unique: int = 10,
+    small_group: int = 2_000_000,
 ) -> CleaningState:
-    """Fit drop list, clip bounds and fill values on training rows."""
+    """Fit drop list, clip bounds and fill values on training rows.
+
+    One grouped job counts every distinct value of every feature (NULLs
+    included); NULL shares, distinct counts, modes and, for features of
+    bounded size, exact weighted quantiles all come from that table.
+    """
     numeric, categorical = list(numeric), list(categorical)
-    shares = null_shares(train, numeric + categorical)
-    dropped = [c for c in numeric + categorical if shares.get(c, 0.0) > max_missing]
-    num = [c for c in numeric if c not in dropped]
-    cat = [c for c in categorical if c not in dropped]
-    nd = distinct_counts(train, num)
-    qs = numeric_quantiles(train, num)
+    vc = value_counts(train, numeric, categorical).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = {r["feature"]: r for r in value_count_stats(vc).collect()}
+        shares = {f: (r["n_null"] / r["rows"] if r["rows"] else 0.0) for f, r in stats.items()}
+        dropped = [c for c in numeric + categorical if shares.get(c, 0.0) > max_missing]
+        num = [c for c in numeric if c not in dropped]
+        cat = [c for c in categorical if c not in dropped]
+        largest = max((int(stats[c]["n"]) for c in num), default=0)
+        if not num:
+            qs = {}
+        elif largest <= small_group:
+            qrows = weighted_quantiles(vc.where(F.col("feature").isin(num)), ["feature"], PROBS).collect()
+            qs = {r["feature"]: [float(x) for x in r["q"]] for r in qrows if r["q"] is not None}
+        else:
+            qs = numeric_quantiles(train, num)
+    finally:
+        vc.unpersist()
     bounds = {}
     for c in num:
-        if nd.get(c, 0) <= min_unique or c not in qs:
+        if int(stats[c]["nd"]) <= min_unique or c not in qs:
             continue
         q01, q25, _, q75, q99 = qs[c]
         if strategy == "iqr_safe":
@@ -142,9 +161,8 @@ def fit_cleaning(
             fills[c] = float(means[c]) if means.get(c) is not None else 0.0
         else:
             fills[c] = 0.0
-    md = modes(train, cat)
     for c in cat:
-        fills[c] = md.get(c, "_missing_")
+        fills[c] = stats[c]["mode"] if stats[c]["mode"] is not None else "_missing_"
     return CleaningState(numeric=numeric, categorical=categorical, dropped=dropped, bounds=bounds, fills=fills)
 
 
