@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 from propensia.operators.longform import long_mixed
 from propensia.operators.ordering import ordered_prefix
+from pyspark import StorageLevel
+
 from propensia.operators.quantiles import DECILES, exact_quantiles, weighted_quantiles
 
 
@@ -67,6 +69,93 @@ def equal_width_edges(mn: float, mx: float, k: int) -> list[float]:
     return edges
 
 
+def labelled_value_counts(
+    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """(by..., feature, num, txt[, y], c): non-NULL values with row counts (per label when ``y`` is given)."""
+    keep = [*by] + ([y] if y else [])
+    ln = long_mixed(df, numeric, categorical, keep=keep)
+    return ln.groupBy(*by, "feature", "num", "txt", *([y] if y else [])).agg(F.count(F.lit(1)).alias("c"))
+
+
+def fit_bins_from_counts(
+    vc: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    by: Sequence[str] = (),
+    max_values: int = 10,
+    always_quantile: bool = False,
+    small_group: int = 2_000_000,
+    raw: DataFrame | None = None,
+) -> list[BinSpec]:
+    """Fit the safe bin rule from a value-count table (see :func:`labelled_value_counts`).
+
+    ``raw`` (the long (by, feature, num) values) is needed only when a group is
+    larger than ``small_group`` and its quantiles go through the bracketed path.
+    """
+    by = list(by)
+    spark = vc.sparkSession
+    dv = vc.groupBy(*by, "feature", "num", "txt").agg(F.sum("c").alias("c"))
+    stats = dv.groupBy(*by, "feature").agg(
+        F.count(F.lit(1)).alias("nd"), F.min("num").alias("mn"), F.max("num").alias("mx"), F.sum("c").alias("n")
+    ).collect()
+    largest = max((int(r["n"]) for r in stats), default=0)
+    kinds = {**{c: "numeric" for c in numeric}, **{c: "categorical" for c in categorical}}
+    specs: dict[tuple, BinSpec] = {}
+    need_q = []
+    for r in stats:
+        g = tuple(r[b] for b in by)
+        f = r["feature"]
+        kind = kinds[f]
+        nd = int(r["nd"])
+        if kind == "categorical" or (nd <= max_values and not always_quantile):
+            specs[(g, f)] = BinSpec(f, kind, "value", [], nd, g)
+        else:
+            s = BinSpec(f, kind, "quantile", [], 0, g)
+            s._mn, s._mx, s._nd = r["mn"], r["mx"], nd
+            specs[(g, f)] = s
+            need_q.append(g + (f,))
+    if not need_q:
+        return list(specs.values())
+    by_fields = [vc.schema[b] for b in by]
+    keys = F.broadcast(spark.createDataFrame(need_q, T.StructType(by_fields + [T.StructField("feature", T.StringType())])))
+    if largest <= small_group or raw is None:
+        qs = weighted_quantiles(dv.join(keys, [*by, "feature"], "left_semi"), [*by, "feature"], DECILES).collect()
+    else:
+        qs = exact_quantiles(raw.join(keys, [*by, "feature"], "left_semi"), [*by, "feature"], DECILES, value_col="num", max_size=largest).collect()
+    cand = []
+    for r in qs:
+        g = tuple(r[b] for b in by)
+        s = specs[(g, r["feature"])]
+        s.edges = sorted(set(float(x) for x in r["q"]))
+        k = min(5, s._nd)
+        s._eedges = equal_width_edges(float(s._mn), float(s._mx), k) if s._mx > s._mn else [s._mn, s._mx]
+        cand.append(g + (r["feature"], s.edges, s._eedges))
+    cschema = T.StructType(
+        by_fields
+        + [
+            T.StructField("feature", T.StringType()),
+            T.StructField("qe", T.ArrayType(T.DoubleType())),
+            T.StructField("ee", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    cdf = spark.createDataFrame(cand, cschema)
+    ne = (
+        dv.join(F.broadcast(cdf), [*by, "feature"])
+        .select(*by, "feature", bin_index(F.col("num"), F.col("qe")).alias("qb"), bin_index(F.col("num"), F.col("ee")).alias("eb"))
+        .groupBy(*by, "feature")
+        .agg(F.count_distinct("qb").alias("nq"), F.count_distinct("eb").alias("ne"))
+        .collect()
+    )
+    for r in ne:
+        s = specs[(tuple(r[b] for b in by), r["feature"])]
+        if int(r["nq"]) >= 3 or always_quantile:
+            s.method, s.n_bins = "quantile", int(r["nq"])
+        else:
+            s.method, s.edges, s.n_bins = "equal_width", s._eedges, int(r["ne"])
+    return list(specs.values())
+
+
 def fit_bins(
     df: DataFrame,
     numeric: Sequence[str],
@@ -80,75 +169,29 @@ def fit_bins(
 
     ``always_quantile`` forces decile bins for numeric features (trend reports).
     """
-    by = list(by)
-    numeric, categorical = list(numeric), list(categorical)
-    spark = df.sparkSession
-    ln = long_mixed(df, numeric, categorical, keep=by)
-    dv = ln.groupBy(*by, "feature", "num", "txt").agg(F.count(F.lit(1)).alias("c")).persist()
+    vc = labelled_value_counts(df, numeric, categorical, by=by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = dv.groupBy(*by, "feature").agg(
-            F.count(F.lit(1)).alias("nd"), F.min("num").alias("mn"), F.max("num").alias("mx"), F.sum("c").alias("n")
-        ).collect()
-        largest = max((int(r["n"]) for r in stats), default=0)
-        kinds = {**{c: "numeric" for c in numeric}, **{c: "categorical" for c in categorical}}
-        specs: dict[tuple, BinSpec] = {}
-        need_q = []
-        for r in stats:
-            g = tuple(r[b] for b in by)
-            f = r["feature"]
-            kind = kinds[f]
-            nd = int(r["nd"])
-            if kind == "categorical" or (nd <= max_values and not always_quantile):
-                specs[(g, f)] = BinSpec(f, kind, "value", [], nd, g)
-            else:
-                specs[(g, f)] = BinSpec(f, kind, "quantile", [], 0, g)
-                specs[(g, f)]._mn, specs[(g, f)]._mx, specs[(g, f)]._nd = r["mn"], r["mx"], nd
-                need_q.append(g + (f,))
-        if need_q:
-            by_fields = [df.schema[b] for b in by]
-            kschema = T.StructType(by_fields + [T.StructField("feature", T.StringType())])
-            keys = spark.createDataFrame(need_q, kschema)
-            if largest <= small_group:
-                qdv = dv.join(F.broadcast(keys), [*by, "feature"], "left_semi")
-                qs = weighted_quantiles(qdv, [*by, "feature"], DECILES).collect()
-            else:
-                qin = ln.join(F.broadcast(keys), [*by, "feature"], "left_semi")
-                qs = exact_quantiles(qin, [*by, "feature"], DECILES, value_col="num", max_size=largest).collect()
-            cand = []
-            for r in qs:
-                g = tuple(r[b] for b in by)
-                s = specs[(g, r["feature"])]
-                qedges = sorted(set(float(x) for x in r["q"]))
-                s.edges = qedges
-                k = min(5, s._nd)
-                eedges = equal_width_edges(float(s._mn), float(s._mx), k) if s._mx > s._mn else [s._mn, s._mx]
-                s._eedges = eedges
-                cand.append(g + (r["feature"], qedges, eedges))
-            cschema = T.StructType(
-                by_fields
-                + [
-                    T.StructField("feature", T.StringType()),
-                    T.StructField("qe", T.ArrayType(T.DoubleType())),
-                    T.StructField("ee", T.ArrayType(T.DoubleType())),
-                ]
-            )
-            cdf = spark.createDataFrame(cand, cschema)
-            ne = (
-                dv.join(F.broadcast(cdf), [*by, "feature"])
-                .select(*by, "feature", bin_index(F.col("num"), F.col("qe")).alias("qb"), bin_index(F.col("num"), F.col("ee")).alias("eb"))
-                .groupBy(*by, "feature")
-                .agg(F.count_distinct("qb").alias("nq"), F.count_distinct("eb").alias("ne"))
-                .collect()
-            )
-            for r in ne:
-                s = specs[(tuple(r[b] for b in by), r["feature"])]
-                if int(r["nq"]) >= 3 or always_quantile:
-                    s.method, s.n_bins = "quantile", int(r["nq"])
-                else:
-                    s.method, s.edges, s.n_bins = "equal_width", s._eedges, int(r["ne"])
-        return list(specs.values())
+        raw = long_mixed(df, numeric, categorical, keep=list(by))
+        return fit_bins_from_counts(vc, numeric, categorical, by, max_values, always_quantile, small_group, raw)
     finally:
-        dv.unpersist()
+        vc.unpersist()
+
+
+def counts_by_bin(vc: DataFrame, specs_df: DataFrame, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., feature, bidx, num, txt, good, bad) from a labelled value-count table."""
+    by = list(by)
+    j = vc.join(F.broadcast(specs_df.select(*by, "feature", "method", "edges")), [*by, "feature"])
+    value = F.col("method") == "value"
+    j = j.select(
+        *by,
+        "feature",
+        F.when(~value, bin_index(F.col("num"), F.col("edges"))).alias("bidx"),
+        F.when(value, F.col("num")).alias("num"),
+        F.when(value, F.col("txt")).alias("txt"),
+        F.when(F.col(y) == 0, F.col("c")).otherwise(0).alias("g"),
+        F.when(F.col(y) == 1, F.col("c")).otherwise(0).alias("b"),
+    )
+    return j.groupBy(*by, "feature", "bidx", "num", "txt").agg(F.sum("g").alias("good"), F.sum("b").alias("bad"))
 
 
 def specs_frame(spark, specs: Sequence[BinSpec], by_fields: Sequence[T.StructField] = ()) -> DataFrame:

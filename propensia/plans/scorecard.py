@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensia.functions.columns import iv_strength, month_key, psi_status
+from pyspark import StorageLevel
+
 from propensia.operators.binning import (
     BinSpec,
-    bin_counts,
     bin_index,
-    binned_long,
+    counts_by_bin,
     fit_bins,
+    fit_bins_from_counts,
     iv_from_counts,
+    labelled_value_counts,
     numbered_bins,
     specs_frame,
     woe_table,
 )
+from propensia.session import materialize
 from propensia.operators.longform import long_mixed
 from propensia.operators.psi import psi_long
 from propensia.plans import tables
@@ -56,14 +60,24 @@ def safe_bin_edges(spark: SparkSession, tables_dir: str, windows: Windows = DEFA
 
 
 def iv_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., feature, iv, strength) for every feature with fitted bins; bins fitted on ``rows`` per group."""
+    """(by..., feature, iv, strength) for every feature with values; bins fitted on ``rows`` per group.
+
+    One scan builds the labelled value-count table that both the bin fit and
+    the bin counts read; the (small) result is computed eagerly.
+    """
     by = list(by)
     spark = rows.sparkSession
-    specs = fit_bins(rows, numeric, categorical, by=by)
-    sdf = specs_frame(spark, specs, [rows.schema[b] for b in by])
-    counts = bin_counts(binned_long(rows, numeric, categorical, sdf, by=by, keep=[y]), y, by)
-    iv = iv_from_counts(counts, by)
-    return iv.withColumn("strength", iv_strength(F.col("iv")))
+    vc = labelled_value_counts(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y, by).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        raw = long_mixed(rows, numeric, categorical, keep=by)
+        specs = fit_bins_from_counts(vc, numeric, categorical, by, raw=raw)
+        sdf = specs_frame(spark, specs, [rows.schema[b] for b in by])
+        iv = iv_from_counts(counts_by_bin(vc, sdf, y, by), by)
+        schema = iv.schema
+        got = iv.collect()
+    finally:
+        vc.unpersist()
+    return spark.createDataFrame(got, schema).withColumn("strength", iv_strength(F.col("iv")))
 
 
 def iv_table_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str) -> DataFrame:
@@ -83,12 +97,16 @@ def iv_table(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WI
 
 
 def woe_bins(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str, always_quantile: bool = False) -> tuple[list[BinSpec], DataFrame]:
-    """Fitted specs and the numbered WoE table (feature, bin, value, lo, hi, good, bad, woe)."""
+    """Fitted specs and the numbered WoE table (feature, bin, value, lo, hi, good, bad, woe).
+
+    The labelled value-count table is checkpointed because the returned table
+    (one row per category level for text features) is read after this call.
+    """
     spark = rows.sparkSession
-    specs = fit_bins(rows, numeric, categorical, always_quantile=always_quantile)
+    vc = materialize(labelled_value_counts(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y))
+    specs = fit_bins_from_counts(vc, numeric, categorical, always_quantile=always_quantile, raw=long_mixed(rows, numeric, categorical))
     sdf = specs_frame(spark, specs)
-    counts = bin_counts(binned_long(rows, numeric, categorical, sdf, keep=[y]), y)
-    w = numbered_bins(woe_table(counts))
+    w = numbered_bins(woe_table(counts_by_bin(vc, sdf, y)))
     w = w.join(F.broadcast(sdf.select("feature", "edges")), "feature")
     table = w.select(
         "feature",
