@@ -25,9 +25,7 @@ from pyspark.sql import types as T
 
 from propensia.operators.longform import long_mixed
 from propensia.operators.ordering import ordered_prefix
-from pyspark import StorageLevel
-
-from propensia.operators.quantiles import DECILES, exact_quantiles, weighted_quantiles
+from propensia.operators.quantiles import DECILES, exact_quantiles
 
 
 @dataclass
@@ -69,91 +67,123 @@ def equal_width_edges(mn: float, mx: float, k: int) -> list[float]:
     return edges
 
 
-def labelled_value_counts(
-    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """(by..., feature, num, txt[, y], c): non-NULL values with row counts (per label when ``y`` is given)."""
-    keep = [*by] + ([y] if y else [])
-    ln = long_mixed(df, numeric, categorical, keep=keep)
-    return ln.groupBy(*by, "feature", "num", "txt", *([y] if y else [])).agg(F.count(F.lit(1)).alias("c"))
+def value_text(num: Column, integral: Column) -> Column:
+    """Text of a numeric value as its column type prints it (``3`` for integers, ``3.0`` for doubles)."""
+    return F.when(integral, num.cast("long").cast("string")).otherwise(num.cast("string"))
 
 
-def fit_bins_from_counts(
-    vc: DataFrame,
+def fit_and_count(
+    df: DataFrame,
     numeric: Sequence[str],
     categorical: Sequence[str],
+    y: str | None = None,
     by: Sequence[str] = (),
     max_values: int = 10,
     always_quantile: bool = False,
     small_group: int = 2_000_000,
-    raw: DataFrame | None = None,
-) -> list[BinSpec]:
-    """Fit the safe bin rule from a value-count table (see :func:`labelled_value_counts`).
-
-    ``raw`` (the long (by, feature, num) values) is needed only when a group is
-    larger than ``small_group`` and its quantiles go through the bracketed path.
+) -> tuple[list[BinSpec], DataFrame]:
+    """Fit the safe bin rule and count rows per final bin in three passes.
+
+    1. exact stats per (group, feature): size, distinct count, min, max;
+    2. exact deciles for features with more than ``max_values`` values;
+    3. counts per (group, feature, decile bin, equal-width bin) or per value,
+       split by label when ``y`` is given. The non-empty bin counts that pick
+       between deciles and equal widths, and the counts per chosen bin, both
+       come from this one table.
+
+    Returns the specs and a frame (by..., feature, bidx, num, txt, good, bad)
+    of non-empty bins (good = all rows when there is no label).
     """
     by = list(by)
-    spark = vc.sparkSession
-    dv = vc.groupBy(*by, "feature", "num", "txt").agg(F.sum("c").alias("c"))
-    stats = dv.groupBy(*by, "feature").agg(
-        F.count(F.lit(1)).alias("nd"), F.min("num").alias("mn"), F.max("num").alias("mx"), F.sum("c").alias("n")
-    ).collect()
-    largest = max((int(r["n"]) for r in stats), default=0)
+    spark = df.sparkSession
+    keep = [*by] + ([y] if y else [])
+    ln = long_mixed(df, numeric, categorical, keep=keep)
     kinds = {**{c: "numeric" for c in numeric}, **{c: "categorical" for c in categorical}}
+    stats = ln.groupBy(*by, "feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.count_distinct("num") + F.count_distinct("txt")).alias("nd"),
+        F.min("num").alias("mn"),
+        F.max("num").alias("mx"),
+    ).collect()
     specs: dict[tuple, BinSpec] = {}
     need_q = []
     for r in stats:
-        g = tuple(r[b] for b in by)
-        f = r["feature"]
-        kind = kinds[f]
-        nd = int(r["nd"])
-        if kind == "categorical" or (nd <= max_values and not always_quantile):
-            specs[(g, f)] = BinSpec(f, kind, "value", [], nd, g)
+        g, f, nd = tuple(r[b] for b in by), r["feature"], int(r["nd"])
+        if kinds[f] == "categorical" or (nd <= max_values and not always_quantile):
+            specs[(g, f)] = BinSpec(f, kinds[f], "value", [], nd, g)
         else:
-            s = BinSpec(f, kind, "quantile", [], 0, g)
-            s._mn, s._mx, s._nd = r["mn"], r["mx"], nd
-            specs[(g, f)] = s
+            sp = BinSpec(f, kinds[f], "quantile", [], 0, g)
+            sp._mn, sp._mx, sp._nd = r["mn"], r["mx"], nd
+            specs[(g, f)] = sp
             need_q.append(g + (f,))
-    if not need_q:
-        return list(specs.values())
-    by_fields = [vc.schema[b] for b in by]
-    keys = F.broadcast(spark.createDataFrame(need_q, T.StructType(by_fields + [T.StructField("feature", T.StringType())])))
-    if largest <= small_group or raw is None:
-        qs = weighted_quantiles(dv.join(keys, [*by, "feature"], "left_semi"), [*by, "feature"], DECILES).collect()
-    else:
-        qs = exact_quantiles(raw.join(keys, [*by, "feature"], "left_semi"), [*by, "feature"], DECILES, value_col="num", max_size=largest).collect()
+    by_fields = [df.schema[b] for b in by]
     cand = []
-    for r in qs:
-        g = tuple(r[b] for b in by)
-        s = specs[(g, r["feature"])]
-        s.edges = sorted(set(float(x) for x in r["q"]))
-        k = min(5, s._nd)
-        s._eedges = equal_width_edges(float(s._mn), float(s._mx), k) if s._mx > s._mn else [s._mn, s._mx]
-        cand.append(g + (r["feature"], s.edges, s._eedges))
+    if need_q:
+        keys = F.broadcast(spark.createDataFrame(need_q, T.StructType(by_fields + [T.StructField("feature", T.StringType())])))
+        largest = max(int(r["n"]) for r in stats)
+        qs = exact_quantiles(ln.join(keys, [*by, "feature"], "left_semi"), [*by, "feature"], DECILES, value_col="num", max_size=largest, small_group=small_group).collect()
+        for r in qs:
+            sp = specs[(tuple(r[b] for b in by), r["feature"])]
+            sp.edges = sorted(set(float(x) for x in r["q"]))
+            k = min(5, sp._nd)
+            sp._eedges = equal_width_edges(float(sp._mn), float(sp._mx), k) if sp._mx > sp._mn else [sp._mn, sp._mx]
+            cand.append(sp)
+    integral = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))}
+    rows = [
+        tuple(sp.group) + (sp.feature, sp.method, list(sp.edges), list(getattr(sp, "_eedges", [])), sp.feature in integral)
+        for sp in specs.values()
+    ]
     cschema = T.StructType(
         by_fields
         + [
             T.StructField("feature", T.StringType()),
+            T.StructField("method", T.StringType()),
             T.StructField("qe", T.ArrayType(T.DoubleType())),
             T.StructField("ee", T.ArrayType(T.DoubleType())),
+            T.StructField("integral", T.BooleanType()),
         ]
     )
-    cdf = spark.createDataFrame(cand, cschema)
-    ne = (
-        dv.join(F.broadcast(cdf), [*by, "feature"])
-        .select(*by, "feature", bin_index(F.col("num"), F.col("qe")).alias("qb"), bin_index(F.col("num"), F.col("ee")).alias("eb"))
-        .groupBy(*by, "feature")
-        .agg(F.count_distinct("qb").alias("nq"), F.count_distinct("eb").alias("ne"))
-        .collect()
+    cdf = F.broadcast(spark.createDataFrame(rows, cschema))
+    value = F.col("method") == "value"
+    lab = (F.col(y) == 0) if y else F.lit(True)
+    bad = (F.col(y) == 1) if y else F.lit(False)
+    counted = (
+        ln.join(cdf, [*by, "feature"])
+        .select(
+            *by,
+            "feature",
+            F.when(~value, bin_index(F.col("num"), F.col("qe"))).alias("qb"),
+            F.when(~value, bin_index(F.col("num"), F.col("ee"))).alias("eb"),
+            F.when(value, F.col("num")).alias("num"),
+            F.when(value, F.col("txt")).alias("txt"),
+            "integral",
+            lab.cast("long").alias("g"),
+            bad.cast("long").alias("b"),
+        )
+        .groupBy(*by, "feature", "qb", "eb", "num", "txt", "integral")
+        .agg(F.sum("g").alias("good"), F.sum("b").alias("bad"))
+        .withColumn("txt", F.coalesce(F.col("txt"), value_text(F.col("num"), F.col("integral"))))
+        .drop("integral")
     )
-    for r in ne:
-        s = specs[(tuple(r[b] for b in by), r["feature"])]
-        if int(r["nq"]) >= 3 or always_quantile:
-            s.method, s.n_bins = "quantile", int(r["nq"])
-        else:
-            s.method, s.edges, s.n_bins = "equal_width", s._eedges, int(r["ne"])
-    return list(specs.values())
+    if cand:
+        ne = counted.where(F.col("qb").isNotNull()).groupBy(*by, "feature").agg(
+            F.count_distinct("qb").alias("nq"), F.count_distinct("eb").alias("ne")
+        ).collect()
+        for r in ne:
+            sp = specs[(tuple(r[b] for b in by), r["feature"])]
+            if int(r["nq"]) >= 3 or always_quantile:
+                sp.method, sp.n_bins = "quantile", int(r["nq"])
+            else:
+                sp.method, sp.edges, sp.n_bins = "equal_width", sp._eedges, int(r["ne"])
+    choice = spark.createDataFrame(
+        [tuple(sp.group) + (sp.feature, sp.method == "equal_width") for sp in specs.values()],
+        T.StructType(by_fields + [T.StructField("feature", T.StringType()), T.StructField("_eq", T.BooleanType())]),
+    )
+    bins = counted.join(F.broadcast(choice), [*by, "feature"]).select(
+        *by, "feature", F.when(F.col("_eq"), F.col("eb")).otherwise(F.col("qb")).alias("bidx"), "num", "txt", "good", "bad"
+    )
+    counts = bins.groupBy(*by, "feature", "bidx", "num", "txt").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    return list(specs.values()), counts
 
 
 def fit_bins(
@@ -169,29 +199,7 @@ def fit_bins(
 
     ``always_quantile`` forces decile bins for numeric features (trend reports).
     """
-    vc = labelled_value_counts(df, numeric, categorical, by=by).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        raw = long_mixed(df, numeric, categorical, keep=list(by))
-        return fit_bins_from_counts(vc, numeric, categorical, by, max_values, always_quantile, small_group, raw)
-    finally:
-        vc.unpersist()
-
-
-def counts_by_bin(vc: DataFrame, specs_df: DataFrame, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., feature, bidx, num, txt, good, bad) from a labelled value-count table."""
-    by = list(by)
-    j = vc.join(F.broadcast(specs_df.select(*by, "feature", "method", "edges")), [*by, "feature"])
-    value = F.col("method") == "value"
-    j = j.select(
-        *by,
-        "feature",
-        F.when(~value, bin_index(F.col("num"), F.col("edges"))).alias("bidx"),
-        F.when(value, F.col("num")).alias("num"),
-        F.when(value, F.col("txt")).alias("txt"),
-        F.when(F.col(y) == 0, F.col("c")).otherwise(0).alias("g"),
-        F.when(F.col(y) == 1, F.col("c")).otherwise(0).alias("b"),
-    )
-    return j.groupBy(*by, "feature", "bidx", "num", "txt").agg(F.sum("g").alias("good"), F.sum("b").alias("bad"))
+    return fit_and_count(df, numeric, categorical, None, by, max_values, always_quantile, small_group)[0]
 
 
 def specs_frame(spark, specs: Sequence[BinSpec], by_fields: Sequence[T.StructField] = ()) -> DataFrame:
@@ -199,35 +207,6 @@ def specs_frame(spark, specs: Sequence[BinSpec], by_fields: Sequence[T.StructFie
     return spark.createDataFrame(rows, _edges_schema(list(by_fields)))
 
 
-def binned_long(
-    df: DataFrame,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    specs_df: DataFrame,
-    by: Sequence[str] = (),
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """(by..., keep..., feature, num, txt, bidx) with ``bidx`` the interval bin (NULL for value bins).
-
-    Features without a spec (no fitting values) are dropped.
-    """
-    by = list(by)
-    ln = long_mixed(df, numeric, categorical, keep=[*by, *[k for k in keep if k not in by]])
-    j = ln.join(F.broadcast(specs_df.select(*by, "feature", "method", "edges")), [*by, "feature"])
-    return j.withColumn(
-        "bidx", F.when(F.col("method") != "value", bin_index(F.col("num"), F.col("edges")))
-    ).withColumn("txt", F.when(F.col("method") == "value", F.col("txt"))).withColumn(
-        "num", F.when(F.col("method") == "value", F.col("num"))
-    )
-
-
-def bin_counts(binned: DataFrame, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., feature, bidx, num, txt, good, bad) over rows with y in {0, 1}."""
-    return binned.groupBy(*by, "feature", "bidx", "num", "txt").agg(
-        F.count_if(F.col(y) == 0).alias("good"), F.count_if(F.col(y) == 1).alias("bad")
-    )
-
-
 def woe_table(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add pg, pb, woe per bin; totals come from a small per-feature aggregate."""
     by = list(by)

@@ -30,15 +30,15 @@ def long_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), d
 
 
 def long_mixed(
-    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], keep: Sequence[str] = ()
+    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], keep: Sequence[str] = (), drop_nulls: bool = True
 ) -> DataFrame:
     """(keep..., feature, num double, txt string) for non-NULL values of both kinds.
 
-    Numeric features fill ``num`` and carry their text in ``txt``; categorical
-    ones fill only ``txt``.
+    Numeric features fill ``num`` only (formatting every number as text would
+    dominate the cost); categorical ones fill only ``txt``.
     """
     items = [
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("num"), F.col(c).cast("string").alias("txt"))
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("num"), F.lit(None).cast("string").alias("txt"))
         for c in numeric
     ] + [
         F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("num"), F.col(c).cast("string").alias("txt"))
@@ -46,7 +46,34 @@ def long_mixed(
     ]
     if not items:
         raise ValueError("no feature columns")
-    return df.select(*keep, F.inline(F.array(*items))).where(F.col("txt").isNotNull())
+    out = df.select(*keep, F.inline(F.array(*items)))
+    return out.where(F.col("num").isNotNull() | F.col("txt").isNotNull()) if drop_nulls else out
+
+
+def feature_stats(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> dict[str, dict]:
+    """Per feature in one pass: rows, NULL count, exact distinct count, min, max."""
+    ln = long_mixed(df, numeric, categorical, drop_nulls=False)
+    is_null = F.col("num").isNull() & F.col("txt").isNull()
+    rows = ln.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_null).alias("n_null"),
+        (F.count_distinct("num") + F.count_distinct("txt")).alias("nd"),
+        F.min("num").alias("mn"),
+        F.max("num").alias("mx"),
+    ).collect()
+    out = {r["feature"]: r.asDict() for r in rows}
+    for r in out.values():
+        r["n"] = r["rows"] - r["n_null"]
+    return out
+
+
+def text_modes(df: DataFrame, categorical: Sequence[str]) -> dict[str, str]:
+    """Most frequent non-NULL value per text column (tie: smallest in binary order)."""
+    if not categorical:
+        return {}
+    counts = long_text(df, list(categorical)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    top = counts.groupBy("feature").agg(F.min_by("value", F.struct(-F.col("c"), F.col("value"))).alias("mode"))
+    return {r["feature"]: r["mode"] for r in top.collect()}
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

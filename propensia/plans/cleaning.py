@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensia.functions.columns import clip
-from pyspark import StorageLevel
-
-from propensia.operators.longform import long_numeric, long_text, null_counts_long, value_count_stats, value_counts
-from propensia.operators.quantiles import exact_quantiles, weighted_quantiles
+from propensia.operators.longform import feature_stats, long_numeric, long_text, null_counts_long, text_modes
+from propensia.operators.quantiles import exact_quantiles
 from propensia.plans import tables
 from propensia.plans.panel import DEFAULT_SPEC, DEFAULT_WINDOWS, PanelSpec, Windows, feature_columns, split_train_oot, tag_split
 from propensia.session import scratch_path
@@ -88,10 +86,10 @@ def distinct_counts(df: DataFrame, numeric: Sequence[str]) -> dict[str, int]:
     return {r["feature"]: int(r["count"]) for r in rows}
 
 
-def numeric_quantiles(df: DataFrame, numeric: Sequence[str], probs: Sequence[float] = PROBS) -> dict[str, list[float]]:
+def numeric_quantiles(df: DataFrame, numeric: Sequence[str], probs: Sequence[float] = PROBS, max_size: int | None = None) -> dict[str, list[float]]:
     if not numeric:
         return {}
-    q = exact_quantiles(long_numeric(df, list(numeric)), ["feature"], probs).collect()
+    q = exact_quantiles(long_numeric(df, list(numeric)), ["feature"], probs, max_size=max_size).collect()
     return {r["feature"]: [float(x) for x in r["q"]] for r in q if r["q"] is not None}
 
 
@@ -113,32 +111,20 @@ def fit_cleaning(
     strategy: str = "winsorize_99",
     numeric_fill: str = "median",
     min_unique: int = 10,
-    small_group: int = 2_000_000,
 ) -> CleaningState:
     """Fit drop list, clip bounds and fill values on training rows.
 
-    One grouped job counts every distinct value of every feature (NULLs
-    included); NULL shares, distinct counts, modes and, for features of
-    bounded size, exact weighted quantiles all come from that table.
+    Three passes: per-feature stats (NULL share, exact distinct count), text
+    modes, and exact quantiles of the kept numeric features.
     """
     numeric, categorical = list(numeric), list(categorical)
-    vc = value_counts(train, numeric, categorical).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = {r["feature"]: r for r in value_count_stats(vc).collect()}
-        shares = {f: (r["n_null"] / r["rows"] if r["rows"] else 0.0) for f, r in stats.items()}
-        dropped = [c for c in numeric + categorical if shares.get(c, 0.0) > max_missing]
-        num = [c for c in numeric if c not in dropped]
-        cat = [c for c in categorical if c not in dropped]
-        largest = max((int(stats[c]["n"]) for c in num), default=0)
-        if not num:
-            qs = {}
-        elif largest <= small_group:
-            qrows = weighted_quantiles(vc.where(F.col("feature").isin(num)), ["feature"], PROBS).collect()
-            qs = {r["feature"]: [float(x) for x in r["q"]] for r in qrows if r["q"] is not None}
-        else:
-            qs = numeric_quantiles(train, num)
-    finally:
-        vc.unpersist()
+    stats = feature_stats(train, numeric, categorical)
+    shares = {f: (r["n_null"] / r["rows"] if r["rows"] else 0.0) for f, r in stats.items()}
+    dropped = [c for c in numeric + categorical if shares.get(c, 0.0) > max_missing]
+    num = [c for c in numeric if c not in dropped]
+    cat = [c for c in categorical if c not in dropped]
+    largest = max((int(stats[c]["n"]) for c in num), default=0)
+    qs = numeric_quantiles(train, num, max_size=largest)
     bounds = {}
     for c in num:
         if int(stats[c]["nd"]) <= min_unique or c not in qs:
@@ -161,13 +147,14 @@ def fit_cleaning(
             fills[c] = float(means[c]) if means.get(c) is not None else 0.0
         else:
             fills[c] = 0.0
+    md = text_modes(train, cat)
     for c in cat:
-        fills[c] = stats[c]["mode"] if stats[c]["mode"] is not None else "_missing_"
+        fills[c] = md.get(c) if md.get(c) is not None else "_missing_"
     return CleaningState(numeric=numeric, categorical=categorical, dropped=dropped, bounds=bounds, fills=fills)
 
 
 def _train_and_features(spark, tables_dir, windows, spec):
-    p = tables.panel(spark, tables_dir, spec)
+    p = tables.curated(spark, tables_dir, spec)
     train, _ = split_train_oot(p, windows, spec)
     num, cat = feature_columns(p, spec)
     return p, train, num, cat
@@ -214,7 +201,7 @@ def clean_transform(
 def smart_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-panel fills for columns that have NULLs: median for numbers, mode (or
     'unknown') for the rest, with the number of values filled."""
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     cols = [c for c in p.columns if c != DEFAULT_SPEC.target]
     kinds = {f.name: f.dataType for f in p.schema.fields}
     from propensia.functions.columns import is_numeric_type
@@ -236,7 +223,7 @@ def smart_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_outlier_caps(spark: SparkSession, tables_dir: str, min_unique: int = 10) -> DataFrame:
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, _ = feature_columns(p)
     nd = distinct_counts(p, num)
     qs = numeric_quantiles(p, num)

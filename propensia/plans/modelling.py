@@ -472,7 +472,7 @@ def train_propensity_model(
 
     config = config or RunConfig()
     run = (out_dir or scratch_path(spark, "run")).rstrip("/")
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     target_profile(p).write.mode("overwrite").parquet(f"{run}/profile_target")
     temporal_profile(p).write.mode("overwrite").parquet(f"{run}/profile_temporal")
     prep = prepare(p, config)
@@ -542,7 +542,7 @@ def null_importance(spark: SparkSession, tables_dir: str, top_k: int = 200, n_ru
     """Importance under the real target minus importance under shuffled targets for the numeric
     features surviving the first three gates; the top ``top_k`` are kept (all of them when no
     more than ``top_k`` survive, in which case the gate does not drop anything)."""
-    ctr = cleaned_train(tables.panel(spark, tables_dir), windows)
+    ctr = cleaned_train(tables.curated(spark, tables_dir), windows)
     sel = select(ctr)
     feats = [f for f in sel.selected if f in ctr.numeric]
     scores = null_importance_scores(ctr.ct, feats, DEFAULT_SPEC.target, [DEFAULT_SPEC.group, DEFAULT_SPEC.date], n_runs, seed)
@@ -557,7 +557,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfi
     Each finished trial is appended to the trial log; the winner is refit on all train rows."""
     config = config or RunConfig()
     run = (out_dir or scratch_path(spark, "search")).rstrip("/")
-    prep = prepare(tables.panel(spark, tables_dir), config)
+    prep = prepare(tables.curated(spark, tables_dir), config)
     results = run_search(prep, config, read_trial_log(spark, f"{run}/trials"), on_trial=lambda r: append_trial(spark, f"{run}/trials", r))
     best = winner(results, config.primary_metric)
     model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed).fit(prep.train)
@@ -578,7 +578,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfi
 def score_accounts(spark: SparkSession, tables_dir: str, bundle_path: str, month: str = "2025-12") -> DataFrame:
     """Score every customer of ``month`` with a saved bundle."""
     bundle, model = Bundle.load(spark, bundle_path)
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     rows = in_months(p, [month])
     scored = score_rows(rows, bundle, model)
     return scored.select(DEFAULT_SPEC.group, DEFAULT_SPEC.date, "score", "label")
@@ -634,7 +634,7 @@ def cross_validate(
     """Per fold: held-out primary metric of one estimator configuration, with mean and population std."""
     config = config or RunConfig(algorithms=[algorithm])
     params = params or {"C": 1.0}
-    prep = prepare(tables.panel(spark, tables_dir), config)
+    prep = prepare(tables.curated(spark, tables_dir), config)
     key = OOT_KEY.get(config.primary_metric, "pr_auc")
 
     def fold_metric(f: int):
@@ -654,5 +654,5 @@ def cross_validate(
 
 def prepare_model_matrix(spark: SparkSession, tables_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Train and OOT model matrices (entity, month, split, label, weight, fold, features vector)."""
-    prep = prepare(tables.panel(spark, tables_dir), config or RunConfig())
+    prep = prepare(tables.curated(spark, tables_dir), config or RunConfig())
     return prep.train.withColumn("split", F.lit("train")).unionByName(prep.oot.withColumn("split", F.lit("oot")))

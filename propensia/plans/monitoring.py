@@ -19,7 +19,7 @@ TRAIN_MONTHS = tuple(f"2025-{m:02d}" for m in range(1, 11))
 
 
 def _score_long(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    return df.select(*extra, F.lit("score").alias("feature"), F.col("score").alias("num"), F.col("score").cast("string").alias("txt"))
+    return df.select(*extra, F.lit("score").alias("feature"), F.col("score").alias("num"), F.lit(None).cast("string").alias("txt"))
 
 
 def score_psi(

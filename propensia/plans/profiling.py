@@ -108,7 +108,7 @@ def approx_column_profile(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     The sketches run in long form, one per feature, so the aggregation buffer
     holds a single sketch however wide the panel is.
     """
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     feats = num + cat
     nulls = null_counts_long(p, feats)
@@ -132,7 +132,7 @@ def approx_column_profile(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 def missingness_report(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     nl = null_counts_long(p, num + cat).withColumn("null_pct", F.round(100 * F.col("n_null") / F.col("rows"), 2))
     w = Window.orderBy(F.col("null_pct").desc(), F.col("column").asc())
@@ -146,7 +146,7 @@ def missingness_report(spark: SparkSession, tables_dir: str, top: int = 10) -> D
 
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, _ = feature_columns(p)
     aggs = []
     for c in num:
@@ -189,7 +189,7 @@ def top_correlations(spark: SparkSession, tables_dir: str, top: int = 15) -> Dat
 
 
 def hist_by_class(spark: SparkSession, tables_dir: str, n_bins: int = 20, top: int = 3) -> DataFrame:
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     c = correlations_with_target(p).withColumn("abs_corr", F.abs("corr"))
     chosen = [r["column"] for r in c.orderBy(F.col("abs_corr").desc(), F.col("column").asc()).limit(top).collect()]
     lab = labelled(p)

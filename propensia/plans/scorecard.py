@@ -20,11 +20,9 @@ from pyspark import StorageLevel
 from propensia.operators.binning import (
     BinSpec,
     bin_index,
-    counts_by_bin,
+    fit_and_count,
     fit_bins,
-    fit_bins_from_counts,
     iv_from_counts,
-    labelled_value_counts,
     numbered_bins,
     specs_frame,
     woe_table,
@@ -52,7 +50,7 @@ def bin_definitions(rows: DataFrame, numeric: Sequence[str], categorical: Sequen
 
 
 def safe_bin_edges(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     specs = bin_definitions(labelled_train(p, windows), num, cat)
     rows = [(s.feature, s.method, [float(e) for e in s.edges], int(s.n_bins)) for s in specs]
@@ -62,22 +60,14 @@ def safe_bin_edges(spark: SparkSession, tables_dir: str, windows: Windows = DEFA
 def iv_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str, by: Sequence[str] = ()) -> DataFrame:
     """(by..., feature, iv, strength) for every feature with values; bins fitted on ``rows`` per group.
 
-    One scan builds the labelled value-count table that both the bin fit and
-    the bin counts read; the (small) result is computed eagerly.
+    Three passes over the rows (see :func:`fit_and_count`); the small result
+    is computed eagerly.
     """
     by = list(by)
     spark = rows.sparkSession
-    vc = labelled_value_counts(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y, by).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        raw = long_mixed(rows, numeric, categorical, keep=by)
-        specs = fit_bins_from_counts(vc, numeric, categorical, by, raw=raw)
-        sdf = specs_frame(spark, specs, [rows.schema[b] for b in by])
-        iv = iv_from_counts(counts_by_bin(vc, sdf, y, by), by)
-        schema = iv.schema
-        got = iv.collect()
-    finally:
-        vc.unpersist()
-    return spark.createDataFrame(got, schema).withColumn("strength", iv_strength(F.col("iv")))
+    _, counts = fit_and_count(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y, by)
+    iv = iv_from_counts(counts, by)
+    return spark.createDataFrame(iv.collect(), iv.schema).withColumn("strength", iv_strength(F.col("iv")))
 
 
 def iv_table_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str) -> DataFrame:
@@ -91,22 +81,17 @@ def iv_table_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
 
 
 def iv_table(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     return iv_table_of(labelled_train(p, windows), num, cat, DEFAULT_SPEC.target)
 
 
 def woe_bins(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str, always_quantile: bool = False) -> tuple[list[BinSpec], DataFrame]:
-    """Fitted specs and the numbered WoE table (feature, bin, value, lo, hi, good, bad, woe).
-
-    The labelled value-count table is checkpointed because the returned table
-    (one row per category level for text features) is read after this call.
-    """
+    """Fitted specs and the numbered WoE table (feature, bin, value, lo, hi, good, bad, woe)."""
     spark = rows.sparkSession
-    vc = materialize(labelled_value_counts(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y))
-    specs = fit_bins_from_counts(vc, numeric, categorical, always_quantile=always_quantile, raw=long_mixed(rows, numeric, categorical))
+    specs, counts = fit_and_count(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y, always_quantile=always_quantile)
     sdf = specs_frame(spark, specs)
-    w = numbered_bins(woe_table(counts_by_bin(vc, sdf, y)))
+    w = numbered_bins(woe_table(counts))
     w = w.join(F.broadcast(sdf.select("feature", "edges")), "feature")
     table = w.select(
         "feature",
@@ -124,7 +109,7 @@ def woe_bins(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 
 
 def woe_map(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     _, table = woe_bins(labelled_train(p, windows), num, cat, DEFAULT_SPEC.target)
     return table.drop("bidx", "num")
@@ -169,7 +154,7 @@ def woe_columns(df: DataFrame, specs: list[BinSpec], table: DataFrame) -> DataFr
 def woe_transform(
     spark: SparkSession, tables_dir: str, features: Sequence[str] = WOE_FEATURES, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     fnum = [f for f in features if f in num]
     fcat = [f for f in features if f in cat]
@@ -183,7 +168,7 @@ def woe_transform(
 
 def woe_trend(spark: SparkSession, tables_dir: str, top: int = 6, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Decile WoE for the ``top`` numeric features by IV, with a monotonic flag."""
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     lt = labelled_train(p, windows)
     iv = iv_table_of(lt, num, [], DEFAULT_SPEC.target)
@@ -199,7 +184,7 @@ def woe_trend(spark: SparkSession, tables_dir: str, top: int = 6, windows: Windo
 
 def monthly_iv_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IV of every feature within each month, bins fitted on that month's labelled rows."""
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     lab = labelled(p).withColumn("month", month_key(DEFAULT_SPEC.date))
     iv = iv_of(lab, num, cat, DEFAULT_SPEC.target, by=["month"])
@@ -223,7 +208,7 @@ def psi_of(expected: DataFrame, actual: DataFrame, num: Sequence[str], cat: Sequ
 
 def psi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PSI of every feature between the earliest and the latest month."""
-    p = tables.panel(spark, tables_dir).withColumn("month", month_key(DEFAULT_SPEC.date))
+    p = tables.curated(spark, tables_dir).withColumn("month", month_key(DEFAULT_SPEC.date))
     num, cat = feature_columns(p)
     mm = p.agg(F.min("month").alias("lo"), F.max("month").alias("hi"), F.count_distinct("month").alias("k")).first()
     if mm["k"] is None or mm["k"] < 2:
@@ -235,7 +220,7 @@ def psi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_feature_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PSI of every feature in each later month against the earliest month."""
-    p = tables.panel(spark, tables_dir).withColumn("month", month_key(DEFAULT_SPEC.date))
+    p = tables.curated(spark, tables_dir).withColumn("month", month_key(DEFAULT_SPEC.date))
     num, cat = feature_columns(p)
     first = p.agg(F.min("month").alias("m0")).first()["m0"]
     later = p.where(F.col("month") > first)
@@ -249,7 +234,7 @@ def csi_table(spark: SparkSession, tables_dir: str, top: int = 20, windows: Wind
     from propensia.plans.cleaning import fit_cleaning
     from propensia.plans.panel import split_train_oot, tag_split
 
-    p = tables.panel(spark, tables_dir)
+    p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
     train, _ = split_train_oot(p, windows)
     state = fit_cleaning(train, num, cat)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.functions.columns import is_numeric_type
-from propensia.operators.longform import long_text, null_counts_long
+from propensia.operators.longform import feature_stats
 from propensia.plans import tables
 from propensia.plans.cleaning import CleaningState, fit_cleaning
 from propensia.plans.features import add_ratio_features
@@ -43,7 +43,6 @@ class CleanedTrain:
 def cleaned_train(p: DataFrame, windows: Windows = DEFAULT_WINDOWS, spec: PanelSpec = DEFAULT_SPEC) -> CleanedTrain:
     """CT with the fitted cleaning state; materialised because every gate reads it."""
     rows, ratios = add_ratio_features(labelled(in_months(p, windows.train, spec), spec))
-    rows = materialize(rows)
     num, cat = feature_columns(rows, spec)
     state = fit_cleaning(rows, num, cat)
     ct = materialize(state.transform(rows))
@@ -52,19 +51,15 @@ def cleaned_train(p: DataFrame, windows: Windows = DEFAULT_WINDOWS, spec: PanelS
 
 
 def hygiene(ct: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_missing: float = 0.70, max_card: int = 50) -> dict[str, str | None]:
-    feats = list(numeric) + list(categorical)
-    nulls = {r["column"]: (r["n_null"], r["rows"]) for r in null_counts_long(ct, feats).collect()}
-    nd = {
-        r["feature"]: int(r["count"])
-        for r in long_text(ct, feats).groupBy("feature", "value").agg(F.lit(1).alias("_o")).groupBy("feature").count().collect()
-    }
+    """First gate: reason per feature (constant, high_missing, high_cardinality) or None, first match wins."""
+    stats = feature_stats(ct, numeric, categorical)
     out = {}
-    for f in feats:
-        n_null, rows = nulls[f]
-        d = nd.get(f, 0)
+    for f in list(numeric) + list(categorical):
+        r = stats[f]
+        d = int(r["nd"])
         if d <= 1:
             out[f] = "constant"
-        elif rows and n_null / rows > max_missing:
+        elif r["rows"] and r["n_null"] / r["rows"] > max_missing:
             out[f] = "high_missing"
         elif f in categorical and d > max_card:
             out[f] = "high_cardinality"
@@ -174,7 +169,7 @@ def select(ctr: CleanedTrain, y: str = DEFAULT_SPEC.target, min_iv: float = 0.02
 
 
 def _ct(spark: SparkSession, tables_dir: str, windows: Windows) -> CleanedTrain:
-    return cleaned_train(tables.panel(spark, tables_dir), windows)
+    return cleaned_train(tables.curated(spark, tables_dir), windows)
 
 
 def hygiene_filter(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from propensia.plans.panel import DEFAULT_SPEC, PanelSpec, curated_panel
+from propensia.session import materialize
 from propensia.sources.readers import read_table
 
 
@@ -17,6 +18,16 @@ def panel(spark: SparkSession, tables_dir: str, spec: PanelSpec = DEFAULT_SPEC)
     return curated_panel(raw_panel(spark, tables_dir), spec)
 
 
+def curated(spark: SparkSession, tables_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The curated panel P, checkpointed: for jobs that read P in several passes.
+
+    The checkpoint plays the part of the curated table that ``ingest_panel``
+    writes in production, so later passes read files instead of repeating the
+    de-duplication shuffle, and a lost executor does not replay it.
+    """
+    return materialize(panel(spark, tables_dir, spec))
+
+
 def score_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "score_log")
 
