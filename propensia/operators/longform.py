@@ -91,37 +91,3 @@ def null_counts_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     wide = null_counts(df, columns)
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("n_null")) for c in columns])
     return wide.select(F.col("_rows").alias("rows"), F.inline(pairs)).select("column", "n_null", "rows")
-
-
-def value_counts(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """(keep..., feature, num, txt, c): rows per distinct value of every feature.
-
-    NULLs are kept as their own (num NULL, txt NULL) row, so one grouped job
-    gives NULL counts, distinct counts, modes and weighted quantiles for all
-    features; the shuffle carries at most one row per distinct value and
-    partition thanks to partial aggregation.
-    """
-    items = [
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("num"), F.lit(None).cast("string").alias("txt"))
-        for c in numeric
-    ] + [
-        F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("num"), F.col(c).cast("string").alias("txt"))
-        for c in categorical
-    ]
-    long = df.select(*keep, F.inline(F.array(*items)))
-    return long.groupBy(*keep, "feature", "num", "txt").agg(F.count(F.lit(1)).alias("c"))
-
-
-def value_count_stats(vc: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per (keep..., feature): rows, n_null, n (non-NULL), nd (distinct), min, max and mode
-    (most frequent text, tie: smallest in binary order)."""
-    is_null = F.col("num").isNull() & F.col("txt").isNull()
-    return vc.groupBy(*keep, "feature").agg(
-        F.sum("c").alias("rows"),
-        F.sum(F.when(is_null, F.col("c")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(~is_null, F.col("c")).otherwise(0)).alias("n"),
-        F.count_if(~is_null).alias("nd"),
-        F.min("num").alias("mn"),
-        F.max("num").alias("mx"),
-        F.min_by(F.col("txt"), F.when(F.col("txt").isNotNull(), F.struct(-F.col("c"), F.col("txt")))).alias("mode"),
-    )
