@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from propensia.operators.longform import long_mixed
 from propensia.operators.ordering import ordered_prefix
 from propensia.operators.quantiles import DECILES, exact_quantiles
+from propensia.session import materialize
 
 
 @dataclass
@@ -38,14 +39,27 @@ class BinSpec:
     group: tuple = ()
 
 
-def bin_index(value: Column, edges: Column) -> Column:
+MAX_EDGES = 11
+
+
+def bin_index(value: Column, edges: Column, max_edges: int = MAX_EDGES) -> Column:
     """1-based bin of ``value`` for right-closed bins on ``edges`` (first bin closed).
 
     Values below the first edge land in bin 1, above the last edge in the last
-    bin, which is what opening the outer edges to -inf / +inf means.
+    bin, which is what opening the outer edges to -inf / +inf means. Written as
+    a fixed sum of comparisons against the inner edges (``edges`` holds at
+    most ``max_edges`` cut points) so it stays inside whole-stage codegen,
+    unlike a lambda over the array.
     """
-    inner = F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0)))
-    return (F.size(F.filter(inner, lambda e: e < value)) + 1).cast("int")
+    n = F.size(edges)
+    hits = [
+        F.when((n - 1 > F.lit(j)) & (F.try_element_at(edges, F.lit(j + 1)) < value), F.lit(1)).otherwise(F.lit(0))
+        for j in range(1, max_edges - 1)
+    ]
+    total = F.lit(1)
+    for h in hits:
+        total = total + h
+    return total.cast("int")
 
 
 def _edges_schema(by_fields: list[T.StructField]) -> T.StructType:
@@ -99,12 +113,13 @@ def fit_and_count(
     keep = [*by] + ([y] if y else [])
     ln = long_mixed(df, numeric, categorical, keep=keep)
     kinds = {**{c: "numeric" for c in numeric}, **{c: "categorical" for c in categorical}}
-    stats = ln.groupBy(*by, "feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.count_distinct("num") + F.count_distinct("txt")).alias("nd"),
-        F.min("num").alias("mn"),
-        F.max("num").alias("mx"),
-    ).collect()
+    stats = (
+        ln.groupBy(*by, "feature", "num", "txt")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy(*by, "feature")
+        .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("nd"), F.min("num").alias("mn"), F.max("num").alias("mx"))
+        .collect()
+    )
     specs: dict[tuple, BinSpec] = {}
     need_q = []
     for r in stats:
@@ -165,6 +180,8 @@ def fit_and_count(
         .withColumn("txt", F.coalesce(F.col("txt"), value_text(F.col("num"), F.col("integral"))))
         .drop("integral")
     )
+    # small (bins per feature plus one row per text level) and read twice below
+    counted = materialize(counted)
     if cand:
         ne = counted.where(F.col("qb").isNotNull()).groupBy(*by, "feature").agg(
             F.count_distinct("qb").alias("nq"), F.count_distinct("eb").alias("ne")

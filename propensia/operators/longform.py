@@ -54,10 +54,11 @@ def feature_stats(df: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     """Per feature in one pass: rows, NULL count, exact distinct count, min, max."""
     ln = long_mixed(df, numeric, categorical, drop_nulls=False)
     is_null = F.col("num").isNull() & F.col("txt").isNull()
-    rows = ln.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(is_null).alias("n_null"),
-        (F.count_distinct("num") + F.count_distinct("txt")).alias("nd"),
+    per_value = ln.groupBy("feature", "num", "txt").agg(F.count(F.lit(1)).alias("c"))
+    rows = per_value.groupBy("feature").agg(
+        F.sum("c").alias("rows"),
+        F.sum(F.when(is_null, F.col("c")).otherwise(0)).alias("n_null"),
+        F.count_if(~is_null).alias("nd"),
         F.min("num").alias("mn"),
         F.max("num").alias("mx"),
     ).collect()
