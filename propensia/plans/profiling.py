@@ -41,6 +41,22 @@ def target_profile(p: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
+# bytes per value used for the size estimate (text counted at 20 bytes)
+TYPE_WIDTH = {"byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8, "boolean": 1, "date": 4,
+              "timestamp": 8, "timestamp_ntz": 8, "string": 20, "binary": 100, "decimal": 16}
+
+
+def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns and an estimated size of the curated panel (sum of column type widths)."""
+    p = tables.panel(spark, tables_dir)
+    width = sum(TYPE_WIDTH.get(f.dataType.typeName(), 8) for f in p.schema.fields)
+    return p.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows",
+        F.lit(len(p.columns)).alias("columns"),
+        F.round(F.col("rows") * F.lit(width) / F.lit(1024 * 1024), 2).alias("estimated_mb"),
+    )
+
+
 def profile_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target_profile(tables.panel(spark, tables_dir))
 

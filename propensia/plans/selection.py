@@ -225,6 +225,18 @@ def select_features(spark: SparkSession, tables_dir: str, windows: Windows = DEF
     return spark.createDataFrame(res.report, "feature string, dropped_by string, iv double, suspicious boolean")
 
 
+def selection_funnel(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Feature counts after each gate and how many each gate removed."""
+    res = select(_ct(spark, tables_dir, windows))
+    order = ["features", "after_hygiene", "after_iv", "after_cluster"]
+    rows, prev = [], None
+    for i, stage in enumerate(order):
+        n = res.counts[stage]
+        rows.append((i + 1, stage, n, 0 if prev is None else prev - n))
+        prev = n
+    return spark.createDataFrame(rows, "step int, stage string, n_features int, removed int")
+
+
 def gram_vif(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """VIF from the uncentred Gram matrix X'X of complete rows: G_ii (G^-1)_ii."""
     cols = list(cols)

@@ -131,6 +131,12 @@ def llm_cost_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return summary
 
 
+def append_usage_rows(priced: DataFrame, path: str) -> None:
+    """Append per-call usage rows to a shared usage table (header-free Parquet, schema kept)."""
+    cols = ["run_id", "label", "model", "call_id", "input_tokens", "cached_tokens", "output_tokens", "thinking_tokens", "total_tokens", "cached", "estimated", "est_cost_usd"]
+    priced.select(*cols).write.mode("append").parquet(path)
+
+
 def usage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail rows per (model, step), a subtotal per model and a grand total."""
     priced = priced_calls(tables.llm_calls(spark, tables_dir), tables.price_list(spark, tables_dir))

@@ -57,6 +57,19 @@ def validate_roles(df: DataFrame, target: str, date: str | None = None, group: s
         raise ValueError(f"{role} column {name!r} not found{hint}")
 
 
+def validate_schema(columns: Sequence[str], required: Sequence[str], optional: Sequence[str] = ()) -> dict:
+    """Resolve required and optional names; missing required names raise with suggestions."""
+    resolved, missing = {}, []
+    for name in list(required) + list(optional):
+        got, how, close = resolve_column(columns, name)
+        if got is None and name in required:
+            missing.append(f"{name!r} (close: {close})" if close else repr(name))
+        resolved[name] = got
+    if missing:
+        raise ValueError("missing required columns: " + ", ".join(missing))
+    return resolved
+
+
 def diff_schemas(left: DataFrame, right: DataFrame) -> dict[str, list[str]]:
     """Column-set differences between two frames (e.g. train and test)."""
     a, b = set(left.columns), set(right.columns)
