@@ -575,13 +575,16 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfi
     )
 
 
-def score_accounts(spark: SparkSession, tables_dir: str, bundle_path: str, month: str = "2025-12") -> DataFrame:
-    """Score every customer of ``month`` with a saved bundle."""
+def score_accounts(spark: SparkSession, tables_dir: str, bundle_path: str, month: str = "2025-12", out_dir: str | None = None) -> DataFrame:
+    """Score every customer of ``month`` with a saved bundle; scores are written to ``out_dir``
+    (default: a fresh folder under the checkpoint location) and read back."""
     bundle, model = Bundle.load(spark, bundle_path)
-    p = tables.curated(spark, tables_dir)
+    p = tables.panel(spark, tables_dir)
     rows = in_months(p, [month])
-    scored = score_rows(rows, bundle, model)
-    return scored.select(DEFAULT_SPEC.group, DEFAULT_SPEC.date, "score", "label")
+    scored = score_rows(rows, bundle, model).select(DEFAULT_SPEC.group, DEFAULT_SPEC.date, "score", "label")
+    path = (out_dir or scratch_path(spark, "scores")).rstrip("/")
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.schema(scored.schema).parquet(path)
 
 
 def feature_importance(spark: SparkSession, bundle_path: str, top: int = 20) -> DataFrame:

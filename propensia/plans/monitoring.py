@@ -14,6 +14,7 @@ from propensia.operators.ranking import ranking_metrics
 from propensia.plans import tables
 from propensia.plans.evaluation import OOT_MONTHS, distinct_scores, scored_set
 from propensia.plans.panel import DEFAULT_SPEC, labelled
+from propensia.session import scratch_path
 
 TRAIN_MONTHS = tuple(f"2025-{m:02d}" for m in range(1, 11))
 
@@ -40,9 +41,12 @@ def score_psi(
     return one.join(found, "model_version", "left").select("model_version", "psi", psi_band(F.col("psi")).alias("band"))
 
 
-def monitor_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monitor_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per (model version, month) with known outcomes: volume, positive rate, AUC, KS and PSI
-    against the version's earliest month (both sides floored at 0.0001)."""
+    against the version's earliest month (both sides floored at 0.0001).
+
+    The table is written to ``out_dir`` (default: a fresh folder under the
+    checkpoint location) partitioned by month, and read back."""
     s = scored_set(tables.panel(spark, tables_dir), tables.score_log(spark, tables_dir), version=None, months=None)
     m = ranking_metrics(s, groups=["model_version", "month"])
     first = s.groupBy("model_version").agg(F.min("month").alias("first_month"))
@@ -51,7 +55,7 @@ def monitor_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _score_long(sf, ["model_version", "month"])
     psi = psi_long(e, a, {"score": "numeric"}, base=["model_version"], groups=["month"], force_numeric=True, floor_actual=True)
     out = m.join(psi.drop("feature"), ["model_version", "month"], "left").join(F.broadcast(first), "model_version")
-    return out.select(
+    table = out.select(
         "model_version",
         "month",
         "n",
@@ -61,6 +65,9 @@ def monitor_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ks",
         F.when(F.col("month") == F.col("first_month"), F.lit(0.0)).otherwise(F.col("psi")).alias("psi"),
     )
+    path = (out_dir or scratch_path(spark, "monitoring")).rstrip("/")
+    table.write.mode("overwrite").partitionBy("month").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def champion_challenger(

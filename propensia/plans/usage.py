@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.plans import tables
+from propensia.session import scratch_path
 
 MAX_PRICE_PATTERNS = 10_000
 
@@ -121,14 +122,16 @@ def cost_by_run_model(priced: DataFrame) -> DataFrame:
 
 
 def llm_cost_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per (run, model) summary; with ``out_dir`` the per-call log and summary are written there."""
+    """Per (run, model) summary. The per-call cost log and the summary are written to
+    ``out_dir`` (default: a fresh folder under the checkpoint location); the
+    summary is read back from there."""
     priced = priced_calls(tables.llm_calls(spark, tables_dir), tables.price_list(spark, tables_dir))
-    summary = cost_by_run_model(priced)
-    if out_dir:
-        priced.drop("prompt", "response", "usage").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/call_costs")
-        summary.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/run_summary")
-        return spark.read.parquet(f"{out_dir.rstrip('/')}/run_summary")
-    return summary
+    base = (out_dir or scratch_path(spark, "llm-costs")).rstrip("/")
+    priced.drop("prompt", "response", "usage").write.mode("overwrite").parquet(f"{base}/call_costs")
+    calls = spark.read.parquet(f"{base}/call_costs")
+    summary = cost_by_run_model(calls)
+    summary.write.mode("overwrite").parquet(f"{base}/run_summary")
+    return spark.read.schema(summary.schema).parquet(f"{base}/run_summary")
 
 
 def append_usage_rows(priced: DataFrame, path: str) -> None:
