@@ -112,6 +112,17 @@ def column_profile(p: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
+def month_rate_windows(spark: SparkSession, tables_dir: str, train: tuple[str, ...] | None = None, oot: tuple[str, ...] | None = None) -> DataFrame:
+    """Monthly rows and positive rate with each month marked train, oot or outside."""
+    from propensia.plans.panel import DEFAULT_WINDOWS
+
+    train = train or DEFAULT_WINDOWS.train
+    oot = oot or DEFAULT_WINDOWS.oot
+    t = temporal_profile(tables.panel(spark, tables_dir))
+    window = F.when(F.col("month").isin(list(train)), "train").when(F.col("month").isin(list(oot)), "oot").otherwise("outside")
+    return t.select("month", "rows", "positives", "pos_rate", window.alias("window"))
+
+
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_profile(tables.panel(spark, tables_dir))
 

@@ -66,3 +66,17 @@ def test_validate_schema():
     assert validate_schema(cols, ["Customer_ID "], ["segmnt"]) == {"Customer_ID ": "customer_id", "segmnt": None}
     with pytest.raises(ValueError):
         validate_schema(cols, ["segmnt"])
+
+
+def test_month_rate_windows(spark, sf001):
+    rows = {r["month"]: r for r in profiling.month_rate_windows(spark, sf001).collect()}
+    assert rows["2025-01"]["window"] == "train" and rows["2025-12"]["window"] == "oot"
+
+
+def test_write_reports(spark, tmp_path):
+    from propensia.sources.sinks import write_reports
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    paths = write_reports({"t": df}, str(tmp_path), "csv")
+    back = spark.read.option("header", True).csv(paths[0])
+    assert back.count() == 2 and back.columns == ["k", "v"]
