@@ -95,6 +95,7 @@ def fit_and_count(
     max_values: int = 10,
     always_quantile: bool = False,
     small_group: int = 2_000_000,
+    stats: dict[str, dict] | None = None,
 ) -> tuple[list[BinSpec], DataFrame]:
     """Fit the safe bin rule and count rows per final bin in three passes.
 
@@ -113,13 +114,17 @@ def fit_and_count(
     keep = [*by] + ([y] if y else [])
     ln = long_mixed(df, numeric, categorical, keep=keep)
     kinds = {**{c: "numeric" for c in numeric}, **{c: "categorical" for c in categorical}}
-    stats = (
-        ln.groupBy(*by, "feature", "num", "txt")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy(*by, "feature")
-        .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("nd"), F.min("num").alias("mn"), F.max("num").alias("mx"))
-        .collect()
-    )
+    if stats is not None and not by:
+        # exact per-feature stats of these same rows, computed by the caller
+        stats = [{"feature": f, "n": r["n"], "nd": r["nd"], "mn": r["mn"], "mx": r["mx"]} for f, r in stats.items() if f in kinds and r["n"] > 0]
+    else:
+        stats = (
+            ln.groupBy(*by, "feature", "num", "txt")
+            .agg(F.count(F.lit(1)).alias("c"))
+            .groupBy(*by, "feature")
+            .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("nd"), F.min("num").alias("mn"), F.max("num").alias("mx"))
+            .collect()
+        )
     specs: dict[tuple, BinSpec] = {}
     need_q = []
     for r in stats:

@@ -57,7 +57,7 @@ def safe_bin_edges(spark: SparkSession, tables_dir: str, windows: Windows = DEFA
     return spark.createDataFrame(rows, "feature string, method string, edges array<double>, n_bins int")
 
 
-def iv_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str, by: Sequence[str] = ()) -> DataFrame:
+def iv_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str, by: Sequence[str] = (), stats: dict | None = None) -> DataFrame:
     """(by..., feature, iv, strength) for every feature with values; bins fitted on ``rows`` per group.
 
     Three passes over the rows (see :func:`fit_and_count`); the small result
@@ -65,15 +65,16 @@ def iv_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y
     """
     by = list(by)
     spark = rows.sparkSession
-    _, counts = fit_and_count(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y, by)
+    _, counts = fit_and_count(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y, by, stats=stats)
     iv = iv_from_counts(counts, by)
     return spark.createDataFrame(iv.collect(), iv.schema).withColumn("strength", iv_strength(F.col("iv")))
 
 
-def iv_table_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str) -> DataFrame:
-    """IV per feature; a feature without values gets iv 0."""
+def iv_table_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str, stats: dict | None = None) -> DataFrame:
+    """IV per feature; a feature without values gets iv 0. ``stats`` (exact per-feature
+    stats of exactly these labelled rows) saves the first pass."""
     spark = rows.sparkSession
-    iv = iv_of(rows, numeric, categorical, y)
+    iv = iv_of(rows, numeric, categorical, y, stats=stats)
     feats = spark.createDataFrame([(f,) for f in list(numeric) + list(categorical)], "feature string")
     return feats.join(iv, "feature", "left").select(
         "feature", F.coalesce("iv", F.lit(0.0)).alias("iv"), iv_strength(F.coalesce("iv", F.lit(0.0))).alias("strength")

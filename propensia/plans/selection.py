@@ -50,9 +50,11 @@ def cleaned_train(p: DataFrame, windows: Windows = DEFAULT_WINDOWS, spec: PanelS
     return CleanedTrain(ct, num2, cat2, state, ratios)
 
 
-def hygiene(ct: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_missing: float = 0.70, max_card: int = 50) -> dict[str, str | None]:
+def hygiene(
+    ct: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_missing: float = 0.70, max_card: int = 50, stats: dict | None = None
+) -> dict[str, str | None]:
     """First gate: reason per feature (constant, high_missing, high_cardinality) or None, first match wins."""
-    stats = feature_stats(ct, numeric, categorical)
+    stats = stats or feature_stats(ct, numeric, categorical)
     out = {}
     for f in list(numeric) + list(categorical):
         r = stats[f]
@@ -68,7 +70,7 @@ def hygiene(ct: DataFrame, numeric: Sequence[str], categorical: Sequence[str], m
     return out
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
+def correlation_matrix(df: DataFrame, cols: Sequence[str], null_free: bool | None = None) -> np.ndarray:
     """|Pearson| matrix, NaN/undefined -> 0.
 
     Without NULLs one distributed Gramian pass (Spark ML ``Correlation``) gives
@@ -80,8 +82,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
     mat = np.eye(k)
     if k < 2:
         return mat
-    has_null = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in cols]).first()
-    if not any(has_null[c] for c in cols):
+    if null_free is None:
+        has_null = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in cols]).first()
+        null_free = not any(has_null[c] for c in cols)
+    if null_free:
         from pyspark.ml.feature import VectorAssembler
         from pyspark.ml.stat import Correlation
 
@@ -122,12 +126,14 @@ def average_linkage_clusters(dist: np.ndarray, threshold: float) -> list[int]:
     return label
 
 
-def cluster_prune_features(ct: DataFrame, numeric: Sequence[str], iv: dict[str, float], threshold: float = 0.90) -> list[tuple[str, int, bool]]:
+def cluster_prune_features(
+    ct: DataFrame, numeric: Sequence[str], iv: dict[str, float], threshold: float = 0.90, null_free: bool | None = None
+) -> list[tuple[str, int, bool]]:
     """(feature, cluster, kept) for the numeric features, in the given order."""
     numeric = list(numeric)
     if not numeric:
         return []
-    corr = correlation_matrix(ct, numeric)
+    corr = correlation_matrix(ct, numeric, null_free)
     labels = average_linkage_clusters(1.0 - corr, 1.0 - threshold)
     best: dict[int, str] = {}
     for f, lab in zip(numeric, labels):
@@ -145,13 +151,15 @@ class SelectionResult:
 
 def select(ctr: CleanedTrain, y: str = DEFAULT_SPEC.target, min_iv: float = 0.02, suspicious_iv: float = 0.5, corr_threshold: float = 0.90) -> SelectionResult:
     feats = ctr.numeric + ctr.categorical
-    hyg = hygiene(ctr.ct, ctr.numeric, ctr.categorical)
+    stats = feature_stats(ctr.ct, ctr.numeric, ctr.categorical)
+    hyg = hygiene(ctr.ct, ctr.numeric, ctr.categorical, stats=stats)
     kept = [f for f in feats if hyg[f] is None]
-    ivt = iv_table_of(ctr.ct, [f for f in ctr.numeric if f in kept], [f for f in ctr.categorical if f in kept], y)
+    ivt = iv_table_of(ctr.ct, [f for f in ctr.numeric if f in kept], [f for f in ctr.categorical if f in kept], y, stats=stats)
     iv = {r["feature"]: float(r["iv"]) for r in ivt.collect()}
     after_iv = [f for f in kept if iv.get(f, 0.0) >= min_iv]
     num_after = [f for f in ctr.numeric if f in after_iv]
-    clusters = cluster_prune_features(ctr.ct, num_after, iv, corr_threshold)
+    null_free = all(stats[f]["n_null"] == 0 for f in num_after)
+    clusters = cluster_prune_features(ctr.ct, num_after, iv, corr_threshold, null_free)
     redundant = {f for f, _, k in clusters if not k}
     selected = [f for f in after_iv if f not in redundant]
     report = []
@@ -180,20 +188,22 @@ def hygiene_filter(spark: SparkSession, tables_dir: str, windows: Windows = DEFA
 
 def iv_filter(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS, min_iv: float = 0.02, suspicious_iv: float = 0.5) -> DataFrame:
     ctr = _ct(spark, tables_dir, windows)
-    h = hygiene(ctr.ct, ctr.numeric, ctr.categorical)
+    stats = feature_stats(ctr.ct, ctr.numeric, ctr.categorical)
+    h = hygiene(ctr.ct, ctr.numeric, ctr.categorical, stats=stats)
     kept = [f for f in ctr.numeric + ctr.categorical if h[f] is None]
-    ivt = iv_table_of(ctr.ct, [f for f in ctr.numeric if f in kept], [f for f in ctr.categorical if f in kept], DEFAULT_SPEC.target)
+    ivt = iv_table_of(ctr.ct, [f for f in ctr.numeric if f in kept], [f for f in ctr.categorical if f in kept], DEFAULT_SPEC.target, stats=stats)
     return ivt.select("feature", "iv", (F.col("iv") >= min_iv).alias("kept"), (F.col("iv") > suspicious_iv).alias("suspicious"))
 
 
 def cluster_prune(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS, threshold: float = 0.90) -> DataFrame:
     ctr = _ct(spark, tables_dir, windows)
-    h = hygiene(ctr.ct, ctr.numeric, ctr.categorical)
+    stats = feature_stats(ctr.ct, ctr.numeric, ctr.categorical)
+    h = hygiene(ctr.ct, ctr.numeric, ctr.categorical, stats=stats)
     kept = [f for f in ctr.numeric + ctr.categorical if h[f] is None]
-    ivt = iv_table_of(ctr.ct, [f for f in ctr.numeric if f in kept], [f for f in ctr.categorical if f in kept], DEFAULT_SPEC.target)
+    ivt = iv_table_of(ctr.ct, [f for f in ctr.numeric if f in kept], [f for f in ctr.categorical if f in kept], DEFAULT_SPEC.target, stats=stats)
     iv = {r["feature"]: float(r["iv"]) for r in ivt.collect()}
     num = [f for f in ctr.numeric if f in kept and iv.get(f, 0.0) >= 0.02]
-    rows = cluster_prune_features(ctr.ct, num, iv, threshold)
+    rows = cluster_prune_features(ctr.ct, num, iv, threshold, all(stats[f]["n_null"] == 0 for f in num))
     return spark.createDataFrame(rows, "feature string, cluster int, kept boolean")
 
 
