@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,8 +259,20 @@ def iv_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def numbered_bins(woe: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Number the bins of each feature 1.. in value order (numeric, then text) or interval order."""
+WINDOW_BIN_LIMIT = 100_000
+
+
+def numbered_bins(woe: DataFrame, by: Sequence[str] = (), max_bins: int | None = None) -> DataFrame:
+    """Number the bins of each feature 1.. in value order (numeric, then text) or interval order.
+
+    When the largest bin count per feature is known to be at most
+    ``WINDOW_BIN_LIMIT`` a window per feature does it (one task per feature
+    holds at most that many rows); otherwise, or when unknown, the bins are
+    numbered with the distributed ordered prefix.
+    """
     order = [F.col("bidx").asc_nulls_first(), F.col("num").asc_nulls_first(), F.col("txt").asc_nulls_first()]
+    if max_bins is not None and max_bins <= WINDOW_BIN_LIMIT:
+        w = Window.partitionBy(*by, "feature").orderBy(*order)
+        return woe.withColumn("bin", F.row_number().over(w).cast("int"))
     out = ordered_prefix(woe, [*by, "feature"], order)
     return out.withColumn("bin", (F.col("_pos") + 1).cast("int")).drop("_pos")

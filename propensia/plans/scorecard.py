@@ -92,7 +92,7 @@ def woe_bins(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     spark = rows.sparkSession
     specs, counts = fit_and_count(rows.where(F.col(y).isin(0, 1)), numeric, categorical, y, always_quantile=always_quantile)
     sdf = specs_frame(spark, specs)
-    w = numbered_bins(woe_table(counts))
+    w = numbered_bins(woe_table(counts), max_bins=max((s.n_bins for s in specs), default=0))
     w = w.join(F.broadcast(sdf.select("feature", "edges")), "feature")
     table = w.select(
         "feature",
