@@ -129,8 +129,11 @@ def woe_columns(df: DataFrame, specs: list[BinSpec], table: DataFrame) -> DataFr
     """
     out = df
     rows = {}
-    for r in table.select("feature", "bidx", "value", "woe").collect() if len(specs) else []:
-        rows.setdefault(r["feature"], []).append(r)
+    small = [s.feature for s in specs if s.method != "value" or s.n_bins <= MAX_INLINE_LEVELS]
+    if small:
+        # bounded: interval bins (<= 10 per feature) and value maps checked against MAX_INLINE_LEVELS
+        for r in table.where(F.col("feature").isin(small)).select("feature", "bidx", "value", "woe").collect():
+            rows.setdefault(r["feature"], []).append(r)
     for s in specs:
         name = f"{s.feature}_woe"
         entries = rows.get(s.feature, [])
@@ -140,7 +143,7 @@ def woe_columns(df: DataFrame, specs: list[BinSpec], table: DataFrame) -> DataFr
             idx = bin_index(F.col(s.feature).cast("double"), F.array(*[F.lit(float(e)) for e in s.edges]))
             expr = F.when(F.col(s.feature).isNull(), F.lit(0.0)).otherwise(F.coalesce(F.element_at(arr, idx), F.lit(0.0)))
             out = out.withColumn(name, expr)
-        elif len(entries) <= MAX_INLINE_LEVELS:
+        elif s.feature in small:
             m = F.create_map(*[x for r in entries for x in (F.lit(r["value"]), F.lit(float(r["woe"])))]) if entries else None
             expr = F.coalesce(m[F.col(s.feature).cast("string")], F.lit(0.0)) if m is not None else F.lit(0.0)
             out = out.withColumn(name, expr)
