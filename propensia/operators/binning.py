@@ -114,8 +114,12 @@ def fit_and_count(
     keep = [*by] + ([y] if y else [])
     ln = long_mixed(df, numeric, categorical, keep=keep)
     kinds = {**{c: "numeric" for c in numeric}, **{c: "categorical" for c in categorical}}
+    given_q: dict[str, list[float]] = {}
     if stats is not None and not by:
         # exact per-feature stats of these same rows, computed by the caller
+        for f, r in stats.items():
+            if f in kinds and r.get("q") is not None and r.get("probs") == [float(x) for x in DECILES]:
+                given_q[f] = [float(x) for x in r["q"]]
         stats = [{"feature": f, "n": r["n"], "nd": r["nd"], "mn": r["mn"], "mx": r["mx"]} for f, r in stats.items() if f in kinds and r["n"] > 0]
     else:
         stats = (
@@ -141,7 +145,10 @@ def fit_and_count(
     if need_q:
         keys = F.broadcast(spark.createDataFrame(need_q, T.StructType(by_fields + [T.StructField("feature", T.StringType())])))
         largest = max(int(r["n"]) for r in stats)
-        qs = exact_quantiles(ln.join(keys, [*by, "feature"], "left_semi"), [*by, "feature"], DECILES, value_col="num", max_size=largest, small_group=small_group).collect()
+        if all(k[-1] in given_q for k in need_q):
+            qs = [{**{b: k[i] for i, b in enumerate(by)}, "feature": k[-1], "q": given_q[k[-1]]} for k in need_q]
+        else:
+            qs = exact_quantiles(ln.join(keys, [*by, "feature"], "left_semi"), [*by, "feature"], DECILES, value_col="num", max_size=largest, small_group=small_group).collect()
         for r in qs:
             sp = specs[(tuple(r[b] for b in by), r["feature"])]
             sp.edges = sorted(set(float(x) for x in r["q"]))

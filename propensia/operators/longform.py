@@ -50,21 +50,38 @@ def long_mixed(
     return out.where(F.col("num").isNotNull() | F.col("txt").isNotNull()) if drop_nulls else out
 
 
-def feature_stats(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> dict[str, dict]:
-    """Per feature in one pass: rows, NULL count, exact distinct count, min, max."""
+INLINE_QUANTILE_ROWS = 2_000_000
+
+
+def feature_stats(
+    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], probs: Sequence[float] | None = None, rows: int | None = None
+) -> dict[str, dict]:
+    """Per feature in one pass: rows, NULL count, exact distinct count, min, max.
+
+    With ``probs`` and a known row count ``rows`` of at most
+    ``INLINE_QUANTILE_ROWS``, the exact quantiles of each numeric feature (key
+    ``q``) come from the same pass: the per-value counts of the first
+    aggregation are the frequencies of ``percentile``, whose buffer is then
+    bounded by the row count.
+    """
     ln = long_mixed(df, numeric, categorical, drop_nulls=False)
     is_null = F.col("num").isNull() & F.col("txt").isNull()
     per_value = ln.groupBy("feature", "num", "txt").agg(F.count(F.lit(1)).alias("c"))
-    rows = per_value.groupBy("feature").agg(
+    aggs = [
         F.sum("c").alias("rows"),
         F.sum(F.when(is_null, F.col("c")).otherwise(0)).alias("n_null"),
         F.count_if(~is_null).alias("nd"),
         F.min("num").alias("mn"),
         F.max("num").alias("mx"),
-    ).collect()
-    out = {r["feature"]: r.asDict() for r in rows}
+    ]
+    inline = bool(probs) and rows is not None and rows <= INLINE_QUANTILE_ROWS
+    if inline:
+        aggs.append(F.percentile(F.col("num"), F.array(*[F.lit(float(x)) for x in probs]), F.col("c")).alias("q"))
+    out = {r["feature"]: r.asDict() for r in per_value.groupBy("feature").agg(*aggs).collect()}
     for r in out.values():
         r["n"] = r["rows"] - r["n_null"]
+        if inline:
+            r["probs"] = [float(x) for x in probs]
     return out
 
 

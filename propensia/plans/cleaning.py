@@ -118,16 +118,20 @@ def fit_cleaning(
     modes, and exact quantiles of the kept numeric features.
     """
     numeric, categorical = list(numeric), list(categorical)
-    stats = feature_stats(train, numeric, categorical)
+    n_rows = train.count()
+    stats = feature_stats(train, numeric, categorical, probs=PROBS, rows=n_rows)
     shares = {f: (r["n_null"] / r["rows"] if r["rows"] else 0.0) for f, r in stats.items()}
     dropped = [c for c in numeric + categorical if shares.get(c, 0.0) > max_missing]
     num = [c for c in numeric if c not in dropped]
     cat = [c for c in categorical if c not in dropped]
-    largest = max((int(stats[c]["n"]) for c in num), default=0)
-    qs = numeric_quantiles(train, num, max_size=largest)
+    if all("q" in stats.get(c, {}) for c in num):
+        qs = {c: [float(x) for x in stats[c]["q"]] for c in num if stats[c]["q"] is not None}
+    else:
+        largest = max((int(stats.get(c, {}).get("n", 0)) for c in num), default=0)
+        qs = numeric_quantiles(train, num, max_size=largest)
     bounds = {}
     for c in num:
-        if int(stats[c]["nd"]) <= min_unique or c not in qs:
+        if int(stats.get(c, {}).get("nd", 0)) <= min_unique or c not in qs:
             continue
         q01, q25, _, q75, q99 = qs[c]
         if strategy == "iqr_safe":

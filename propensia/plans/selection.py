@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from propensia.functions.columns import is_numeric_type
 from propensia.operators.longform import feature_stats
+from propensia.operators.quantiles import DECILES
 from propensia.plans import tables
 from propensia.plans.cleaning import CleaningState, fit_cleaning
 from propensia.plans.features import add_ratio_features
@@ -151,7 +152,7 @@ class SelectionResult:
 
 def select(ctr: CleanedTrain, y: str = DEFAULT_SPEC.target, min_iv: float = 0.02, suspicious_iv: float = 0.5, corr_threshold: float = 0.90) -> SelectionResult:
     feats = ctr.numeric + ctr.categorical
-    stats = feature_stats(ctr.ct, ctr.numeric, ctr.categorical)
+    stats = feature_stats(ctr.ct, ctr.numeric, ctr.categorical, probs=DECILES, rows=ctr.ct.count())
     hyg = hygiene(ctr.ct, ctr.numeric, ctr.categorical, stats=stats)
     kept = [f for f in feats if hyg[f] is None]
     ivt = iv_table_of(ctr.ct, [f for f in ctr.numeric if f in kept], [f for f in ctr.categorical if f in kept], y, stats=stats)

@@ -83,3 +83,13 @@ def test_stratified_folds_laws(spark, sf001):
 def test_split_by_date_law(spark, odd):
     rows = {r["side"]: r for r in curation.split_by_date(spark, odd).collect()}
     assert sum(r["rows"] for r in rows.values()) == len(brute.panel(odd))
+
+
+def test_cleaning_fit_on_empty_rows(spark, sf001):
+    from propensia.plans.cleaning import fit_cleaning
+    from propensia.plans.panel import feature_columns
+
+    p = tables.panel(spark, sf001)
+    num, cat = feature_columns(p)
+    st = fit_cleaning(p.where("1 = 0"), num, cat)
+    assert st.bounds == {} and all(st.fills[c] == 0.0 for c in num) and all(st.fills[c] == "_missing_" for c in cat)
