@@ -181,12 +181,3 @@ def weighted_quantiles(vc: DataFrame, group_cols: Sequence[str], probs: Sequence
         F.sum(count_col).alias("n"),
         F.percentile(F.col(value_col), F.array(*[F.lit(float(p)) for p in probs]), F.col(count_col)).alias("q"),
     )
-
-
-def quantile_map(qdf: DataFrame, group_cols: Sequence[str]) -> dict:
-    """Collect a (small) quantile result into {group tuple or value: list of quantiles}."""
-    out = {}
-    for r in qdf.collect():
-        key = tuple(r[c] for c in group_cols)
-        out[key[0] if len(key) == 1 else key] = (list(r["q"]) if r["q"] is not None else None, int(r["n"]))
-    return out

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from propensia.functions.columns import month_key, month_start
 from propensia.operators.quantiles import DECILES, exact_quantiles

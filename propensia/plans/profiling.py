@@ -10,7 +10,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from propensia.functions.columns import imbalance_tier, month_key
 from propensia.operators.longform import long_numeric, long_text, null_counts_long

@@ -12,10 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from propensia.functions.columns import iv_strength, month_key, psi_status
-from pyspark import StorageLevel
 
 from propensia.operators.binning import (
     BinSpec,
@@ -27,7 +25,6 @@ from propensia.operators.binning import (
     specs_frame,
     woe_table,
 )
-from propensia.session import materialize
 from propensia.operators.longform import long_mixed
 from propensia.operators.psi import psi_long
 from propensia.plans import tables

@@ -21,7 +21,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.functions.columns import is_numeric_type
 from propensia.operators.longform import feature_stats
 from propensia.operators.quantiles import DECILES
 from propensia.plans import tables

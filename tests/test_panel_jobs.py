@@ -1,6 +1,5 @@
 """Laws of the panel jobs: curation, sampling, fingerprint, aliases, folds."""
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

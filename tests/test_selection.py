@@ -1,7 +1,6 @@
 """Selection gates on the cleaned training rows against pandas statements."""
 
 import numpy as np
-import pandas as pd
 
 from propensia.plans import selection, tables
 from propensia.plans.selection import average_linkage_clusters, cleaned_train
