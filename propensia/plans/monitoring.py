@@ -92,3 +92,28 @@ def champion_challenger(
     m = ranking_metrics(long, groups=["model_version"])
     diff = pairs.agg(F.avg(F.abs(F.col("s_a") - F.col("s_b"))).alias("mean_abs_diff"))
     return m.crossJoin(diff).select("model_version", "n", "roc_auc", "pr_auc", "ks", "mean_abs_diff")
+
+
+def segment_score_psi(
+    spark: SparkSession, tables_dir: str, version: str = "ccp-2.3", expected_months: Sequence[str] = TRAIN_MONTHS
+) -> DataFrame:
+    """Monthly score drift per customer segment.
+
+    Scores of one model version are joined to the curated panel for the
+    customer's segment (trimmed, upper-cased, NULL as UNKNOWN); each month's
+    scores of a segment are compared with that segment's scores over the
+    development months (decile PSI, an empty actual bin giving +Infinity).
+    """
+    from propensia.plans.evaluation import segment_key
+
+    s = distinct_scores(tables.score_log(spark, tables_dir)).where(F.col("model_version") == version)
+    s = s.select("customer_id", month_start("snapshot_month").alias("_m"), "score")
+    p = tables.panel(spark, tables_dir).select(DEFAULT_SPEC.group, month_start(DEFAULT_SPEC.date).alias("_m"), "segment")
+    j = s.join(p, ["customer_id", "_m"]).select(segment_key(F.col("segment")).alias("segment"), month_key("_m").alias("month"), "score")
+    e = _score_long(j.where(F.col("month").isin(list(expected_months))), ["segment"])
+    a = _score_long(j, ["segment", "month"])
+    psi = psi_long(e, a, {"score": "numeric"}, base=["segment"], groups=["month"], force_numeric=True)
+    n = j.groupBy("segment", "month").agg(F.count(F.lit(1)).alias("n"))
+    return n.join(psi.drop("feature"), ["segment", "month"], "left").select(
+        "segment", "month", "n", "psi", psi_band(F.col("psi")).alias("band")
+    )

@@ -75,3 +75,26 @@ def test_woe_trend_monotonic_flag(spark, sf001):
         d = np.diff(w)
         assert bool(part.monotonic.iloc[0]) == bool((d >= 0).all() or (d <= 0).all())
         assert list(part.sort_values("bin").bin) == list(range(1, len(part) + 1))
+
+
+def test_segment_score_psi(spark, sf001):
+    p = brute.panel(sf001)
+    seg = p[["customer_id", "month", "segment"]].copy()
+    seg["segment"] = seg.segment.fillna("UNKNOWN").map(lambda x: x if x == "UNKNOWN" else x.strip(" \t\n\u00a0").upper())
+    s = pd.read_parquet(f"{sf001}/score_log.parquet").drop_duplicates("score_id")
+    s = s[(s.model_version == "ccp-2.3") & s.score.notna() & ~np.isnan(s.score.astype(float))]
+    s["month"] = pd.to_datetime(s.snapshot_month).dt.to_period("M").astype(str)
+    j = s.merge(seg, on=["customer_id", "month"])
+    got = {(r["segment"], r["month"]): r for r in monitoring.segment_score_psi(spark, sf001).collect()}
+    assert len(got) == j.groupby(["segment", "month"]).ngroups
+    for (g, m), part in list(j.groupby(["segment", "month"]))[::7]:
+        e = j[(j.segment == g) & (j.month <= "2025-10")].score
+        expected = brute.psi(e, part.score) if len(e) else None
+        r = got[(g, m)]
+        assert r["n"] == len(part)
+        if expected is None:
+            assert r["psi"] is None
+        elif np.isinf(expected):
+            assert r["psi"] == expected
+        else:
+            assert abs(r["psi"] - expected) < 1e-9, (g, m)
