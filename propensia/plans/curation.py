@@ -58,13 +58,42 @@ def write_curated(df: DataFrame, path: str, spec: PanelSpec = DEFAULT_SPEC) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _versions(spark: SparkSession, base: str) -> list[int]:
+    """Committed versions (folders ``version=N`` holding a _SUCCESS marker) under ``base``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def ingest_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Curate the raw panel into ``out_dir``/curated (upserting into an existing table there)
-    and write records without a month to ``out_dir``/quarantine."""
+    """Upsert the raw deliveries into the curated panel under ``out_dir``.
+
+    The curated table is kept as numbered snapshots ``curated/version=N``: a
+    run reads the latest snapshot (if any), merges the deliveries into it
+    (latest load per customer and month wins) and writes the next snapshot,
+    partitioned by month; records without a month go to
+    ``quarantine/version=N``. Readers take the highest committed version, so
+    a failed run leaves the previous snapshot intact, and rerunning on the
+    same deliveries gives the same rows.
+    """
     raw = tables.raw_panel(spark, tables_dir)
     base = (out_dir or scratch_path(spark, "panel")).rstrip("/")
-    quarantine_rows(raw).write.mode("append").parquet(f"{base}/quarantine")
-    return write_curated(curate_deliveries(raw), f"{base}/curated")
+    versions = _versions(spark, f"{base}/curated")
+    current = None
+    if versions:
+        cur = spark.read.parquet(f"{base}/curated/version={versions[-1]}")
+        current = cur.select(*[F.col(c).cast(raw.schema[c].dataType) for c in raw.columns])
+    nxt = (versions[-1] + 1) if versions else 1
+    quarantine_rows(raw).write.mode("overwrite").parquet(f"{base}/quarantine/version={nxt}")
+    return write_curated(upsert_panel(current, raw), f"{base}/curated/version={nxt}")
 
 
 def scan_panel_window(

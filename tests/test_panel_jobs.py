@@ -92,3 +92,14 @@ def test_cleaning_fit_on_empty_rows(spark, sf001):
     num, cat = feature_columns(p)
     st = fit_cleaning(p.where("1 = 0"), num, cat)
     assert st.bounds == {} and all(st.fills[c] == 0.0 for c in num) and all(st.fills[c] == "_missing_" for c in cat)
+
+
+def test_ingest_panel_upserts_into_versions(spark, odd, tmp_path):
+    out = str(tmp_path / "panel")
+    first = curation.ingest_panel(spark, odd, out)
+    second = curation.ingest_panel(spark, odd, out)
+    assert first.count() == second.count()
+    assert second.exceptAll(first).count() == 0
+    assert curation._versions(spark, f"{out}/curated") == [1, 2]
+    q = spark.read.parquet(f"{out}/quarantine/version=2")
+    assert q.count() == tables.raw_panel(spark, odd).where("snapshot_month IS NULL").count()
