@@ -81,3 +81,12 @@ def psi_band(psi: Column) -> Column:
         .when(psi > 0.10, "minor_shift")
         .otherwise("stable")
     )
+
+
+def pearson(x: Column, y: Column) -> Column:
+    """Aggregate Pearson correlation over rows where both are non-NULL; NULL when
+    undefined (fewer than 2 pairs or zero variance) instead of a division error."""
+    x, y = x.cast("double"), y.cast("double")
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x), F.when(both, y)
+    return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))

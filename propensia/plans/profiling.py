@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensia.functions.columns import imbalance_tier, month_key
+from propensia.functions.columns import imbalance_tier, month_key, pearson
 from propensia.operators.longform import long_numeric, long_text, null_counts_long
 from propensia.plans import tables
 from propensia.plans.panel import DEFAULT_SPEC, PanelSpec, feature_columns, labelled
@@ -160,7 +160,7 @@ def approx_column_profile(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 def missingness_report(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     p = tables.curated(spark, tables_dir)
     num, cat = feature_columns(p)
-    nl = null_counts_long(p, num + cat).withColumn("null_pct", F.round(100 * F.col("n_null") / F.col("rows"), 2))
+    nl = null_counts_long(p, num + cat).withColumn("null_pct", F.round(F.try_divide(100 * F.col("n_null"), F.col("rows")), 2))
     w = Window.orderBy(F.col("null_pct").desc(), F.col("column").asc())
     over = nl.agg(F.count_if(F.col("null_pct") > 50).alias("n_over_50"))
     return (
@@ -203,7 +203,7 @@ def correlations_with_target(p: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Da
     num, _ = feature_columns(p, spec)
     lab = labelled(p, spec)
     y = F.col(spec.target).cast("double")
-    wide = lab.agg(*[F.corr(F.col(c).cast("double"), y).alias(c) for c in num])
+    wide = lab.agg(*[pearson(F.col(c), y).alias(c) for c in num])
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("corr")) for c in num])
     return wide.select(F.inline(pairs)).where(F.col("corr").isNotNull() & ~F.isnan("corr"))
 

@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensia.functions.columns import pearson
 from propensia.operators.longform import feature_stats
 from propensia.operators.quantiles import DECILES
 from propensia.plans import tables
@@ -95,7 +96,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], null_free: bool | Non
         np.fill_diagonal(m, 1.0)
         return m
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
-    row = df.agg(*[F.corr(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    row = df.agg(*[pearson(F.col(cols[i]), F.col(cols[j])).alias(f"c{i}_{j}") for i, j in pairs]).first()
     for i, j in pairs:
         v = row[f"c{i}_{j}"]
         v = 0.0 if v is None or np.isnan(v) else abs(v)
@@ -213,7 +214,7 @@ def corr_prune_pairs(spark: SparkSession, tables_dir: str, windows: Windows = DE
     num = ctr.numeric
     corr = correlation_matrix(ctr.ct, num)
     y = F.col(DEFAULT_SPEC.target).cast("double")
-    row = ctr.ct.agg(*[F.corr(F.col(c).cast("double"), y).alias(c) for c in num]).first()
+    row = ctr.ct.agg(*[pearson(F.col(c), y).alias(c) for c in num]).first()
     ty = {c: (0.0 if row[c] is None or np.isnan(row[c]) else abs(row[c])) for c in num}
     out = []
     for i, a in enumerate(num):
