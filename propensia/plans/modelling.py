@@ -117,7 +117,7 @@ def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed:
         # customer-level validation slice ("is_val") stops improving by 0.1 %
         return GBTClassifier(
             maxIter=int(params.get("n_estimators", 100)), stepSize=float(params["learning_rate"]),
-            maxDepth=int(params["max_depth"]), seed=seed, checkpointInterval=-1,
+            maxDepth=int(params["max_depth"]), seed=seed, checkpointInterval=10,
             validationIndicatorCol="is_val", validationTol=1e-3, **common,
         )
     raise ValueError(f"unknown algorithm {algo!r}")
