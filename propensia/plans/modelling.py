@@ -32,7 +32,7 @@ from propensia.plans.cleaning import CleaningState
 from propensia.plans.features import MinFreqEncoder, add_ratio_features, fit_min_frequency, scale_table
 from propensia.plans.panel import DEFAULT_SPEC, DEFAULT_WINDOWS, Windows, in_months, labelled
 from propensia.plans.selection import CleanedTrain, SelectionResult, cleaned_train, select
-from propensia.session import scratch_path
+from propensia.session import materialize, scratch_path
 
 # imbalance tier -> shortlisted algorithms
 TIER_ALGORITHMS = {
@@ -658,4 +658,8 @@ def cross_validate(
 def prepare_model_matrix(spark: SparkSession, tables_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Train and OOT model matrices (entity, month, split, label, weight, fold, features vector)."""
     prep = prepare(tables.curated(spark, tables_dir), config or RunConfig())
-    return prep.train.withColumn("split", F.lit("train")).unionByName(prep.oot.withColumn("split", F.lit("oot")))
+    both = prep.train.withColumn("split", F.lit("train")).unionByName(prep.oot.withColumn("split", F.lit("oot")))
+    out = materialize(both)
+    prep.train.unpersist()
+    prep.oot.unpersist()
+    return out
