@@ -66,3 +66,16 @@ def test_findings_rules():
     bad = {"oot": {"roc_auc": 0.4, "pr_auc": 0.0, "precision": 0.0, "recall": 0.0, "f1": 0.0}}
     ids = {r[0] for r in M.findings_rows(bad, sel, {"train": 10, "oot": 0}, "PR_AUC")}
     assert {"primary_metric_zero", "auc_below_random", "prf_all_zero", "empty_split"} <= ids
+
+
+def test_prepared_matrix_laws(spark, sf001):
+    m = M.prepare_model_matrix(spark, sf001).toPandas()
+    train, oot = m[m.split == "train"], m[m.split == "oot"]
+    assert train.groupby("customer_id").fold.nunique().max() == 1
+    assert train.groupby("customer_id").is_val.nunique().max() == 1
+    assert set(train.fold) == set(range(5)) and set(oot.fold) == {-1} and not oot.is_val.any()
+    assert set(train.label) <= {0.0, 1.0} and set(oot.label) <= {0.0, 1.0}
+    widths = {len(v) for v in m.features}
+    assert len(widths) == 1
+    pos = train.label.mean()
+    assert train[train.label == 1].weight.iloc[0] > train[train.label == 0].weight.iloc[0] if pos < 0.4 else True
