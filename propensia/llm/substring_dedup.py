@@ -154,23 +154,21 @@ def earlier_matches(text: np.ndarray, start: np.ndarray, end: np.ndarray, doc: n
             live, low, high = live[more], low[more], high[more]
         return at
 
-    found = []
-    part, to = np.arange(len(start)), end.copy()
-    while len(part):
-        left = reach(part, to, start[part])
-        long = to - left >= window
-        found.append(np.stack([part[long], left[long], to[long]]))
-        # the next match must hold the word before `left`: bisect for the furthest end it can have
-        more = left > start[part]
-        part, stop, bad = part[more], left[more] - 1, to[more]
-        good = stop.copy()
-        while len(open_ := np.flatnonzero(bad - good > 1)):
-            middle = (good[open_] + bad[open_]) // 2
-            fits = reach(part[open_], middle, stop[open_]) == stop[open_]
-            good[open_[fits]], bad[open_[~fits]] = middle[fits], middle[~fits]
-        rest = good - start[part] >= window
-        part, to = part[rest], good[rest]
-    return list(np.concatenate(found, 1))
+    # all windows of a part hold the words from the last one's start to the first one's end
+    part = np.arange(len(start))
+    part = part[reach(part, start + window, end - window) == end - window]
+    left = reach(part, end[part], start[part])
+    long = end[part] - left >= window
+    found = [part[long], left[long], end[part[long]]]
+    # windows that hold the word before `left` are looked up one by one
+    count = np.minimum(left, end[part] - window + 1) - start[part]
+    part = np.repeat(part, count)
+    low = np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count) + start[part]
+    hit = reach(part, low + window, low) == low
+    part, low = part[hit], low[hit]
+    new = np.r_[True, (np.diff(part) != 0) | (np.diff(low) != 1)][: len(low)]
+    last = np.r_[new[1:], True][: len(low)]
+    return [np.r_[a, b] for a, b in zip(found, (part[new], low[new], low[last] + window), strict=True)]
 
 
 def repeated_ranges(documents: DataFrame, window: int = 50) -> DataFrame:
