@@ -34,7 +34,7 @@ def permuted_slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
     """
     half = np.uint64(max(1, ((max(n, 2) - 1).bit_length() + 1) // 2))
     mask = (np.uint64(1) << half) - np.uint64(1)
-    keys = mix(np.arange(1, _ROUNDS + 1, dtype=np.uint64) + np.uint64(key) * np.uint64(0x9E3779B97F4A7C15))
+    keys = mix(np.arange(1, _ROUNDS + 1, dtype=np.uint64) + np.uint64(key * 0x9E3779B97F4A7C15 % 2**64))
     out = index.astype(np.uint64)
     walking = np.arange(len(out))
     while len(walking):
