@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.llm.words import range_hashes, text_slices
-from propensia.session import materialize
+from propensia.session import materialize, scratch_path
 
 _RUN = 16
 _BLOCK_WORDS = 1_000_000
@@ -175,14 +175,17 @@ def repeated_ranges(documents: DataFrame, window: int = 50) -> DataFrame:
     """(doc_id, ranges): word ranges [start, end) covered by windows that also start in an earlier document."""
     doc_type = dict(documents.dtypes)["doc_id"]
     documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    every = materialize(fragments(documents, window))
-    contents = every.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "start", "size")).alias("first"), F.max("doc_id").alias("last")
+    path = scratch_path(documents.sparkSession, "fragments")
+    fragments(documents, window).write.parquet(path)  # smaller than a checkpoint
+    every = documents.sparkSession.read.parquet(path)
+    anchors = every.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = materialize(every.join(anchors.where("low < high").select("anchor"), "anchor"))
+    contents = materialize(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "size")).alias("first")))
+    # where an anchor has one content only, no other text can match it
+    several = contents.groupBy("anchor").count().where("count > 1").select("anchor")
+    wanted = contents.join(several, "anchor").groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("first.start", "first.size", "anchor", "content")).alias("parts")
     )
-    anchors = contents.groupBy("anchor").agg(F.min("first.doc_id").alias("low"), F.max("last").alias("high"))
-    shared = contents.join(anchors.where("low < high").select("anchor"), "anchor").select("anchor", "content", "first.*")
-    shared = materialize(shared)
-    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", "content")).alias("parts"))
 
     def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,9 +238,9 @@ def repeated_ranges(documents: DataFrame, window: int = 50) -> DataFrame:
     )
     found = found.groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("matches"))
     # a content's first document keeps it but for its matches; every later document loses all of it
-    firsts = shared.select("anchor", "content", F.col("doc_id").alias("first_doc")).join(found, ["anchor", "content"], "left")
+    firsts = contents.select("anchor", "content", F.col("first.doc_id").alias("first_doc")).join(found, ["anchor", "content"], "left")
     whole = F.array(F.struct(F.lit(0).alias("low"), F.col("size").alias("high")))
-    ranges = every.join(firsts, ["anchor", "content"]).select(
+    ranges = shared.join(firsts, ["anchor", "content"]).select(
         "doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("matches"))).alias("m")
     )
     ranges = ranges.select("doc_id", F.struct((F.col("start") + F.col("m.low")).alias("low"), (F.col("start") + F.col("m.high")).alias("high")).alias("r"))
