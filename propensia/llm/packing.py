@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from propensia.llm.tokens import END_ID, WordEncoder, ranks_file
+from propensia.llm.tokens import END_ID, ranks_file, word_encoder
 
 _TASK_BITS = 36
 _GROUP_TOKENS = 4 << 20
@@ -79,7 +79,7 @@ def pack_documents(
     doc_type = dict(documents.dtypes)["doc_id"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = WordEncoder(ranks_path), OpenWindows(window)
+        encoder, windows = word_encoder(ranks_path), OpenWindows(window)
         task = TaskContext.get().partitionId() << _TASK_BITS
         end = END_ID.to_bytes(4, "little")
 

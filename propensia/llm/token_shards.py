@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensia.llm.tokens import END_ID, WordEncoder, ranks_file
+from propensia.llm.tokens import END_ID, ranks_file, word_encoder
 from propensia.llm.words import mix
 from propensia.session import materialize, scratch_path
 
@@ -46,7 +46,21 @@ def permuted_slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def token_sequences(documents: DataFrame, length: int = 2048, ranks_path: str | None = None) -> DataFrame:
+def sample_dictionary(documents: DataFrame, length: int = 2048, ranks_path: str | None = None, texts: int = 400) -> bytes:
+    """A 32 kB zstd dictionary from up to ``texts`` documents, so that single sequences compress well; empty if they are few.
+
+    It only makes the intermediate table and the shuffle smaller.
+    """
+    encoder = word_encoder(ranks_path or ranks_file())
+    sample = b"".join(encoder.encode(row.text or "") for row in documents.select("text").limit(texts).toLocalIterator())
+    ids = np.frombuffer(sample, "<u4").astype("<u2")
+    rows = [ids[at : at + length].tobytes() for at in range(0, len(ids), length)]
+    return zstandard.train_dictionary(32_768, rows, level=6).as_bytes() if len(rows) >= 100 else b""
+
+
+def token_sequences(
+    documents: DataFrame, length: int = 2048, ranks_path: str | None = None, dictionary: bytes = b""
+) -> DataFrame:
     """Token ids of all documents joined end to end and cut into sequences: (task, k, ids).
 
     Every document ends with id 1, null texts are empty, and the last sequence of
@@ -56,7 +70,7 @@ def token_sequences(documents: DataFrame, length: int = 2048, ranks_path: str |
     ranks_path = ranks_path or ranks_file()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(ranks_path), zstandard.ZstdCompressor(level=1)
+        encoder, packer = word_encoder(ranks_path), zstandard.ZstdCompressor(6, zstandard.ZstdCompressionDict(dictionary))
         task, k, rest = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
         end = np.full(1, END_ID, "<u2")
 
@@ -85,7 +99,9 @@ def token_sequences(documents: DataFrame, length: int = 2048, ranks_path: str |
     return documents.select("text").mapInArrow(cut, "task int, k long, ids binary")
 
 
-def write_shards(sequences: DataFrame, folder: str, length: int = 2048, per_shard: int = 4096, key: int = 1) -> DataFrame:
+def write_shards(
+    sequences: DataFrame, folder: str, length: int = 2048, per_shard: int = 4096, key: int = 1, dictionary: bytes = b""
+) -> DataFrame:
     """Write (task, k, ids) to ``folder`` and return one row per sequence.
 
     Shard s holds slots s * per_shard onwards; a slot's record starts at
@@ -107,7 +123,7 @@ def write_shards(sequences: DataFrame, folder: str, length: int = 2048, per_shar
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
-        unpacker, attempt = zstandard.ZstdDecompressor(), TaskContext.get().taskAttemptId()
+        unpacker, attempt = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)), TaskContext.get().taskAttemptId()
         current, out = None, None
 
         def close() -> None:
@@ -155,4 +171,6 @@ def read_slots(folder: str, start: int, length: int = 2048, per_shard: int = 409
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token sequences in training order; one row per sequence with its place."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return write_shards(token_sequences(documents), scratch_path(spark, "token-shards"))
+    dictionary = sample_dictionary(documents)
+    sequences = token_sequences(documents, dictionary=dictionary)
+    return write_shards(sequences, scratch_path(spark, "token-shards"), dictionary=dictionary)

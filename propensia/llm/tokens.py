@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
+from functools import lru_cache
 
 import tiktoken
 
@@ -23,7 +25,9 @@ class WordEncoder(dict):
 
     The vocabulary's split pattern never joins a single space and the character
     after it to what stands before, so a text can be cut there and the pieces
-    looked up. Special tokens' strings count as ordinary text.
+    looked up. Words are kept in two generations: when the new one is full it
+    becomes the old one, and words found there move up. Special tokens' strings
+    count as ordinary text.
     """
 
     def __init__(self, ranks_path: str):
@@ -31,17 +35,19 @@ class WordEncoder(dict):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.vocabulary = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.old: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.ids(" " + piece)
+        ids = self.old.get(piece) or self.ids(" " + piece)
         if len(piece) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_WORDS:
+                self.old = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        return self.vocabulary.encode_to_numpy(text).astype("<u4").tobytes()
+        return array("I", self.vocabulary.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
@@ -49,6 +55,12 @@ class WordEncoder(dict):
         return self.ids(pieces[0]) + b"".join(map(self.__getitem__, pieces[1:]))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(ranks_path: str) -> WordEncoder:
+    """The encoder of this Python process; later tasks find its words cached."""
+    return WordEncoder(ranks_path)
+
+
 def ranks_file(folder: str | None = None) -> str:
     """Path of the vocabulary in ``folder``, by default that of TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)

@@ -61,8 +61,10 @@ def test_slots_are_a_permutation(n):
 
 
 def test_shards_round_trip(docs, tmp_path):
-    sequences = token_shards.token_sequences(docs, length=64).cache()
-    placed = token_shards.write_shards(sequences, str(tmp_path / "out"), length=64, per_shard=16).orderBy("slot").collect()
+    dictionary = token_shards.sample_dictionary(docs, length=64)
+    assert dictionary
+    sequences = token_shards.token_sequences(docs, length=64, dictionary=dictionary).cache()
+    placed = token_shards.write_shards(sequences, str(tmp_path / "out"), length=64, per_shard=16, dictionary=dictionary).orderBy("slot").collect()
     read = list(token_shards.read_slots(str(tmp_path / "out"), 0, 64, 16))
     assert [r.slot for r in placed] == list(range(len(read))) and len(read) == sequences.count()
     assert [zlib.crc32(x.tobytes()) for x in read] == [r.ids_crc32 for r in placed]
