@@ -170,24 +170,14 @@ class AliasMap:
 
 
 def build_alias_map(columns: Sequence[str], target: str, date: str | None = None, group: str | None = None) -> AliasMap:
-    """Role columns get fixed aliases; the rest col_0001.. in table order."""
-    for name in (target, date, group):
-        if name is not None and name not in columns:
-            raise ValueError(f"role column {name!r} not found")
-    forward, roles = {}, {}
-    role_alias = {target: ("target", "target")}
-    if date:
-        role_alias[date] = ("snapshot_date", "date")
-    if group:
-        role_alias[group] = ("entity_id", "group")
-    i = 0
-    for c in columns:
-        if c in role_alias:
-            forward[c], roles[c] = role_alias[c]
-        else:
-            i += 1
-            forward[c], roles[c] = f"col_{i:04d}", "feature"
-    return AliasMap(forward, roles)
+    """Neutral names: one fixed name per role, and numbered names for the features in table order."""
+    named = {"target": (target, "target"), "date": (date, "snapshot_date"), "group": (group, "entity_id")}
+    roles = {column: role for role, (column, _) in named.items() if column is not None}
+    if absent := sorted(set(roles) - set(columns)):
+        raise ValueError(f"role columns not found: {', '.join(absent)}")
+    features = [c for c in columns if c not in roles]
+    aliases = {c: f"col_{k:04d}" for k, c in enumerate(features, 1)} | {c: named[role][1] for c, role in roles.items()}
+    return AliasMap({c: aliases[c] for c in columns}, {c: roles.get(c, "feature") for c in columns})
 
 
 def alias_frame(spark: SparkSession, amap: AliasMap) -> DataFrame:
@@ -258,7 +248,7 @@ def split_by_snapshot(
     spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS, out_dir: str | None = None
 ) -> DataFrame:
     """Write the train and OOT sets and report rows, month range and positive ratio of each."""
-    p = tables.panel(spark, tables_dir)
+    p = tables.panel(spark, tables_dir, months=[*windows.train, *windows.oot])
     base = (out_dir or scratch_path(spark, "split")).rstrip("/")
     in_months(p, windows.train).write.mode("overwrite").parquet(f"{base}/train")
     in_months(p, windows.oot).write.mode("overwrite").parquet(f"{base}/oot")

@@ -24,15 +24,14 @@ from propensia.operators.ranking import (
 )
 from propensia.operators.binning import bin_index, equal_width_edges
 from propensia.plans import tables
-from propensia.plans.panel import DEFAULT_SPEC, labelled
+from propensia.plans.panel import DEFAULT_SPEC, in_months, labelled
 
 OOT_MONTHS = ("2025-11", "2025-12")
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
-    """Score records with re-deliveries removed (copies share ``score_id``) and usable scores."""
-    s = scores.dropDuplicates(["score_id"])
-    return s.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    """Usable score records with re-deliveries removed (copies share ``score_id`` and are equal in every column)."""
+    return scores.where(F.col("score").isNotNull() & ~F.isnan("score")).dropDuplicates(["score_id"])
 
 
 def scored_set(
@@ -42,23 +41,25 @@ def scored_set(
     months: Sequence[str] | None = OOT_MONTHS,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """S: (model_version, customer_id, month, score, y, extra...) for labelled panel rows."""
-    s = distinct_scores(scores)
+    """S: (model_version, customer_id, month, score, y, extra...) for labelled panel rows.
+
+    Version and months are filtered before the copies are removed, so they reach the scan.
+    """
     if version is not None:
-        s = s.where(F.col("model_version") == version)
+        scores = scores.where(F.col("model_version") == version)
     if months is not None:
-        s = s.where(month_key("snapshot_month").isin(list(months)))
-    s = s.select("model_version", "customer_id", month_start("snapshot_month").alias("_m"), "score", "scored_at", "score_id")
+        scores, panel = in_months(scores, months), in_months(panel, months)
+    s = distinct_scores(scores).select(
+        "model_version", "customer_id", month_start("snapshot_month").alias("_m"), "score", "scored_at", "score_id"
+    )
     p = labelled(panel).select(
         DEFAULT_SPEC.group, month_start(DEFAULT_SPEC.date).alias("_m"), F.col(DEFAULT_SPEC.target).alias("y"), *extra
     )
-    if months is not None:
-        p = p.where(month_key("_m").isin(list(months)))
     return s.join(p, ["customer_id", "_m"]).withColumn("month", month_key("_m")).drop("_m")
 
 
 def _scored(spark: SparkSession, tables_dir: str, version: str, months: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    return scored_set(tables.panel(spark, tables_dir), tables.score_log(spark, tables_dir), version, months, extra)
+    return scored_set(tables.panel(spark, tables_dir, months=months), tables.score_log(spark, tables_dir), version, months, extra)
 
 
 def oot_metrics(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3", months: Sequence[str] = OOT_MONTHS) -> DataFrame:

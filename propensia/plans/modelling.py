@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -61,42 +62,43 @@ class RunConfig:
     rows_per_partition: int = 500_000
 
 
-def sample_params(algo: str, rng: np.random.Generator, overrides: dict | None = None) -> dict[str, float]:
-    """Draw one parameter set from the algorithm's fixed ranges (a valid [lo, hi] override wins)."""
-    ov = (overrides or {}).get(algo, {})
-
-    def rng_of(name, lo, hi):
-        o = ov.get(name)
-        if isinstance(o, (list, tuple)) and len(o) == 2 and all(isinstance(x, (int, float)) for x in o) and o[0] < o[1]:
-            return o
-        return lo, hi
-
-    def log_uniform(name, lo, hi):
-        lo, hi = rng_of(name, lo, hi)
-        return float(math.exp(rng.uniform(math.log(lo), math.log(hi))))
+@dataclass(frozen=True)
+class Span:
+    """Range of one parameter: whole numbers ``step`` apart, or log-uniform if ``step`` is 0."""
+
+    low: float
+    high: float
+    step: int = 0
+
+    def within(self, bounds: object) -> Span:
+        """The same kind of range between other bounds, if these are two rising numbers."""
+        match bounds:
+            case [int() | float() as low, int() | float() as high] if low < high:
+                return Span(low, high, self.step)
+        return self
+
+    def draw(self, rng: np.random.Generator) -> float:
+        if not self.step:
+            return float(np.exp(rng.uniform(np.log(self.low), np.log(self.high))))
+        return float(self.low + self.step * rng.integers(0, (self.high - self.low) // self.step + 1))
+
+
+_BOOSTED_SPACE = {"n_estimators": Span(200, 600, 100), "learning_rate": Span(0.02, 0.2), "max_depth": Span(3, 10, 1)}
+_PLAIN_BOOSTED_SPACE = {"learning_rate": Span(0.02, 0.2), "max_depth": Span(2, 8, 1)}
+SEARCH_SPACES: dict[str, dict[str, Span]] = {
+    "LogisticRegression": {"C": Span(1e-3, 10.0)},
+    "RandomForest": {"n_estimators": Span(100, 500, 100), "max_depth": Span(4, 16, 1), "min_samples_leaf": Span(1, 50, 1)},
+    "LightGBM": _BOOSTED_SPACE,
+    "XGBoost": _BOOSTED_SPACE,
+    "GradientBoosting": _PLAIN_BOOSTED_SPACE,
+    "HistGradientBoosting": _PLAIN_BOOSTED_SPACE,
+}
 
-    def integer(name, lo, hi, step=1):
-        lo, hi = rng_of(name, lo, hi)
-        choices = list(range(int(lo), int(hi) + 1, step))
-        return float(choices[int(rng.integers(0, len(choices)))])
 
-    if algo == "LogisticRegression":
-        return {"C": log_uniform("C", 1e-3, 10.0)}
-    if algo == "RandomForest":
-        return {
-            "n_estimators": integer("n_estimators", 100, 500, 100),
-            "max_depth": integer("max_depth", 4, 16),
-            "min_samples_leaf": integer("min_samples_leaf", 1, 50),
-        }
-    if algo in ("LightGBM", "XGBoost"):
-        return {
-            "n_estimators": integer("n_estimators", 200, 600, 100),
-            "learning_rate": log_uniform("learning_rate", 0.02, 0.2),
-            "max_depth": integer("max_depth", 3, 10),
-        }
-    if algo in ("GradientBoosting", "HistGradientBoosting"):
-        return {"learning_rate": log_uniform("learning_rate", 0.02, 0.2), "max_depth": integer("max_depth", 2, 8)}
-    raise ValueError(f"unknown algorithm {algo!r}")
+def sample_params(algo: str, rng: np.random.Generator, overrides: dict | None = None) -> dict[str, float]:
+    """One parameter set from the algorithm's search space, narrowed or widened by valid overrides."""
+    bounds = (overrides or {}).get(algo, {})
+    return {name: span.within(bounds.get(name)).draw(rng) for name, span in SEARCH_SPACES[algo].items()}
 
 
 def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed: int):
@@ -304,6 +306,9 @@ def run_search(
     algos = config.algorithms or TIER_ALGORITHMS[prep.tier]
     plan = trial_plan(config, algos)
     done = dict(done or {})
+    for trial_id, algo, params in plan:
+        if (found := done.get(trial_id)) and (found["algorithm"], found["params"]) != (algo, params):
+            raise ValueError(f"trial {trial_id} of round {config.round} was logged by a run with another configuration")
     todo = [t for t in plan if t[0] not in done]
     if max_new_trials is not None:
         todo = todo[:max_new_trials]
@@ -350,15 +355,19 @@ def trials_frame(spark: SparkSession, results: Sequence[dict]) -> DataFrame:
 def append_trial(spark: SparkSession, log_path: str, r: dict) -> None:
     """Append one finished trial to the run's trial log (one folder per trial, rewritten idempotently)."""
     spark.createDataFrame([trial_row(r)], TRIAL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{log_path.rstrip('/')}/trial={r['trial_id']:05d}"
+        f"{log_path.rstrip('/')}/round={r['round']:03d}/trial={r['trial_id']:05d}"
     )
 
 
-def read_trial_log(spark: SparkSession, log_path: str) -> dict[int, dict]:
+def read_trial_log(spark: SparkSession, log_path: str, search_round: int = 1) -> dict[int, dict]:
+    """Finished trials of one round by trial_id; none if the log doesn't exist yet."""
     try:
-        rows = spark.read.schema(TRIAL_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path).collect()
-    except Exception:
+        log = spark.read.schema(TRIAL_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
+    rows = log.where(F.col("round") == search_round).collect()
     out = {}
     for r in rows:
         out[int(r["trial_id"])] = {
@@ -422,39 +431,25 @@ def score_rows(rows: DataFrame, bundle: Bundle, model) -> DataFrame:
 
 
 def findings_rows(best: dict, sel: SelectionResult, split_sizes: dict, primary: str) -> list[tuple[str, str, str]]:
-    """Rule-based checks of a finished run: (id, level, message)."""
-    key = OOT_KEY.get(primary, "pr_auc")
-    m = best["oot"]
-    out = []
-    if not m or all(v is None for v in m.values()):
-        out.append(("no_oot_metrics", "FAIL", "no out-of-time metrics"))
-    else:
-        pv = m.get(key)
-        if pv is None:
-            out.append(("primary_metric_missing", "WARN", f"{key} missing"))
-        elif pv == 0 or (isinstance(pv, float) and math.isnan(pv)):
-            out.append(("primary_metric_zero", "FAIL", f"{key} is zero"))
-        if (m.get("roc_auc") or 1.0) < 0.5:
-            out.append(("auc_below_random", "FAIL", "ROC AUC below 0.5"))
-        if (m.get("roc_auc") or 0) >= 0.999 or (m.get("pr_auc") or 0) >= 0.999:
-            out.append(("auc_too_perfect", "WARN", "suspiciously perfect ranking"))
-        if all((m.get(k) or 0) == 0 for k in ("precision", "recall", "f1")):
-            out.append(("prf_all_zero", "WARN", "precision, recall and F1 are all zero"))
-    n_sel = len(sel.selected)
-    if n_sel == 0:
-        out.append(("no_features_selected", "FAIL", "selection kept nothing"))
-    elif n_sel == sel.counts["features"]:
-        out.append(("no_features_dropped", "WARN", "selection dropped nothing"))
-    ivs = [iv for f, d, iv, s in sel.report if d is None]
-    if ivs and sum(1 for v in ivs if not v) > 0.9 * len(ivs):
-        out.append(("iv_all_zero", "WARN", "most selected features have IV 0"))
-    sus = [f for f, d, iv, s in sel.report if s]
-    if sus:
-        out.append(("leakage_suspects", "WARN", "IV > 0.5: " + ", ".join(sus)))
-    for side, n in split_sizes.items():
-        if n == 0:
-            out.append(("empty_split", "FAIL", f"{side} split is empty"))
-    return out or [("all_clear", "OK", "no rule fired")]
+    """Checks of a finished run that fired: (id, level, message)."""
+    metrics = {k: v for k, v in best["oot"].items() if v is not None}
+    main = metrics.get(key := OOT_KEY.get(primary, "pr_auc"))
+    auc, kept = metrics.get("roc_auc"), [(name, iv or 0) for name, dropped, iv, _ in sel.report if dropped is None]
+    suspects = [name for name, _, _, suspicious in sel.report if suspicious]
+    checks = [
+        ("no_oot_metrics", "FAIL", not metrics, "no out-of-time metrics"),
+        ("primary_metric_missing", "WARN", metrics and main is None, f"{key} missing"),
+        ("primary_metric_zero", "FAIL", main is not None and not main > 0, f"{key} is zero"),
+        ("auc_below_random", "FAIL", auc and auc < 0.5, "ROC AUC below 0.5"),
+        ("auc_too_perfect", "WARN", max(auc or 0, metrics.get("pr_auc", 0)) >= 0.999, "suspiciously perfect ranking"),
+        ("prf_all_zero", "WARN", metrics and not any(metrics.get(k) for k in ("precision", "recall", "f1")), "precision, recall and F1 are all zero"),
+        ("no_features_selected", "FAIL", not sel.selected, "selection kept nothing"),
+        ("no_features_dropped", "WARN", sel.selected and len(sel.selected) == sel.counts["features"], "selection dropped nothing"),
+        ("iv_all_zero", "WARN", kept and sum(iv == 0 for _, iv in kept) > 0.9 * len(kept), "most selected features have IV 0"),
+        ("leakage_suspects", "WARN", suspects, "IV > 0.5: " + ", ".join(suspects)),
+        *(("empty_split", "FAIL", size == 0, f"{side} split is empty") for side, size in split_sizes.items()),
+    ]
+    return [(name, level, message) for name, level, fired, message in checks if fired] or [("all_clear", "OK", "no rule fired")]
 
 
 def train_propensity_model(
@@ -480,7 +475,7 @@ def train_propensity_model(
     spark.createDataFrame(prep.selection.report, "feature string, dropped_by string, iv double, suspicious boolean").write.mode("overwrite").parquet(f"{run}/selection")
     sizes = {"train": prep.train.count(), "oot": prep.oot.count()}
     spark.createDataFrame(list(sizes.items()), "split string, rows long").write.mode("overwrite").parquet(f"{run}/split")
-    done = read_trial_log(spark, f"{run}/trials")
+    done = read_trial_log(spark, f"{run}/trials", config.round)
     results = run_search(prep, config, done, on_trial=lambda r: append_trial(spark, f"{run}/trials", r), max_new_trials=max_new_trials)
     if len(results) < len(trial_plan(config, config.algorithms or TIER_ALGORITHMS[prep.tier])):
         prep.train.unpersist()
@@ -558,7 +553,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfi
     config = config or RunConfig()
     run = (out_dir or scratch_path(spark, "search")).rstrip("/")
     prep = prepare(tables.curated(spark, tables_dir), config)
-    results = run_search(prep, config, read_trial_log(spark, f"{run}/trials"), on_trial=lambda r: append_trial(spark, f"{run}/trials", r))
+    results = run_search(prep, config, read_trial_log(spark, f"{run}/trials", config.round), on_trial=lambda r: append_trial(spark, f"{run}/trials", r))
     best = winner(results, config.primary_metric)
     model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed).fit(prep.train)
     model.write().overwrite().save(f"{run}/winner")
@@ -579,8 +574,7 @@ def score_accounts(spark: SparkSession, tables_dir: str, bundle_path: str, month
     """Score every customer of ``month`` with a saved bundle; scores are written to ``out_dir``
     (default: a fresh folder under the checkpoint location) and read back."""
     bundle, model = Bundle.load(spark, bundle_path)
-    p = tables.panel(spark, tables_dir)
-    rows = in_months(p, [month])
+    rows = tables.panel(spark, tables_dir, months=[month])
     scored = score_rows(rows, bundle, model).select(DEFAULT_SPEC.group, DEFAULT_SPEC.date, "score", "label")
     path = (out_dir or scratch_path(spark, "scores")).rstrip("/")
     scored.write.mode("overwrite").parquet(path)
@@ -605,7 +599,7 @@ def feature_importance(spark: SparkSession, bundle_path: str, top: int = 20) ->
 # data-plane jobs over the panel
 # ---------------------------------------------------------------------------
 def _labelled_train(spark: SparkSession, tables_dir: str, windows: Windows) -> DataFrame:
-    return labelled(in_months(tables.panel(spark, tables_dir), windows.train))
+    return labelled(tables.panel(spark, tables_dir, months=windows.train))
 
 
 def group_folds(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS, seed: int = 42) -> DataFrame:

@@ -264,10 +264,15 @@ def gram_vif(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     for i, j in pairs:
         v = row[f"g{i}_{j}"] or 0.0
         g[i, j] = g[j, i] = v
-    if np.linalg.matrix_rank(g) < k:
+    # a unit diagonal leaves VIF as it is and keeps columns of very different size comparable
+    size = np.sqrt(np.diag(g))
+    if not size.all():
         return {c: None for c in cols}
-    inv = np.linalg.inv(g)
-    return {c: float(g[i, i] * inv[i, i]) for i, c in enumerate(cols)}
+    scaled = g / np.outer(size, size)
+    if np.linalg.matrix_rank(scaled, hermitian=True) < k:
+        return {c: None for c in cols}
+    inflation = np.diag(np.linalg.inv(scaled))
+    return {c: float(v) for c, v in zip(cols, inflation, strict=True)}
 
 
 def vif_table(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

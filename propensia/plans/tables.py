@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from propensia.plans.panel import DEFAULT_SPEC, PanelSpec, curated_panel
+from propensia.plans.panel import DEFAULT_SPEC, PanelSpec, curated_panel, in_months
 from propensia.session import materialize
 from propensia.sources.readers import read_table
 
@@ -13,9 +15,16 @@ def raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "account_months")
 
 
-def panel(spark: SparkSession, tables_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The curated panel P of a tables folder."""
-    return curated_panel(raw_panel(spark, tables_dir), spec)
+def panel(
+    spark: SparkSession, tables_dir: str, spec: PanelSpec = DEFAULT_SPEC, months: Sequence[str] | None = None
+) -> DataFrame:
+    """The curated panel P of a tables folder, or only some of its months.
+
+    A month is part of the panel's key, so the filter applies to the raw records:
+    it reaches the scan, and other months are never shuffled.
+    """
+    raw = raw_panel(spark, tables_dir)
+    return curated_panel(raw if months is None else in_months(raw, months, spec), spec)
 
 
 def curated(spark: SparkSession, tables_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

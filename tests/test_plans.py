@@ -33,3 +33,15 @@ def test_no_python_udf_in_scorecard_path(spark, sf001):
 
     text = plan_text(scorecard.woe_transform(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_months_and_version_reach_the_scans(spark, sf001):
+    from propensia.plans import evaluation, tables
+
+    scored = evaluation._scored(spark, sf001, "ccp-2.3", ("2025-11", "2025-12"))
+    pushed = [line for line in plan_text(scored).splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 2 and all("GreaterThanOrEqual(snapshot_month,2025-11-01)" in line for line in pushed)
+    assert any("EqualTo(model_version,ccp-2.3)" in line for line in pushed)
+    one, every = tables.panel(spark, sf001, months=["2025-12"]), tables.panel(spark, sf001)
+    december = every.where("date_format(snapshot_month, 'yyyy-MM') = '2025-12'")
+    assert one.exceptAll(december).count() == 0 and december.exceptAll(one).count() == 0

@@ -79,3 +79,24 @@ def test_prepared_matrix_laws(spark, sf001):
     assert len(widths) == 1
     pos = train.label.mean()
     assert train[train.label == 1].weight.iloc[0] > train[train.label == 0].weight.iloc[0] if pos < 0.4 else True
+
+
+def test_trial_log_is_kept_by_round_and_configuration(spark, tmp_path):
+    import pytest
+
+    log = str(tmp_path / "trials")
+    assert M.read_trial_log(spark, log) == {}
+    cfg = M.RunConfig(n_trials=1, algorithms=["LogisticRegression"])
+    (trial, algo, params), = M.trial_plan(cfg, cfg.algorithms)
+    done = {"round": 1, "trial_id": trial, "algorithm": algo, "params": params, "cv_score": 0.1, "cv_std": 0.0, "oot": {"pr_auc": 0.2}}
+    M.append_trial(spark, log, done)
+    M.append_trial(spark, log, done | {"round": 2, "cv_score": 0.3})
+    assert M.read_trial_log(spark, log)[trial]["cv_score"] == 0.1
+    assert M.read_trial_log(spark, log, 2)[trial]["cv_score"] == 0.3
+    assert len(M.run_search(None, cfg, M.read_trial_log(spark, log))) == 1
+    with pytest.raises(ValueError):
+        M.run_search(None, M.RunConfig(n_trials=1, seed=7, algorithms=["LogisticRegression"]), M.read_trial_log(spark, log))
+    with pytest.raises(Exception, match="(?i)parquet|schema|file"):
+        (tmp_path / "bad").mkdir()
+        (tmp_path / "bad" / "part-0.parquet").write_text("not a table")
+        M.read_trial_log(spark, str(tmp_path / "bad"))

@@ -68,3 +68,24 @@ def test_select_features_counts_law(spark, sf001):
     funnel = {r["stage"]: r["n_features"] for r in selection.selection_funnel(spark, sf001).collect()}
     assert funnel["after_cluster"] == rep.dropped_by.isna().sum()
     assert funnel["features"] == len(rep)
+
+
+def test_vif_of_columns_of_very_different_size(spark):
+    import numpy as np
+
+    from propensia.plans.selection import gram_vif
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 5)) + 1
+    x[:, 3] = x[:, 0] + 0.3 * x[:, 1] + 0.1 * x[:, 4]
+    scaled = x * np.array([1e7, 1e-5, 1.0, 1e3, 1e-3])
+    gram = x.T @ x
+    want = np.diag(gram) * np.diag(np.linalg.inv(gram + 0)) if np.linalg.matrix_rank(gram) == 5 else [None] * 5
+    names = [f"c{k}" for k in range(5)]
+    got = gram_vif(spark.createDataFrame(scaled.tolist(), names), names)
+    assert [got[c] is None for c in names] == [w is None for w in want]
+    free = gram_vif(spark.createDataFrame(scaled[:, :3].tolist(), names[:3]), names[:3])
+    small = x[:, :3].T @ x[:, :3]
+    assert np.allclose([free[c] for c in names[:3]], np.diag(small) * np.diag(np.linalg.inv(small)))
+    zero = spark.createDataFrame([(1.0, 0.0), (2.0, 0.0)], ["a", "b"])
+    assert gram_vif(zero, ["a", "b"]) == {"a": None, "b": None}
