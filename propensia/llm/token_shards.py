@@ -52,7 +52,7 @@ def sample_dictionary(documents: DataFrame, length: int = 2048, ranks_path: str
     It only makes the intermediate table and the shuffle smaller.
     """
     encoder = word_encoder(ranks_path or ranks_file())
-    sample = b"".join(encoder.encode(row.text or "") for row in documents.select("text").limit(texts).toLocalIterator())
+    sample = b"".join(encoder.encode(row.text or "") for row in documents.select("text").take(texts))
     ids = np.frombuffer(sample, "<u4").astype("<u2")
     rows = [ids[at : at + length].tobytes() for at in range(0, len(ids), length)]
     return zstandard.train_dictionary(32_768, rows, level=6).as_bytes() if len(rows) >= 100 else b""
