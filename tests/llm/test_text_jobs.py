@@ -76,7 +76,7 @@ def test_line_windows(spark):
     texts = {1: "a\nb\nc\nd", 2: "x\na\nb\nc\ny", 3: "b\nc\nd\n\nq", 4: "a\nb", 5: None, 6: "p\np\np\np\np", 7: "\n\n\n\n", 8: "a\nb\nc\nd"}
     docs = frame(spark, texts)
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs.union(docs.where("doc_id = 4"))).collect()}
-    assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "\nq", 4: "a\nb", 5: None, 6: "p", 6: "p", 7: "\n\n\n\n", 8: ""}
+    assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "\nq", 4: "a\nb", 5: None, 6: "p", 7: "\n\n\n\n", 8: ""}
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
