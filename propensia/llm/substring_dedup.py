@@ -5,12 +5,13 @@ smallest hash of the 16-word runs inside it (its anchor), so equal windows meet.
 Consecutive windows with one anchor form a fragment. Fragments whose anchor
 several documents share are indexed per shard in an FM-index: a
 Burrows-Wheeler transform held in a wavelet matrix of packed bits. Backward search then
-finds the matches of each fragment that start in an earlier document.
+finds the matches of each fragment that start in an earlier document. Anchors with
+more different text than an index should hold are matched window by window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -171,8 +172,21 @@ def earlier_matches(text: np.ndarray, start: np.ndarray, end: np.ndarray, doc: n
     return [np.r_[a, b] for a, b in zip(found, (part[new], low[new], low[last] + window), strict=True)]
 
 
-def repeated_ranges(documents: DataFrame, window: int = 50) -> DataFrame:
-    """(doc_id, ranges): word ranges [start, end) covered by windows that also start in an earlier document."""
+def crowded_matches(windows: DataFrame, window: int) -> DataFrame:
+    """(anchor, content, low, high) of the windows (anchor, content, low, hash, doc_id) that an earlier document has too."""
+    windows = materialize(windows)
+    firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    later = windows.join(firsts.where("first_doc < last_doc"), "hash").where("doc_id > first_doc")
+    return later.select("anchor", "content", "low", (F.col("low") + window).alias("high"))
+
+
+def repeated_ranges(documents: DataFrame, window: int = 50, block_words: int = _BLOCK_WORDS) -> DataFrame:
+    """(doc_id, ranges): word ranges [start, end) covered by windows that also start in an earlier document.
+
+    An index holds about ``block_words`` words. An anchor whose different contents
+    have more, such as a notice in a third of all documents, is crowded: its windows
+    are spread by their own hashes instead, so no task gathers them.
+    """
     doc_type = dict(documents.dtypes)["doc_id"]
     documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     path = scratch_path(documents.sparkSession, "fragments")
@@ -182,24 +196,44 @@ def repeated_ranges(documents: DataFrame, window: int = 50) -> DataFrame:
     shared = materialize(every.join(anchors.where("low < high").select("anchor"), "anchor"))
     contents = materialize(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "size")).alias("first")))
     # where an anchor has one content only, no other text can match it
-    several = contents.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = contents.join(several, "anchor").groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("first.start", "first.size", "anchor", "content")).alias("parts")
-    )
+    several = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("first.size").alias("words")).where("n > 1")
 
-    def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(anchors: DataFrame, reader: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        wanted = contents.join(anchors.select("anchor"), "anchor").groupBy("first.doc_id").agg(
+            F.collect_list(F.struct("first.start", "first.size", "anchor", "content")).alias("parts")
+        )
+        return documents.join(wanted, "doc_id").mapInArrow(reader, f"anchor long, content long, doc_id long, {schema}")
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[pa.Array], np.ndarray, np.ndarray]]:
+        """Word hashes of some texts, and their wanted parts: (anchor, content, doc_id), first word and size."""
         for batch in batches:
             for at, end, words in text_slices(batch.column(1)):
                 parts = batch.column(2).slice(at, end - at)
                 row = np.repeat(np.arange(end - at), parts.value_lengths().to_numpy())
-                start, size, anchor, content = parts.flatten().flatten()
-                first = words.first[row] + start.to_numpy()
-                size = size.to_numpy()
-                ends = np.r_[0, np.cumsum(size)].astype(np.int32)
-                taken = np.arange(ends[-1]) - np.repeat(ends[:-1], size) + np.repeat(first, size)
-                symbols = (words.hashes[taken] & np.uint64(0x7FFFFFFF)).astype(np.int32)
-                ids = batch.column(0).slice(at, end - at).take(pa.array(row))
-                yield pa.record_batch([anchor, content, ids, pa.ListArray.from_arrays(ends, symbols)], ["anchor", "content", "doc_id", "words"])
+                start, size, anchor, content = (x.to_numpy() for x in parts.flatten().flatten())
+                first = words.first[row] + start
+                # where rows share a doc_id, a part is read from the text that holds it
+                own = first + size <= words.first[row + 1]
+                own[own] = range_hashes(words.hashes, first[own], (first + size)[own]).view(np.int64) == content[own]
+                ids = batch.column(0).slice(at, end - at).take(pa.array(row[own]))
+                yield words.hashes, [pa.array(anchor[own]), pa.array(content[own]), ids], first[own], size[own]
+
+    def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, keys, first, size in located(batches):
+            ends = np.r_[0, np.cumsum(size)].astype(np.int32)
+            taken = np.arange(ends[-1]) - np.repeat(ends[:-1], size) + np.repeat(first, size)
+            symbols = (hashes[taken] & np.uint64(0x7FFFFFFF)).astype(np.int32)
+            yield pa.record_batch([*keys, pa.ListArray.from_arrays(ends, symbols)], ["anchor", "content", "doc_id", "words"])
+
+    def read_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, keys, first, size in located(batches):
+            count = size.astype(np.int64) - window + 1
+            part = np.repeat(np.arange(len(count)), count)
+            low = np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
+            begin = first[part] + low
+            found = range_hashes(hashes, begin, begin + window).view(np.int64)
+            columns = [*(k.take(pa.array(part)) for k in keys), pa.array(low.astype(np.int32)), pa.array(found)]
+            yield pa.record_batch(columns, ["anchor", "content", "doc_id", "low", "hash"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def matches(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -221,7 +255,7 @@ def repeated_ranges(documents: DataFrame, window: int = 50) -> DataFrame:
         size = 0
         for batch in batches:  # sorted by anchor: a block ends between two anchors
             anchor = batch.column(0).to_numpy()
-            if size > _BLOCK_WORDS:
+            if size > block_words:
                 last = held[-1].column(0)[-1].as_py()
                 cut = int(np.searchsorted(anchor, last, "right")) if anchor[0] == last else 0
                 if cut < len(anchor):
@@ -232,10 +266,13 @@ def repeated_ranges(documents: DataFrame, window: int = 50) -> DataFrame:
         if held:
             yield matches(held)
 
-    read = documents.join(wanted, "doc_id").mapInArrow(read_words, "anchor long, content long, doc_id long, words array<int>")
-    found = read.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    words = read(several.where(F.col("words") <= block_words), read_words, "words array<int>")
+    found = words.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         search, "anchor long, content long, low int, high int"
     )
+    crowded = several.where(F.col("words") > block_words)
+    if not crowded.isEmpty():
+        found = found.union(crowded_matches(read(crowded, read_windows, "low int, hash long"), window))
     found = found.groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("matches"))
     # a content's first document keeps it but for its matches; every later document loses all of it
     firsts = contents.select("anchor", "content", F.col("first.doc_id").alias("first_doc")).join(found, ["anchor", "content"], "left")
@@ -247,7 +284,7 @@ def repeated_ranges(documents: DataFrame, window: int = 50) -> DataFrame:
     return ranges.groupBy("doc_id").agg(F.sort_array(F.collect_set("r")).alias("ranges")).withColumn("doc_id", F.col("doc_id").cast(doc_type))
 
 
-def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 50, block_words: int = _BLOCK_WORDS) -> DataFrame:
     """Each document's words without repeated passages: (doc_id, n_words, n_removed, text).
 
     The words left are joined by one space. A null text has no words; rows without
@@ -274,7 +311,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
                     ["doc_id", "n_words", "n_removed", "text"],
                 )
 
-    found = documents.select("doc_id", "text").join(repeated_ranges(documents, window), "doc_id", "left")
+    found = documents.select("doc_id", "text").join(repeated_ranges(documents, window, block_words), "doc_id", "left")
     return found.mapInArrow(cut, f"doc_id {dict(documents.dtypes)['doc_id']}, n_words long, n_removed long, text string")
 
 

@@ -117,9 +117,12 @@ def test_bk_trees_find_all_links_of_a_dense_group():
     assert found == {(a, b) for a, b in zip(*np.nonzero(apart <= 2), strict=True) if b < a}
 
 
-def test_substring_dedup_matches_window_lookup(spark, texts):
+@pytest.mark.parametrize("block_words", [1_000_000, 150, 1])
+def test_substring_dedup_matches_window_lookup(spark, texts, block_words):
+    notice = words(58, 70, 9000)
+    texts = texts | {k: " ".join(words(k % 7, k, 9000) + notice + words(40, k + 1, 9000)) for k in range(200, 240)}
     docs = frame(spark, texts)
-    got = {r.doc_id: r for r in substring_dedup.remove_repeats(docs.repartition(5)).collect()}
+    got = {r.doc_id: r for r in substring_dedup.remove_repeats(docs.repartition(5), block_words=block_words).collect()}
     first = {}
     for k in sorted(texts):
         w = (texts[k] or "").encode().split()
@@ -135,6 +138,13 @@ def test_substring_dedup_matches_window_lookup(spark, texts):
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_substring_dedup_of_texts_that_share_an_id(spark):
+    long, short = words(300, 80, 9000), words(60, 81, 9000)
+    rows = [(1, " ".join(long)), (1, " ".join(short)), (2, " ".join(long[200:280])), (3, " ".join(short)), (None, " ".join(short))]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 60, 0), (1, 60, 0), (1, 300, 0), (2, 80, 80), (3, 60, 60)]
+
+
 def test_mixing_reaches_target_weights(spark):
     rows = [(k, "x" * 99, None, "big" if k % 4 else None, 99, 7, "x") for k in range(8000)]
     docs = spark.createDataFrame(rows, DOCS)
