@@ -30,6 +30,7 @@ from propensia.operators.ordering import ordered_prefix
 from propensia.operators.ranking import ranking_metrics
 from propensia.plans import tables
 from propensia.plans.cleaning import CleaningState
+from propensia.plans.curation import build_alias_map
 from propensia.plans.features import MinFreqEncoder, add_ratio_features, fit_min_frequency, scale_table
 from propensia.plans.panel import DEFAULT_SPEC, DEFAULT_WINDOWS, Windows, in_months, labelled
 from propensia.plans.selection import CleanedTrain, SelectionResult, cleaned_train, select
@@ -179,9 +180,13 @@ class Prepared:
     ratios: list[str]
     tier: str
     pos_ratio: float | None
-    k_folds: int
+    fold_rows: dict[int, int]
     n_train: int
 
+    @property
+    def k_folds(self) -> int:
+        return len(self.fold_rows)
+
     def matrix_columns(self) -> dict:
         return {
             "numeric": self.numeric, "categorical": self.categorical, "feature_names": self.feature_names,
@@ -242,9 +247,9 @@ def prepare(p: DataFrame, config: RunConfig) -> Prepared:
     oot_clean = ctr.state.transform(oot_rows).withColumn("label", F.col(DEFAULT_SPEC.target).cast("double")).withColumn("weight", weight)
     oot, _ = encode_and_assemble(oot_clean, num, encoder, scaler)
     oot = oot.withColumn("fold", F.lit(-1)).withColumn("is_val", F.lit(False)).select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    k_eff = train.select("fold").distinct().count()
+    fold_rows = {int(r["fold"]): int(r["count"]) for r in train.groupBy("fold").count().collect()}
     oot.count()
-    return Prepared(train, oot, names, num, cat, ctr.state, sel, encoder, scaler, ctr.ratios, tier, ratio, k_eff, n)
+    return Prepared(train, oot, names, num, cat, ctr.state, sel, encoder, scaler, ctr.ratios, tier, ratio, fold_rows, n)
 
 
 # ---------------------------------------------------------------------------
@@ -275,7 +280,7 @@ def run_trial(prep: Prepared, config: RunConfig, trial_id: int, algo: str, param
     scores = []
     for f in range(prep.k_folds):
         fit_rows = prep.train.where(F.col("fold") != f)
-        est = build_estimator(algo, params, prep.n_train, weighted, config.seed)
+        est = build_estimator(algo, params, prep.n_train - prep.fold_rows[f], weighted, config.seed)
         model = est.fit(fit_rows)
         m = metrics_of(model, prep.train.where(F.col("fold") == f))
         scores.append(m[key] if m[key] is not None else float("nan"))
@@ -418,8 +423,11 @@ class Bundle:
 
 
 def score_rows(rows: DataFrame, bundle: Bundle, model) -> DataFrame:
-    """Re-apply ratios, cleaning, encoding and scaling of the bundle, then score; y is never read."""
+    """Re-apply ratios, cleaning, encoding and scaling of the bundle, then score; y is never read.
+
+    Columns may carry their real names or the aliases saved with the bundle; the result has real names."""
     meta = bundle.meta
+    rows = rows.withColumnsRenamed({alias: real for real, alias in meta["aliases"].items() if real not in rows.columns})
     state = CleaningState(**meta["state"])
     with_ratios, _ = add_ratio_features(rows)
     clean = state.transform(with_ratios)
@@ -491,7 +499,8 @@ def train_propensity_model(
     threshold = float(best["oot"].get("threshold") or 0.5)
     lift_from_deciles(_decile_counts(oot_scored)).write.mode("overwrite").parquet(f"{run}/lift_table")
     spark.createDataFrame(findings_rows(best, prep.selection, sizes, config.primary_metric), "id string, level string, message string").write.mode("overwrite").parquet(f"{run}/findings")
-    meta = {"state": json.loads(prep.state.to_json()), "columns": prep.matrix_columns(), "tier": prep.tier, "primary_metric": config.primary_metric}
+    aliases = build_alias_map(p.columns, DEFAULT_SPEC.target, DEFAULT_SPEC.date, DEFAULT_SPEC.group).forward
+    meta = {"aliases": aliases, "state": json.loads(prep.state.to_json()), "columns": prep.matrix_columns(), "tier": prep.tier, "primary_metric": config.primary_metric}
     Bundle(best["algorithm"], best["params"], threshold, meta).save(spark, f"{run}/bundle", model)
     prep.train.unpersist()
     prep.oot.unpersist()
@@ -503,50 +512,6 @@ def resume_training_run(spark: SparkSession, tables_dir: str, run_dir: str, conf
     return train_propensity_model(spark, tables_dir, config, out_dir=run_dir)
 
 
-def shuffled_labels(rows: DataFrame, y: str, key: Sequence[str], seed: int) -> DataFrame:
-    """Rows with ``y`` replaced by a seeded random permutation of the labels.
-
-    Rows are put in a seeded hash order and each takes the label of the next
-    row in that order (cyclically): a random relabelling that keeps the class
-    counts, computed with a distributed ordering and one self-join.
-    """
-    h = rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in key], F.lit(seed)))
-    ranked = ordered_prefix(h, [], [F.col("_h"), *[F.col(c) for c in key]])
-    n = rows.count()
-    donor = ranked.select(((F.col("_pos") - 1 + n) % n).alias("_pos"), F.col(y).alias("_y_perm"))
-    return ranked.join(donor, "_pos").withColumn(y, F.col("_y_perm")).drop("_y_perm", "_pos", "_h")
-
-
-def null_importance_scores(
-    ct: DataFrame, features: Sequence[str], y: str, key: Sequence[str], n_runs: int = 1, seed: int = 42, max_iter: int = 100, depth: int = 3
-) -> list[tuple[str, float, float, float]]:
-    """(feature, importance with the real target, mean importance with shuffled targets, difference)."""
-    feats = list(features)
-    vec = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
-
-    def importances(df: DataFrame) -> np.ndarray:
-        d = vec.transform(df.select(*feats, F.col(y).cast("double").alias("label")))
-        return GBTClassifier(maxIter=max_iter, maxDepth=depth, seed=seed).fit(d).featureImportances.toArray()
-
-    real = importances(ct)
-    nulls = np.mean([importances(shuffled_labels(ct, y, key, seed + r)) for r in range(n_runs)], axis=0)
-    return [(f, float(real[i]), float(nulls[i]), float(real[i] - nulls[i])) for i, f in enumerate(feats)]
-
-
-def null_importance(spark: SparkSession, tables_dir: str, top_k: int = 200, n_runs: int = 1, seed: int = 42, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Importance under the real target minus importance under shuffled targets for the numeric
-    features surviving the first three gates; the top ``top_k`` are kept (all of them when no
-    more than ``top_k`` survive, in which case the gate does not drop anything)."""
-    ctr = cleaned_train(tables.curated(spark, tables_dir), windows)
-    sel = select(ctr)
-    feats = [f for f in sel.selected if f in ctr.numeric]
-    scores = null_importance_scores(ctr.ct, feats, DEFAULT_SPEC.target, [DEFAULT_SPEC.group, DEFAULT_SPEC.date], n_runs, seed)
-    ranked = sorted(scores, key=lambda x: (-x[3], x[0]))
-    gate = len(sel.selected) > top_k
-    rows = [(f, r, nl, d, (not gate) or i < top_k) for i, (f, r, nl, d) in enumerate(ranked)]
-    return spark.createDataFrame(rows, "feature string, importance double, null_importance double, score double, kept boolean")
-
-
 def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfig | None = None, out_dir: str | None = None) -> DataFrame:
     """The seeded search on prepared matrices: one row per trial with CV and OOT metrics.
     Each finished trial is appended to the trial log; the winner is refit on all train rows."""
@@ -635,7 +600,7 @@ def cross_validate(
     key = OOT_KEY.get(config.primary_metric, "pr_auc")
 
     def fold_metric(f: int):
-        est = build_estimator(algorithm, params, prep.n_train, prep.tier != "balanced", config.seed)
+        est = build_estimator(algorithm, params, prep.n_train - prep.fold_rows[f], prep.tier != "balanced", config.seed)
         model = est.fit(prep.train.where(F.col("fold") != f))
         held = prep.train.where(F.col("fold") == f)
         return f, held.count(), metrics_of(model, held)[key]

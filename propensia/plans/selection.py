@@ -18,11 +18,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.functions.columns import pearson
 from propensia.operators.longform import feature_stats
+from propensia.operators.ordering import ordered_prefix
 from propensia.operators.quantiles import DECILES
 from propensia.plans import tables
 from propensia.plans.cleaning import CleaningState, fit_cleaning
@@ -87,7 +90,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], null_free: bool | Non
         has_null = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in cols]).first()
         null_free = not any(has_null[c] for c in cols)
     if null_free:
-        from pyspark.ml.feature import VectorAssembler
         from pyspark.ml.stat import Correlation
 
         vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
@@ -106,25 +108,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], null_free: bool | Non
 
 def average_linkage_clusters(dist: np.ndarray, threshold: float) -> list[int]:
     """Flat clusters of average-linkage (UPGMA) merges at height <= threshold."""
-    k = dist.shape[0]
-    clusters = {i: [i] for i in range(k)}
-    while len(clusters) > 1:
-        keys = sorted(clusters)
-        best = None
-        for a_i, a in enumerate(keys):
-            for b in keys[a_i + 1:]:
-                d = float(np.mean(dist[np.ix_(clusters[a], clusters[b])]))
-                if best is None or d < best[0]:
-                    best = (d, a, b)
-        if best is None or best[0] > threshold:
-            break
-        _, a, b = best
-        clusters[a] = clusters[a] + clusters.pop(b)
-    label = [0] * k
-    for n, (_, members) in enumerate(sorted(clusters.items())):
-        for m in members:
-            label[m] = n + 1
-    return label
+    apart, size, label = dist.astype(float), np.ones(len(dist)), np.arange(len(dist))
+    np.fill_diagonal(apart, np.inf)
+    while apart.size and apart.min() <= threshold:
+        a, b = np.unravel_index(apart.argmin(), apart.shape)
+        apart[a] = apart[:, a] = (size[a] * apart[a] + size[b] * apart[b]) / (size[a] + size[b])
+        apart[b] = apart[:, b] = np.inf
+        size[a] += size[b]
+        label[label == b] = a
+    return (np.unique(label, return_inverse=True)[1] + 1).tolist()
 
 
 def cluster_prune_features(
@@ -143,6 +135,43 @@ def cluster_prune_features(
     return [(f, lab, best[lab] == f) for f, lab in zip(numeric, labels)]
 
 
+def shuffled_labels(rows: DataFrame, y: str, key: Sequence[str], seed: int) -> DataFrame:
+    """Rows with ``y`` replaced by a seeded random permutation of the labels.
+
+    Rows are put in a seeded hash order and each takes the label of the next
+    row in that order (cyclically): a random relabelling that keeps the class
+    counts, computed with a distributed ordering and one self-join.
+    """
+    h = rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in key], F.lit(seed)))
+    ranked = ordered_prefix(h, [], [F.col("_h"), *[F.col(c) for c in key]])
+    n = rows.count()
+    donor = ranked.select(((F.col("_pos") - 1 + n) % n).alias("_pos"), F.col(y).alias("_y_perm"))
+    return ranked.join(donor, "_pos").withColumn(y, F.col("_y_perm")).drop("_y_perm", "_pos", "_h")
+
+
+def null_importance_scores(
+    ct: DataFrame, numeric: Sequence[str], categorical: Sequence[str], y: str, key: Sequence[str],
+    n_runs: int = 1, seed: int = 42, max_iter: int = 100, depth: int = 3,
+) -> list[tuple[str, float, float, float]]:
+    """(feature, importance with the real target, mean importance with shuffled targets, difference), best first."""
+    codes = [f"_code_{k}" for k in range(len(categorical))]
+    levels = 0
+    if categorical:
+        indexer = StringIndexer(inputCols=list(categorical), outputCols=codes, handleInvalid="keep").fit(ct)
+        ct, levels = indexer.transform(ct), max(map(len, indexer.labelsArray))
+    vec = VectorAssembler(inputCols=[*numeric, *codes], outputCol="features", handleInvalid="keep")
+    trees = GBTClassifier(maxIter=max_iter, maxDepth=depth, maxBins=max(32, levels + 1), seed=seed)
+
+    def importances(df: DataFrame) -> np.ndarray:
+        rows = vec.transform(df.select(*numeric, *codes, F.col(y).cast("double").alias("label")))
+        return trees.fit(rows).featureImportances.toArray()
+
+    real = importances(ct)
+    nulls = np.mean([importances(shuffled_labels(ct, y, key, seed + r)) for r in range(n_runs)], axis=0)
+    scores = [(f, float(r), float(n), float(r - n)) for f, r, n in zip([*numeric, *categorical], real, nulls, strict=True)]
+    return sorted(scores, key=lambda s: (-s[3], s[0]))
+
+
 @dataclass
 class SelectionResult:
     report: list[tuple[str, str | None, float | None, bool]]
@@ -150,7 +179,17 @@ class SelectionResult:
     counts: dict[str, int]
 
 
-def select(ctr: CleanedTrain, y: str = DEFAULT_SPEC.target, min_iv: float = 0.02, suspicious_iv: float = 0.5, corr_threshold: float = 0.90) -> SelectionResult:
+def survivor_importance(ctr: CleanedTrain, features: Sequence[str], y: str, n_runs: int = 1, seed: int = 42) -> list[tuple[str, float, float, float]]:
+    """``null_importance_scores`` of some features of the cleaned training rows."""
+    numeric, categorical = ([f for f in kind if f in features] for kind in (ctr.numeric, ctr.categorical))
+    return null_importance_scores(ctr.ct, numeric, categorical, y, [DEFAULT_SPEC.group, DEFAULT_SPEC.date], n_runs, seed)
+
+
+def select(
+    ctr: CleanedTrain, y: str = DEFAULT_SPEC.target, min_iv: float = 0.02, suspicious_iv: float = 0.5, corr_threshold: float = 0.90,
+    top_k: int | None = 200,
+) -> SelectionResult:
+    """All gates in order; null importance runs only if more than ``top_k`` features are left (never if None)."""
     feats = ctr.numeric + ctr.categorical
     stats = feature_stats(ctr.ct, ctr.numeric, ctr.categorical, probs=DECILES, rows=ctr.ct.count())
     hyg = hygiene(ctr.ct, ctr.numeric, ctr.categorical, stats=stats)
@@ -162,7 +201,11 @@ def select(ctr: CleanedTrain, y: str = DEFAULT_SPEC.target, min_iv: float = 0.02
     null_free = all(stats[f]["n_null"] == 0 for f in num_after)
     clusters = cluster_prune_features(ctr.ct, num_after, iv, corr_threshold, null_free)
     redundant = {f for f, _, k in clusters if not k}
-    selected = [f for f in after_iv if f not in redundant]
+    distinct = selected = [f for f in after_iv if f not in redundant]
+    if top_k is not None and len(distinct) > top_k:
+        scores = survivor_importance(ctr, distinct, y)
+        strongest = {f for f, *_ in scores[:top_k]}
+        selected = [f for f in distinct if f in strongest]
     report = []
     for f in feats:
         if hyg[f] is not None:
@@ -171,9 +214,11 @@ def select(ctr: CleanedTrain, y: str = DEFAULT_SPEC.target, min_iv: float = 0.02
             report.append((f, "low_iv", iv.get(f, 0.0), iv.get(f, 0.0) > suspicious_iv))
         elif f in redundant:
             report.append((f, "redundant", iv.get(f), iv.get(f, 0.0) > suspicious_iv))
+        elif f not in selected:
+            report.append((f, "null_importance", iv.get(f), iv.get(f, 0.0) > suspicious_iv))
         else:
             report.append((f, None, iv.get(f), iv.get(f, 0.0) > suspicious_iv))
-    counts = {"features": len(feats), "after_hygiene": len(kept), "after_iv": len(after_iv), "after_cluster": len(selected)}
+    counts = {"features": len(feats), "after_hygiene": len(kept), "after_iv": len(after_iv), "after_cluster": len(distinct), "after_importance": len(selected)}
     return SelectionResult(report, selected, counts)
 
 
@@ -239,7 +284,7 @@ def select_features(spark: SparkSession, tables_dir: str, windows: Windows = DEF
 def selection_funnel(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Feature counts after each gate and how many each gate removed."""
     res = select(_ct(spark, tables_dir, windows))
-    order = ["features", "after_hygiene", "after_iv", "after_cluster"]
+    order = ["features", "after_hygiene", "after_iv", "after_cluster", "after_importance"]
     rows, prev = [], None
     for i, stage in enumerate(order):
         n = res.counts[stage]
@@ -275,6 +320,15 @@ def gram_vif(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     return {c: float(v) for c, v in zip(cols, inflation, strict=True)}
 
 
+def null_importance(spark: SparkSession, tables_dir: str, top_k: int = 200, n_runs: int = 1, seed: int = 42, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Importance under the real target minus importance under shuffled targets for the features
+    that survive the first three gates; the best ``top_k`` are kept."""
+    ctr = _ct(spark, tables_dir, windows)
+    scores = survivor_importance(ctr, select(ctr, top_k=None).selected, DEFAULT_SPEC.target, n_runs, seed)
+    rows = [(*score, place < top_k) for place, score in enumerate(scores)]
+    return spark.createDataFrame(rows, "feature string, importance double, null_importance double, score double, kept boolean")
+
+
 def vif_table(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     ctr = _ct(spark, tables_dir, windows)
     res = select(ctr)

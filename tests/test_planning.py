@@ -57,7 +57,7 @@ def test_profile_table_and_funnel(spark, sf001):
     t = profiling.profile_table(spark, sf001).first()
     assert t["columns"] == 56 and t["rows"] > 0
     f = selection.selection_funnel(spark, sf001).collect()
-    assert [r["stage"] for r in f] == ["features", "after_hygiene", "after_iv", "after_cluster"]
+    assert [r["stage"] for r in f] == ["features", "after_hygiene", "after_iv", "after_cluster", "after_importance"]
     assert all(a["n_features"] >= b["n_features"] for a, b in zip(f, f[1:]))
 
 

@@ -100,3 +100,28 @@ def test_trial_log_is_kept_by_round_and_configuration(spark, tmp_path):
         (tmp_path / "bad").mkdir()
         (tmp_path / "bad" / "part-0.parquet").write_text("not a table")
         M.read_trial_log(spark, str(tmp_path / "bad"))
+
+
+def test_aliased_rows_get_the_same_scores(spark, tmp_path):
+    import json
+
+    from propensia.plans.cleaning import fit_cleaning
+    from propensia.plans.curation import apply_aliases, build_alias_map
+    from propensia.plans.features import MinFreqEncoder
+
+    rng = np.random.default_rng(3)
+    rows = [(k, k % 2, float(rng.normal() + k % 2), float(rng.normal())) for k in range(60)]
+    panel = spark.createDataFrame(rows, "customer_id int, cc_conversion_next_1m int, income double, visits double")
+    numeric = ["income", "visits"]
+    state = fit_cleaning(panel, numeric, [])
+    matrix, names = M.encode_and_assemble(state.transform(panel).withColumnRenamed("cc_conversion_next_1m", "label"), numeric, MinFreqEncoder({}), {})
+    model = LogisticRegression(featuresCol="features", labelCol="label").fit(matrix)
+    amap = build_alias_map(panel.columns, "cc_conversion_next_1m", None, "customer_id")
+    columns = {"numeric": numeric, "categorical": [], "feature_names": names, "encoder": {}, "scaler": {}, "ratios": []}
+    M.Bundle("LogisticRegression", {}, 0.5, {"aliases": amap.forward, "state": json.loads(state.to_json()), "columns": columns}).save(spark, str(tmp_path), model)
+    bundle, model = M.Bundle.load(spark, str(tmp_path))
+    plain, aliased = (
+        {r.customer_id: r.score for r in M.score_rows(df, bundle, model).select("customer_id", "score").collect()}
+        for df in (panel, apply_aliases(panel, amap))
+    )
+    assert plain == aliased and len(plain) == 60

@@ -89,3 +89,41 @@ def test_vif_of_columns_of_very_different_size(spark):
     assert np.allclose([free[c] for c in names[:3]], np.diag(small) * np.diag(np.linalg.inv(small)))
     zero = spark.createDataFrame([(1.0, 0.0), (2.0, 0.0)], ["a", "b"])
     assert gram_vif(zero, ["a", "b"]) == {"a": None, "b": None}
+
+
+def test_importance_gate_keeps_the_strongest_features(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    n = 600
+    y = rng.integers(0, 2, n)
+    rows = [
+        (k, 1, int(y[k]), float(y[k] + rng.normal()), float(rng.normal()), "ab"[int(y[k] ^ (rng.random() < 0.2))], "cd"[int(rng.integers(2))])
+        for k in range(n)
+    ]
+    df = spark.createDataFrame(rows, "id int, month int, y int, signal double, noise double, kind string, colour string")
+    scores = selection.null_importance_scores(df, ["signal", "noise"], ["kind", "colour"], "y", ["id"], max_iter=5)
+    assert scores[0][0] == "kind" and {f for f, *_ in scores} == {"signal", "noise", "kind", "colour"}
+    assert all(abs(real - null - score) < 1e-12 for _, real, null, score in scores)
+
+    monkeypatch.setattr(selection, "survivor_importance", lambda ctr, features, y: [(f, 0.0, 0.0, 0.0) for f in ("kind", "signal", "noise")])
+    ctr = selection.CleanedTrain(df.drop("id", "month", "colour"), ["signal", "noise"], ["kind"], None)
+    every = selection.select(ctr, "y", min_iv=0.0, top_k=3)
+    assert set(every.selected) == {"signal", "noise", "kind"}
+    two = selection.select(ctr, "y", min_iv=0.0, top_k=2)
+    assert two.selected == ["signal", "kind"] and two.counts["after_cluster"] == 3 and two.counts["after_importance"] == 2
+    assert {f: gate for f, gate, _, _ in two.report} == {"signal": None, "noise": "null_importance", "kind": None}
+
+
+def test_average_linkage_matches_plain_means():
+    rng = np.random.default_rng(9)
+    for _ in range(20):
+        d = rng.random((12, 12))
+        d = (d + d.T) / 2
+        np.fill_diagonal(d, 0)
+        groups = [[k] for k in range(12)]
+        while len(groups) > 1:
+            height, a, b = min((d[np.ix_(g, h)].mean(), i, j) for i, g in enumerate(groups) for j, h in enumerate(groups) if i < j)
+            if height > 0.4:
+                break
+            groups[a] += groups.pop(b)
+        labels = average_linkage_clusters(d, 0.4)
+        assert {frozenset(g) for g in groups} == {frozenset(np.flatnonzero(np.array(labels) == v).tolist()) for v in set(labels)}
