@@ -102,8 +102,12 @@ def sample_params(algo: str, rng: np.random.Generator, overrides: dict | None =
     return {name: span.within(bounds.get(name)).draw(rng) for name, span in SEARCH_SPACES[algo].items()}
 
 
-def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed: int):
-    """Spark ML estimator for an algorithm name; all boosted families map to GBTClassifier."""
+def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed: int, trees: int | None = None):
+    """Spark ML estimator for an algorithm name; all boosted families map to GBTClassifier.
+
+    A boosted estimator with ``trees`` fits that many on all rows. Without it,
+    it adds up to ``n_estimators`` while the loss on the rows marked ``is_val`` falls.
+    """
     common = {"featuresCol": "features", "labelCol": "label"}
     if weighted and algo in WEIGHTED:
         common["weightCol"] = "weight"
@@ -116,12 +120,11 @@ def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed:
             minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed, **common,
         )
     if algo in BOOSTED:
-        # n_estimators is the cap; boosting stops early once the loss on the
-        # customer-level validation slice ("is_val") stops improving by 0.1 %
+        if trees is None:
+            common |= {"validationIndicatorCol": "is_val", "validationTol": 0.0}
         return GBTClassifier(
-            maxIter=int(params.get("n_estimators", 100)), stepSize=float(params["learning_rate"]),
-            maxDepth=int(params["max_depth"]), seed=seed, checkpointInterval=10,
-            validationIndicatorCol="is_val", validationTol=1e-3, **common,
+            maxIter=trees or int(params.get("n_estimators", 100)), stepSize=float(params["learning_rate"]),
+            maxDepth=int(params["max_depth"]), seed=seed, checkpointInterval=10, **common,
         )
     raise ValueError(f"unknown algorithm {algo!r}")
 
@@ -277,21 +280,24 @@ def trial_plan(config: RunConfig, algos: Sequence[str]) -> list[tuple[int, str,
 def run_trial(prep: Prepared, config: RunConfig, trial_id: int, algo: str, params: dict) -> dict:
     key = OOT_KEY.get(config.primary_metric, "pr_auc")
     weighted = prep.tier != "balanced"
-    scores = []
+    scores, sizes = [], []
     for f in range(prep.k_folds):
         fit_rows = prep.train.where(F.col("fold") != f)
         est = build_estimator(algo, params, prep.n_train - prep.fold_rows[f], weighted, config.seed)
         model = est.fit(fit_rows)
+        if algo in BOOSTED:
+            sizes.append(model.getNumTrees)
         m = metrics_of(model, prep.train.where(F.col("fold") == f))
         scores.append(m[key] if m[key] is not None else float("nan"))
     arr = np.array(scores, dtype=float)
-    final = build_estimator(algo, params, prep.n_train, weighted, config.seed).fit(prep.train)
+    trees = round(float(np.mean(sizes))) if sizes else None
+    final = build_estimator(algo, params, prep.n_train, weighted, config.seed, trees).fit(prep.train)
     oot = metrics_of(final, prep.oot)
     return {
         "round": config.round, "trial_id": trial_id, "algorithm": algo, "params": params,
         "cv_score": float(np.nanmean(arr)) if np.isfinite(arr).any() else None,
         "cv_std": float(np.nanstd(arr)) if np.isfinite(arr).any() else None,
-        "oot": oot,
+        "oot": oot, "trees": trees,
     }
 
 
@@ -344,13 +350,14 @@ TRIAL_SCHEMA = T.StructType(
         T.StructField("cv_score", T.DoubleType()),
         T.StructField("cv_std", T.DoubleType()),
         T.StructField("oot_metrics", T.MapType(T.StringType(), T.DoubleType())),
+        T.StructField("trees", T.IntegerType()),
     ]
 )
 
 
 def trial_row(r: dict) -> tuple:
     return (int(r["round"]), int(r["trial_id"]), r["algorithm"], {k: float(v) for k, v in r["params"].items()},
-            r["cv_score"], r["cv_std"], {k: v for k, v in r["oot"].items() if v is not None})
+            r["cv_score"], r["cv_std"], {k: v for k, v in r["oot"].items() if v is not None}, r["trees"])
 
 
 def trials_frame(spark: SparkSession, results: Sequence[dict]) -> DataFrame:
@@ -377,7 +384,7 @@ def read_trial_log(spark: SparkSession, log_path: str, search_round: int = 1) ->
     for r in rows:
         out[int(r["trial_id"])] = {
             "round": r["round"], "trial_id": r["trial_id"], "algorithm": r["algorithm"], "params": dict(r["params"]),
-            "cv_score": r["cv_score"], "cv_std": r["cv_std"], "oot": dict(r["oot_metrics"] or {}),
+            "cv_score": r["cv_score"], "cv_std": r["cv_std"], "oot": dict(r["oot_metrics"] or {}), "trees": r["trees"],
         }
         for k in ("roc_auc", "pr_auc", "ks", "gini", "threshold", "precision", "recall", "f1"):
             out[int(r["trial_id"])]["oot"].setdefault(k, None)
@@ -492,7 +499,7 @@ def train_propensity_model(
     best = winner(results, config.primary_metric)
     leaderboard_frame(spark, results).write.mode("overwrite").parquet(f"{run}/leaderboard")
     weighted = prep.tier != "balanced"
-    model = build_estimator(best["algorithm"], best["params"], prep.n_train, weighted, config.seed).fit(prep.train)
+    model = build_estimator(best["algorithm"], best["params"], prep.n_train, weighted, config.seed, best["trees"]).fit(prep.train)
     oot_scored = positive_score(model.transform(prep.oot)).select(
         DEFAULT_SPEC.group, month_key(DEFAULT_SPEC.date).alias("month"), "score", F.col("label").cast("int").alias("y")
     )
@@ -520,7 +527,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfi
     prep = prepare(tables.curated(spark, tables_dir), config)
     results = run_search(prep, config, read_trial_log(spark, f"{run}/trials", config.round), on_trial=lambda r: append_trial(spark, f"{run}/trials", r))
     best = winner(results, config.primary_metric)
-    model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed).fit(prep.train)
+    model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed, best["trees"]).fit(prep.train)
     model.write().overwrite().save(f"{run}/winner")
     rows = [
         (r["round"], r["trial_id"], r["algorithm"], {k: float(v) for k, v in r["params"].items()}, r["cv_score"], r["cv_std"],

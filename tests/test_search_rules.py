@@ -88,7 +88,7 @@ def test_trial_log_is_kept_by_round_and_configuration(spark, tmp_path):
     assert M.read_trial_log(spark, log) == {}
     cfg = M.RunConfig(n_trials=1, algorithms=["LogisticRegression"])
     (trial, algo, params), = M.trial_plan(cfg, cfg.algorithms)
-    done = {"round": 1, "trial_id": trial, "algorithm": algo, "params": params, "cv_score": 0.1, "cv_std": 0.0, "oot": {"pr_auc": 0.2}}
+    done = {"round": 1, "trial_id": trial, "algorithm": algo, "params": params, "cv_score": 0.1, "cv_std": 0.0, "oot": {"pr_auc": 0.2}, "trees": None}
     M.append_trial(spark, log, done)
     M.append_trial(spark, log, done | {"round": 2, "cv_score": 0.3})
     assert M.read_trial_log(spark, log)[trial]["cv_score"] == 0.1
@@ -125,3 +125,14 @@ def test_aliased_rows_get_the_same_scores(spark, tmp_path):
         for df in (panel, apply_aliases(panel, amap))
     )
     assert plain == aliased and len(plain) == 60
+
+
+def test_boosted_models_hold_the_trees_asked_for(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rng = np.random.default_rng(8)
+    rows = [(Vectors.dense(x := rng.normal(size=3)), float(x[0] + rng.normal() > 0), 1.0, k % 10 == 0) for k in range(500)]
+    train = spark.createDataFrame(rows, ["features", "label", "weight", "is_val"])
+    params = {"n_estimators": 60, "learning_rate": 0.1, "max_depth": 2}
+    full = M.build_estimator("LightGBM", params, 500, True, 1, trees=9)
+    assert not full.isSet("validationIndicatorCol") and full.fit(train.coalesce(1).cache()).getNumTrees == 9
