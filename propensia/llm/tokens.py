@@ -12,6 +12,8 @@ import tiktoken
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 1
+# the vocabulary's one special token, which its tokenizer finds anywhere in a text
+SPECIAL_TOKEN, SPECIAL_ID = "<|endoftext|>", 50256
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DOUBLE_SPACE = re.compile(r" (?:\s|$)")
@@ -26,8 +28,8 @@ class WordEncoder(dict):
     The vocabulary's split pattern never joins a single space and the character
     after it to what stands before, so a text can be cut there and the pieces
     looked up. Words are kept in two generations: when the new one is full it
-    becomes the old one, and words found there move up. Special tokens' strings
-    count as ordinary text.
+    becomes the old one, and words found there move up. The special token's string
+    gets its own id wherever it stands.
     """
 
     def __init__(self, ranks_path: str):
@@ -51,6 +53,9 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
+        return array("I", [SPECIAL_ID]).tobytes().join(map(self._encode_plain, text.split(SPECIAL_TOKEN)))
+
+    def _encode_plain(self, text: str) -> bytes:
         pieces = _BEFORE_WORD.split(text) if _DOUBLE_SPACE.search(text) else text.split(" ")
         return self.ids(pieces[0]) + b"".join(map(self.__getitem__, pieces[1:]))
 

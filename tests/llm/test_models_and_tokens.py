@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from propensia.llm import maxent_lm, neighbour_graph, packing, token_shards, tokens
 from propensia.llm.html_text import extract_text, visible_text
 
-ODD_TEXTS = ["", " ", "a", "  two  spaces \n x\n\n y\t z ", "<|endoftext|> it's 12345 ok!!", "é   x\x1c y", "日本語 text", "ab" * 5000, "word " * 9000]
+ODD_TEXTS = ["", " ", "a", "  two  spaces \n x\n\n y\t z ", "<|endoftext|> it's 12345 ok!! <|endoftext|>x<|endoftext|><|endoftext|>  y", "é   x\x1c y", "日本語 text", "ab" * 5000, "word " * 9000]
 
 
 @pytest.fixture(scope="module")
@@ -20,10 +21,12 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
 
 
-def test_cached_encoding_equals_whole_encoding():
+def test_encoding_equals_the_tokenizer_of_the_vocabulary():
     encoder = tokens.WordEncoder(tokens.ranks_file())
+    tokenizer = Tokenizer.from_file(tokens.ranks_file().replace(".tiktoken", ".json"))
     for text in ODD_TEXTS:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.vocabulary.encode_ordinary(text)
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
 
 
 def test_packing_places_every_token_once(docs):
@@ -44,7 +47,7 @@ def test_packing_places_every_token_once(docs):
     want = sum(len(encoder.encode(r.text or "")) // 4 + 1 for r in docs.collect())
     assert total == want
     whole = sorted((r for r in rows if r.doc_id == 9), key=lambda r: r.start)
-    assert [x for r in whole for x in r.ids] == encoder.vocabulary.encode_ordinary(ODD_TEXTS[8]) + [1]
+    assert [x for r in whole for x in r.ids] == np.frombuffer(encoder.encode(ODD_TEXTS[8]), "<u4").tolist() + [1]
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
@@ -71,7 +74,7 @@ def test_shards_round_trip(docs, tmp_path):
     resumed = list(token_shards.read_slots(str(tmp_path / "out"), 21, 64, 16))
     assert all((a == b).all() for a, b in zip(resumed, read[21:], strict=True))
     encoder = tokens.WordEncoder(tokens.ranks_file())
-    want = Counter(x for r in docs.collect() for x in encoder.vocabulary.encode_ordinary(r.text or "") + [1])
+    want = Counter(x for r in docs.collect() for x in np.frombuffer(encoder.encode(r.text or ""), "<u4").tolist() + [1])
     got = Counter(x for record in read for x in record.tolist())
     del want[1], got[1]
     assert got == want
