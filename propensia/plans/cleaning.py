@@ -156,29 +156,28 @@ def fit_cleaning(
     return CleaningState(numeric=numeric, categorical=categorical, dropped=dropped, bounds=bounds, fills=fills)
 
 
-def _train_and_features(spark, tables_dir, windows, spec):
-    p = tables.curated(spark, tables_dir, spec)
-    train, _ = split_train_oot(p, windows, spec)
-    num, cat = feature_columns(p, spec)
-    return p, train, num, cat
+def _train_and_features(spark: SparkSession, tables_dir: str, windows: Windows) -> tuple[DataFrame, list[str], list[str]]:
+    train = tables.curated(spark, tables_dir, months=windows.train)
+    return train, *feature_columns(train)
 
 
 def drop_high_missing(spark: SparkSession, tables_dir: str, max_missing: float = 0.70, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    _, train, num, cat = _train_and_features(spark, tables_dir, windows, DEFAULT_SPEC)
+    train = tables.panel(spark, tables_dir, months=windows.train)
+    num, cat = feature_columns(train)
     nl = null_counts_long(train, num + cat)
     share = F.col("n_null") / F.col("rows")
     return nl.where((F.col("rows") > 0) & (share > max_missing)).select("column", share.alias("null_share"))
 
 
 def fit_outlier_bounds(spark: SparkSession, tables_dir: str, strategy: str = "winsorize_99", windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    _, train, num, cat = _train_and_features(spark, tables_dir, windows, DEFAULT_SPEC)
+    train, num, cat = _train_and_features(spark, tables_dir, windows)
     st = fit_cleaning(train, num, cat, strategy=strategy)
     rows = [(c, float(lo), float(hi)) for c, (lo, hi) in st.bounds.items()]
     return spark.createDataFrame(rows, "column string, lo double, hi double")
 
 
 def fit_impute_values(spark: SparkSession, tables_dir: str, numeric_fill: str = "median", windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    _, train, num, cat = _train_and_features(spark, tables_dir, windows, DEFAULT_SPEC)
+    train, num, cat = _train_and_features(spark, tables_dir, windows)
     st = fit_cleaning(train, num, cat, numeric_fill=numeric_fill)
     rows = [
         (c, "numeric" if c in num else "categorical", float(v) if c in num else None, None if c in num else str(v))
@@ -195,7 +194,9 @@ def clean_transform(
     The fitted state is saved as JSON to ``state_path`` (default: a fresh
     folder under the session's checkpoint location).
     """
-    p, train, num, cat = _train_and_features(spark, tables_dir, windows, DEFAULT_SPEC)
+    p = tables.curated(spark, tables_dir, months=windows.months)
+    train, _ = split_train_oot(p, windows)
+    num, cat = feature_columns(p)
     st = fit_cleaning(train, num, cat)
     st.save(spark, state_path or scratch_path(spark, "cleaning-state"))
     return st.transform(tag_split(p, windows))
@@ -226,8 +227,8 @@ def smart_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_outlier_caps(spark: SparkSession, tables_dir: str, min_unique: int = 10) -> DataFrame:
-    p = tables.curated(spark, tables_dir)
-    num, _ = feature_columns(p)
+    num, _ = feature_columns(tables.panel(spark, tables_dir))
+    p = tables.curated(spark, tables_dir, columns=num)
     nd = distinct_counts(p, num)
     qs = numeric_quantiles(p, num)
     rows = []
@@ -247,7 +248,7 @@ def approx_outlier_bounds(
     spark: SparkSession, tables_dir: str, accuracy: int = 10_000, min_unique: int = 10, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """1 % / 99 % bounds from a mergeable quantile sketch (rank error <= n / accuracy)."""
-    _, train, num, cat = _train_and_features(spark, tables_dir, windows, DEFAULT_SPEC)
+    train, num, cat = _train_and_features(spark, tables_dir, windows)
     shares = null_shares(train, num + cat)
     keep = [c for c in num if shares.get(c, 0.0) <= 0.70]
     ln = long_numeric(train, keep)

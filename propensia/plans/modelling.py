@@ -524,7 +524,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfi
     Each finished trial is appended to the trial log; the winner is refit on all train rows."""
     config = config or RunConfig()
     run = (out_dir or scratch_path(spark, "search")).rstrip("/")
-    prep = prepare(tables.curated(spark, tables_dir), config)
+    prep = prepare(tables.curated(spark, tables_dir, months=config.windows.months), config)
     results = run_search(prep, config, read_trial_log(spark, f"{run}/trials", config.round), on_trial=lambda r: append_trial(spark, f"{run}/trials", r))
     best = winner(results, config.primary_metric)
     model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed, best["trees"]).fit(prep.train)
@@ -603,7 +603,7 @@ def cross_validate(
     """Per fold: held-out primary metric of one estimator configuration, with mean and population std."""
     config = config or RunConfig(algorithms=[algorithm])
     params = params or {"C": 1.0}
-    prep = prepare(tables.curated(spark, tables_dir), config)
+    prep = prepare(tables.curated(spark, tables_dir, months=config.windows.months), config)
     key = OOT_KEY.get(config.primary_metric, "pr_auc")
 
     def fold_metric(f: int):
@@ -623,7 +623,8 @@ def cross_validate(
 
 def prepare_model_matrix(spark: SparkSession, tables_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Train and OOT model matrices (entity, month, split, label, weight, fold, features vector)."""
-    prep = prepare(tables.curated(spark, tables_dir), config or RunConfig())
+    config = config or RunConfig()
+    prep = prepare(tables.curated(spark, tables_dir, months=config.windows.months), config)
     both = prep.train.withColumn("split", F.lit("train")).unionByName(prep.oot.withColumn("split", F.lit("oot")))
     out = materialize(both)
     prep.train.unpersist()

@@ -56,6 +56,10 @@ class Windows:
     train: tuple[str, ...] = field(default_factory=lambda: tuple(_months("2025-01", "2025-10")))
     oot: tuple[str, ...] = field(default_factory=lambda: tuple(_months("2025-11", "2025-12")))
 
+    @property
+    def months(self) -> tuple[str, ...]:
+        return self.train + self.oot
+
     def __post_init__(self) -> None:
         if set(self.train) & set(self.oot):
             raise ValueError("train and OOT months overlap")

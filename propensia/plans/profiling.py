@@ -158,21 +158,20 @@ def approx_column_profile(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 def missingness_report(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
-    p = tables.curated(spark, tables_dir)
+    p = tables.panel(spark, tables_dir)
     num, cat = feature_columns(p)
     nl = null_counts_long(p, num + cat).withColumn("null_pct", F.round(F.try_divide(100 * F.col("n_null"), F.col("rows")), 2))
     w = Window.orderBy(F.col("null_pct").desc(), F.col("column").asc())
-    over = nl.agg(F.count_if(F.col("null_pct") > 50).alias("n_over_50"))
     return (
         nl.withColumn("rank", F.row_number().over(w).cast("int"))
+        .withColumn("n_over_50", F.count_if(F.col("null_pct") > 50).over(Window.partitionBy()))
         .where(F.col("rank") <= top)
-        .crossJoin(over)
         .select("rank", "column", "null_pct", "n_over_50")
     )
 
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = tables.curated(spark, tables_dir)
+    p = tables.panel(spark, tables_dir)
     num, _ = feature_columns(p)
     aggs = []
     for c in num:
@@ -215,10 +214,9 @@ def top_correlations(spark: SparkSession, tables_dir: str, top: int = 15) -> Dat
 
 
 def hist_by_class(spark: SparkSession, tables_dir: str, n_bins: int = 20, top: int = 3) -> DataFrame:
-    p = tables.curated(spark, tables_dir)
-    c = correlations_with_target(p).withColumn("abs_corr", F.abs("corr"))
+    c = correlations_with_target(tables.panel(spark, tables_dir)).withColumn("abs_corr", F.abs("corr"))
     chosen = [r["column"] for r in c.orderBy(F.col("abs_corr").desc(), F.col("column").asc()).limit(top).collect()]
-    lab = labelled(p)
+    lab = labelled(tables.curated(spark, tables_dir, columns=[*chosen, DEFAULT_SPEC.target]))
     ln = long_numeric(lab, chosen, keep=[DEFAULT_SPEC.target])
     rng = ln.groupBy("feature").agg(F.min("value").alias("mn"), F.max("value").alias("mx")).collect()
     rows = []

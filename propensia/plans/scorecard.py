@@ -47,7 +47,7 @@ def bin_definitions(rows: DataFrame, numeric: Sequence[str], categorical: Sequen
 
 
 def safe_bin_edges(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    p = tables.curated(spark, tables_dir)
+    p = tables.curated(spark, tables_dir, months=windows.train)
     num, cat = feature_columns(p)
     specs = bin_definitions(labelled_train(p, windows), num, cat)
     rows = [(s.feature, s.method, [float(e) for e in s.edges], int(s.n_bins)) for s in specs]
@@ -79,7 +79,7 @@ def iv_table_of(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
 
 
 def iv_table(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    p = tables.curated(spark, tables_dir)
+    p = tables.curated(spark, tables_dir, months=windows.train)
     num, cat = feature_columns(p)
     return iv_table_of(labelled_train(p, windows), num, cat, DEFAULT_SPEC.target)
 
@@ -107,7 +107,7 @@ def woe_bins(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 
 
 def woe_map(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    p = tables.curated(spark, tables_dir)
+    p = tables.curated(spark, tables_dir, months=windows.train)
     num, cat = feature_columns(p)
     _, table = woe_bins(labelled_train(p, windows), num, cat, DEFAULT_SPEC.target)
     return table.drop("bidx", "num")
@@ -155,21 +155,21 @@ def woe_columns(df: DataFrame, specs: list[BinSpec], table: DataFrame) -> DataFr
 def woe_transform(
     spark: SparkSession, tables_dir: str, features: Sequence[str] = WOE_FEATURES, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    p = tables.curated(spark, tables_dir)
-    num, cat = feature_columns(p)
+    num, cat = feature_columns(tables.panel(spark, tables_dir))
     fnum = [f for f in features if f in num]
     fcat = [f for f in features if f in cat]
+    needed = [DEFAULT_SPEC.group, DEFAULT_SPEC.date, DEFAULT_SPEC.target, *fnum, *fcat]
+    p = tables.curated(spark, tables_dir, months=windows.months, columns=needed)
     specs, table = woe_bins(labelled_train(p, windows), fnum, fcat, DEFAULT_SPEC.target)
-    rows = in_months(p, list(windows.train) + list(windows.oot))
     have = {s.feature for s in specs}
-    out = woe_columns(rows, specs, table)
+    out = woe_columns(p, specs, table)
     cols = [F.col(f"{f}_woe") if f in have else F.lit(0.0).alias(f"{f}_woe") for f in features]
     return out.select(DEFAULT_SPEC.group, DEFAULT_SPEC.date, *cols)
 
 
 def woe_trend(spark: SparkSession, tables_dir: str, top: int = 6, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Decile WoE for the ``top`` numeric features by IV, with a monotonic flag."""
-    p = tables.curated(spark, tables_dir)
+    p = tables.curated(spark, tables_dir, months=windows.train)
     num, cat = feature_columns(p)
     lt = labelled_train(p, windows)
     iv = iv_table_of(lt, num, [], DEFAULT_SPEC.target)
@@ -209,12 +209,13 @@ def psi_of(expected: DataFrame, actual: DataFrame, num: Sequence[str], cat: Sequ
 
 def psi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PSI of every feature between the earliest and the latest month."""
-    p = tables.curated(spark, tables_dir).withColumn("month", month_key(DEFAULT_SPEC.date))
-    num, cat = feature_columns(p)
-    mm = p.agg(F.min("month").alias("lo"), F.max("month").alias("hi"), F.count_distinct("month").alias("k")).first()
-    if mm["k"] is None or mm["k"] < 2:
+    month = month_key(DEFAULT_SPEC.date)
+    first, last = tables.raw_panel(spark, tables_dir).agg(F.min(month), F.max(month)).first()
+    if first == last:
         return spark.createDataFrame([], "feature string, psi double, status string")
-    psi = psi_of(p.where(F.col("month") == mm["lo"]), p.where(F.col("month") == mm["hi"]), num, cat)
+    earliest, latest = (tables.panel(spark, tables_dir, months=[m]) for m in (first, last))
+    num, cat = feature_columns(earliest)
+    psi = psi_of(earliest, latest, num, cat)
     feats = spark.createDataFrame([(f,) for f in num + cat], "feature string")
     return feats.join(psi, "feature", "left").select("feature", "psi", psi_status(F.col("psi")).alias("status"))
 
@@ -235,10 +236,10 @@ def csi_table(spark: SparkSession, tables_dir: str, top: int = 20, windows: Wind
     from propensia.plans.cleaning import fit_cleaning
     from propensia.plans.panel import split_train_oot, tag_split
 
-    p = tables.curated(spark, tables_dir)
-    num, cat = feature_columns(p)
+    num, _ = feature_columns(tables.panel(spark, tables_dir))
+    p = tables.curated(spark, tables_dir, months=windows.months, columns=[DEFAULT_SPEC.date, *num])
     train, _ = split_train_oot(p, windows)
-    state = fit_cleaning(train, num, cat)
+    state = fit_cleaning(train, num, [])
     cleaned = state.transform(tag_split(p, windows))
     kept = [c for c in num if c not in state.dropped]
     psi = psi_of(cleaned.where(F.col("split") == "train"), cleaned.where(F.col("split") == "oot"), kept, [])

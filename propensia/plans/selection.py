@@ -223,7 +223,7 @@ def select(
 
 
 def _ct(spark: SparkSession, tables_dir: str, windows: Windows) -> CleanedTrain:
-    return cleaned_train(tables.curated(spark, tables_dir), windows)
+    return cleaned_train(tables.curated(spark, tables_dir, months=windows.train), windows)
 
 
 def hygiene_filter(spark: SparkSession, tables_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

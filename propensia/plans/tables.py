@@ -27,14 +27,20 @@ def panel(
     return curated_panel(raw if months is None else in_months(raw, months, spec), spec)
 
 
-def curated(spark: SparkSession, tables_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The curated panel P, checkpointed: for jobs that read P in several passes.
+def curated(
+    spark: SparkSession,
+    tables_dir: str,
+    spec: PanelSpec = DEFAULT_SPEC,
+    months: Sequence[str] | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """The months and columns of P that a job reads in several passes, checkpointed.
 
-    The checkpoint plays the part of the curated table that ``ingest_panel``
-    writes in production, so later passes read files instead of repeating the
-    de-duplication shuffle, and a lost executor does not replay it.
+    Later passes read files instead of repeating the de-duplication shuffle, and a
+    lost executor does not replay it. Jobs with a single pass use :func:`panel`.
     """
-    return materialize(panel(spark, tables_dir, spec))
+    rows = panel(spark, tables_dir, spec, months)
+    return materialize(rows if columns is None else rows.select(*columns))
 
 
 def score_log(spark: SparkSession, tables_dir: str) -> DataFrame:
