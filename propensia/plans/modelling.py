@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensia.functions.columns import imbalance_tier, month_key
+from propensia.operators.boosting import BoostedTrees, BoostedTreesModel
 from propensia.operators.ordering import ordered_prefix
 from propensia.operators.ranking import ranking_metrics
 from propensia.plans import tables
@@ -60,7 +61,8 @@ class RunConfig:
     parallelism: int = 8
     round: int = 1
     hpo_overrides: dict = field(default_factory=dict)
-    rows_per_partition: int = 500_000
+    rows_per_partition: int = 100_000
+    boosted_rows: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -102,12 +104,9 @@ def sample_params(algo: str, rng: np.random.Generator, overrides: dict | None =
     return {name: span.within(bounds.get(name)).draw(rng) for name, span in SEARCH_SPACES[algo].items()}
 
 
-def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed: int, trees: int | None = None):
-    """Spark ML estimator for an algorithm name; all boosted families map to GBTClassifier.
-
-    A boosted estimator with ``trees`` fits that many on all rows. Without it,
-    it adds up to ``n_estimators`` while the loss on the rows marked ``is_val`` falls.
-    """
+def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed: int, boosted_rows: int = 1_000_000):
+    """Estimator for an algorithm name; all boosted families map to :class:`BoostedTrees`,
+    whose fits take at most ``boosted_rows`` rows."""
     common = {"featuresCol": "features", "labelCol": "label"}
     if weighted and algo in WEIGHTED:
         common["weightCol"] = "weight"
@@ -120,11 +119,9 @@ def build_estimator(algo: str, params: dict, n_train: int, weighted: bool, seed:
             minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed, **common,
         )
     if algo in BOOSTED:
-        if trees is None:
-            common |= {"validationIndicatorCol": "is_val", "validationTol": 0.0}
-        return GBTClassifier(
-            maxIter=trees or int(params.get("n_estimators", 100)), stepSize=float(params["learning_rate"]),
-            maxDepth=int(params["max_depth"]), seed=seed, checkpointInterval=10, **common,
+        return BoostedTrees(
+            trees=int(params.get("n_estimators", 100)), depth=int(params["max_depth"]), rate=float(params["learning_rate"]),
+            weighted="weightCol" in common, seed=seed, max_rows=boosted_rows,
         )
     raise ValueError(f"unknown algorithm {algo!r}")
 
@@ -242,14 +239,13 @@ def prepare(p: DataFrame, config: RunConfig) -> Prepared:
     folds = assign_group_folds(ctr.ct, k, config.seed)
     base = ctr.ct.withColumn("label", F.col(DEFAULT_SPEC.target).cast("double")).withColumn("weight", weight)
     train, names = encode_and_assemble(base.join(folds, DEFAULT_SPEC.group), num, encoder, scaler)
-    parts = max(1, min(10_000, math.ceil(n / config.rows_per_partition)))
-    keep = [DEFAULT_SPEC.group, DEFAULT_SPEC.date, "label", "weight", "fold", "is_val", "features"]
-    is_val = (F.pmod(F.xxhash64(DEFAULT_SPEC.group, F.lit(config.seed + 1)), F.lit(10)) == 0).alias("is_val")
-    train = train.withColumn("is_val", is_val).select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, math.ceil(n / config.rows_per_partition))
+    keep = [DEFAULT_SPEC.group, DEFAULT_SPEC.date, "label", "weight", "fold", "features"]
+    train = train.select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     oot_rows, _ = add_ratio_features(labelled(in_months(p, config.windows.oot)))
     oot_clean = ctr.state.transform(oot_rows).withColumn("label", F.col(DEFAULT_SPEC.target).cast("double")).withColumn("weight", weight)
     oot, _ = encode_and_assemble(oot_clean, num, encoder, scaler)
-    oot = oot.withColumn("fold", F.lit(-1)).withColumn("is_val", F.lit(False)).select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    oot = oot.withColumn("fold", F.lit(-1)).select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     fold_rows = {int(r["fold"]): int(r["count"]) for r in train.groupBy("fold").count().collect()}
     oot.count()
     return Prepared(train, oot, names, num, cat, ctr.state, sel, encoder, scaler, ctr.ratios, tier, ratio, fold_rows, n)
@@ -280,24 +276,21 @@ def trial_plan(config: RunConfig, algos: Sequence[str]) -> list[tuple[int, str,
 def run_trial(prep: Prepared, config: RunConfig, trial_id: int, algo: str, params: dict) -> dict:
     key = OOT_KEY.get(config.primary_metric, "pr_auc")
     weighted = prep.tier != "balanced"
-    scores, sizes = [], []
+    scores = []
     for f in range(prep.k_folds):
         fit_rows = prep.train.where(F.col("fold") != f)
-        est = build_estimator(algo, params, prep.n_train - prep.fold_rows[f], weighted, config.seed)
+        est = build_estimator(algo, params, prep.n_train - prep.fold_rows[f], weighted, config.seed, config.boosted_rows)
         model = est.fit(fit_rows)
-        if algo in BOOSTED:
-            sizes.append(model.getNumTrees)
         m = metrics_of(model, prep.train.where(F.col("fold") == f))
         scores.append(m[key] if m[key] is not None else float("nan"))
     arr = np.array(scores, dtype=float)
-    trees = round(float(np.mean(sizes))) if sizes else None
-    final = build_estimator(algo, params, prep.n_train, weighted, config.seed, trees).fit(prep.train)
+    final = build_estimator(algo, params, prep.n_train, weighted, config.seed, config.boosted_rows).fit(prep.train)
     oot = metrics_of(final, prep.oot)
     return {
         "round": config.round, "trial_id": trial_id, "algorithm": algo, "params": params,
         "cv_score": float(np.nanmean(arr)) if np.isfinite(arr).any() else None,
         "cv_std": float(np.nanstd(arr)) if np.isfinite(arr).any() else None,
-        "oot": oot, "trees": trees,
+        "oot": oot,
     }
 
 
@@ -350,14 +343,13 @@ TRIAL_SCHEMA = T.StructType(
         T.StructField("cv_score", T.DoubleType()),
         T.StructField("cv_std", T.DoubleType()),
         T.StructField("oot_metrics", T.MapType(T.StringType(), T.DoubleType())),
-        T.StructField("trees", T.IntegerType()),
     ]
 )
 
 
 def trial_row(r: dict) -> tuple:
     return (int(r["round"]), int(r["trial_id"]), r["algorithm"], {k: float(v) for k, v in r["params"].items()},
-            r["cv_score"], r["cv_std"], {k: v for k, v in r["oot"].items() if v is not None}, r["trees"])
+            r["cv_score"], r["cv_std"], {k: v for k, v in r["oot"].items() if v is not None})
 
 
 def trials_frame(spark: SparkSession, results: Sequence[dict]) -> DataFrame:
@@ -384,7 +376,7 @@ def read_trial_log(spark: SparkSession, log_path: str, search_round: int = 1) ->
     for r in rows:
         out[int(r["trial_id"])] = {
             "round": r["round"], "trial_id": r["trial_id"], "algorithm": r["algorithm"], "params": dict(r["params"]),
-            "cv_score": r["cv_score"], "cv_std": r["cv_std"], "oot": dict(r["oot_metrics"] or {}), "trees": r["trees"],
+            "cv_score": r["cv_score"], "cv_std": r["cv_std"], "oot": dict(r["oot_metrics"] or {}),
         }
         for k in ("roc_auc", "pr_auc", "ks", "gini", "threshold", "precision", "recall", "f1"):
             out[int(r["trial_id"])]["oot"].setdefault(k, None)
@@ -403,6 +395,13 @@ def leaderboard_frame(spark: SparkSession, results: Sequence[dict]) -> DataFrame
 # ---------------------------------------------------------------------------
 # bundle, scoring, end-to-end run
 # ---------------------------------------------------------------------------
+def save_model(spark: SparkSession, model, path: str) -> None:
+    if isinstance(model, BoostedTreesModel):
+        model.save(spark, path)
+    else:
+        model.write().overwrite().save(path)
+
+
 @dataclass
 class Bundle:
     algorithm: str
@@ -411,7 +410,7 @@ class Bundle:
     meta: dict
 
     def save(self, spark: SparkSession, path: str, model) -> None:
-        model.write().overwrite().save(f"{path.rstrip('/')}/model")
+        save_model(spark, model, f"{path.rstrip('/')}/model")
         doc = json.dumps({"algorithm": self.algorithm, "params": self.params, "threshold": self.threshold, "meta": self.meta}, sort_keys=True)
         spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/bundle.json")
 
@@ -424,7 +423,7 @@ class Bundle:
         elif algo == "RandomForest":
             from pyspark.ml.classification import RandomForestClassificationModel as M
         else:
-            from pyspark.ml.classification import GBTClassificationModel as M
+            return Bundle(algo, doc["params"], doc["threshold"], doc["meta"]), BoostedTreesModel.load(spark, f"{path.rstrip('/')}/model")
         model = M.load(f"{path.rstrip('/')}/model")
         return Bundle(algo, doc["params"], doc["threshold"], doc["meta"]), model
 
@@ -499,7 +498,7 @@ def train_propensity_model(
     best = winner(results, config.primary_metric)
     leaderboard_frame(spark, results).write.mode("overwrite").parquet(f"{run}/leaderboard")
     weighted = prep.tier != "balanced"
-    model = build_estimator(best["algorithm"], best["params"], prep.n_train, weighted, config.seed, best["trees"]).fit(prep.train)
+    model = build_estimator(best["algorithm"], best["params"], prep.n_train, weighted, config.seed, config.boosted_rows).fit(prep.train)
     oot_scored = positive_score(model.transform(prep.oot)).select(
         DEFAULT_SPEC.group, month_key(DEFAULT_SPEC.date).alias("month"), "score", F.col("label").cast("int").alias("y")
     )
@@ -527,8 +526,8 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfi
     prep = prepare(tables.curated(spark, tables_dir, months=config.windows.months), config)
     results = run_search(prep, config, read_trial_log(spark, f"{run}/trials", config.round), on_trial=lambda r: append_trial(spark, f"{run}/trials", r))
     best = winner(results, config.primary_metric)
-    model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed, best["trees"]).fit(prep.train)
-    model.write().overwrite().save(f"{run}/winner")
+    model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed, config.boosted_rows).fit(prep.train)
+    save_model(spark, model, f"{run}/winner")
     rows = [
         (r["round"], r["trial_id"], r["algorithm"], {k: float(v) for k, v in r["params"].items()}, r["cv_score"], r["cv_std"],
          r["oot"].get("roc_auc"), r["oot"].get("pr_auc"), r["oot"].get("ks"), r["oot"].get("f1"))
@@ -559,6 +558,8 @@ def feature_importance(spark: SparkSession, bundle_path: str, top: int = 20) ->
     names = bundle.meta["columns"]["feature_names"]
     if bundle.algorithm == "LogisticRegression":
         raw = np.abs(model.coefficients.toArray())
+    elif isinstance(model, BoostedTreesModel):
+        raw = model.importances(len(names))
     else:
         raw = model.featureImportances.toArray()
     total = raw.sum()
@@ -607,7 +608,7 @@ def cross_validate(
     key = OOT_KEY.get(config.primary_metric, "pr_auc")
 
     def fold_metric(f: int):
-        est = build_estimator(algorithm, params, prep.n_train - prep.fold_rows[f], prep.tier != "balanced", config.seed)
+        est = build_estimator(algorithm, params, prep.n_train - prep.fold_rows[f], prep.tier != "balanced", config.seed, config.boosted_rows)
         model = est.fit(prep.train.where(F.col("fold") != f))
         held = prep.train.where(F.col("fold") == f)
         return f, held.count(), metrics_of(model, held)[key]

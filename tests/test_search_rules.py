@@ -1,8 +1,9 @@
 """Search planning rules: parameter ranges, trial split, winner choice, estimator mapping."""
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 
+from propensia.operators.boosting import BoostedTrees, BoostedTreesModel
 from propensia.plans import modelling as M
 from propensia.plans.selection import SelectionResult
 
@@ -53,9 +54,9 @@ def test_estimator_mapping_and_weights(spark):
     rf = M.build_estimator("RandomForest", {"n_estimators": 300, "max_depth": 8, "min_samples_leaf": 5}, 1000, False, 42)
     assert isinstance(rf, RandomForestClassifier) and rf.getNumTrees() == 300 and not rf.isSet("weightCol")
     gb = M.build_estimator("GradientBoosting", {"learning_rate": 0.1, "max_depth": 3}, 1000, True, 42)
-    assert isinstance(gb, GBTClassifier) and not gb.isSet("weightCol")
+    assert isinstance(gb, BoostedTrees) and not gb.weighted
     xg = M.build_estimator("XGBoost", {"n_estimators": 400, "learning_rate": 0.1, "max_depth": 6}, 1000, True, 42)
-    assert xg.getMaxIter() == 400 and xg.getWeightCol() == "weight"
+    assert (xg.trees, xg.depth, xg.rate, xg.weighted) == (400, 6, 0.1, True)
 
 
 def test_findings_rules():
@@ -72,8 +73,7 @@ def test_prepared_matrix_laws(spark, sf001):
     m = M.prepare_model_matrix(spark, sf001).toPandas()
     train, oot = m[m.split == "train"], m[m.split == "oot"]
     assert train.groupby("customer_id").fold.nunique().max() == 1
-    assert train.groupby("customer_id").is_val.nunique().max() == 1
-    assert set(train.fold) == set(range(5)) and set(oot.fold) == {-1} and not oot.is_val.any()
+    assert set(train.fold) == set(range(5)) and set(oot.fold) == {-1}
     assert set(train.label) <= {0.0, 1.0} and set(oot.label) <= {0.0, 1.0}
     widths = {len(v) for v in m.features}
     assert len(widths) == 1
@@ -88,7 +88,7 @@ def test_trial_log_is_kept_by_round_and_configuration(spark, tmp_path):
     assert M.read_trial_log(spark, log) == {}
     cfg = M.RunConfig(n_trials=1, algorithms=["LogisticRegression"])
     (trial, algo, params), = M.trial_plan(cfg, cfg.algorithms)
-    done = {"round": 1, "trial_id": trial, "algorithm": algo, "params": params, "cv_score": 0.1, "cv_std": 0.0, "oot": {"pr_auc": 0.2}, "trees": None}
+    done = {"round": 1, "trial_id": trial, "algorithm": algo, "params": params, "cv_score": 0.1, "cv_std": 0.0, "oot": {"pr_auc": 0.2}}
     M.append_trial(spark, log, done)
     M.append_trial(spark, log, done | {"round": 2, "cv_score": 0.3})
     assert M.read_trial_log(spark, log)[trial]["cv_score"] == 0.1
@@ -127,12 +127,23 @@ def test_aliased_rows_get_the_same_scores(spark, tmp_path):
     assert plain == aliased and len(plain) == 60
 
 
-def test_boosted_models_hold_the_trees_asked_for(spark):
+def test_boosted_model_holds_every_tree_and_uses_every_row(spark, tmp_path):
     from pyspark.ml.linalg import Vectors
 
     rng = np.random.default_rng(8)
-    rows = [(Vectors.dense(x := rng.normal(size=3)), float(x[0] + rng.normal() > 0), 1.0, k % 10 == 0) for k in range(500)]
-    train = spark.createDataFrame(rows, ["features", "label", "weight", "is_val"])
-    params = {"n_estimators": 60, "learning_rate": 0.1, "max_depth": 2}
-    full = M.build_estimator("LightGBM", params, 500, True, 1, trees=9)
-    assert not full.isSet("validationIndicatorCol") and full.fit(train.coalesce(1).cache()).getNumTrees == 9
+    x = rng.normal(size=(600, 3))
+    y = (x[:, 0] * x[:, 1] + rng.normal(size=600) / 4 > 0).astype(float)
+    rows = spark.createDataFrame([(k, Vectors.dense(v), float(t), 1.0) for k, (v, t) in enumerate(zip(x, y))], ["id", "features", "label", "weight"])
+    params = {"n_estimators": 200, "learning_rate": 0.1, "max_depth": 3}
+    model = M.build_estimator("LightGBM", params, 500, True, 1).fit(rows.where("id < 500"))
+    assert model.n_trees == 200
+    model.save(spark, str(tmp_path / "model"))
+    scored = M.positive_score(BoostedTreesModel.load(spark, str(tmp_path / "model")).transform(rows)).select("id", "score").toPandas().set_index("id").score
+    assert np.allclose(scored.sort_index(), model.score(x))
+    assert ((scored.sort_index()[500:] > 0.5) == (y[500:] == 1)).mean() > 0.8
+    assert model.importances(3)[2] < model.importances(3)[:2].min()
+    # with one leaf a tree, the score is the share of positives among all rows given
+    flat = BoostedTrees(trees=50, depth=0, rate=0.5).fit(rows)
+    assert np.allclose(flat.score(x), y.mean(), atol=1e-3)
+    one_class = BoostedTrees(trees=3, depth=2, rate=0.5).fit(rows.where("label = 1"))
+    assert (one_class.score(x) > 0.99).all()
