@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensia.functions.columns import month_key, month_start
@@ -133,8 +133,6 @@ def _decile_counts(s: DataFrame) -> DataFrame:
 
 def lift_from_deciles(d: DataFrame) -> DataFrame:
     """Lift table from per-decile counts (10 rows; the window below holds ten rows)."""
-    from pyspark.sql import Window
-
     w = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wall = Window.partitionBy()
     tot_n = F.sum("n").over(wall)
@@ -156,8 +154,6 @@ def lift_table(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3", m
 
 
 def gains_curve(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3", months: Sequence[str] = OOT_MONTHS) -> DataFrame:
-    from pyspark.sql import Window
-
     d = _decile_counts(_scored(spark, tables_dir, version, months))
     w = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wall = Window.partitionBy()
@@ -189,8 +185,6 @@ def rank_breaks(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3",
 
 def lift_table_qcut(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3", months: Sequence[str] = OOT_MONTHS) -> DataFrame:
     """Rank-based decile table: rank r ascending, bucket ceil(10 (r-1)/(n-1)), decile 1 = top."""
-    from pyspark.sql import Window
-
     s = _scored(spark, tables_dir, version, months)
     r = positions(s, [F.col("score").asc(), F.col("customer_id").asc(), F.col("month").asc()])
     n = s.agg(F.count(F.lit(1)).alias("_n"))
@@ -234,8 +228,6 @@ def calibration_table(spark: SparkSession, tables_dir: str, version: str = "ccp-
     b = s.withColumn("_b", bin_index(F.col("score"), e)).groupBy("_b").agg(
         F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg((F.col("y") == 1).cast("double")).alias("event_rate")
     )
-    from pyspark.sql import Window
-
     return b.select(
         F.row_number().over(Window.orderBy("_b")).cast("int").alias("bin"),
         F.element_at(e, F.col("_b")).alias("lo"),
@@ -246,6 +238,20 @@ def calibration_table(spark: SparkSession, tables_dir: str, version: str = "ccp-
     )
 
 
+def calibration_by_month(spark: SparkSession, tables_dir: str, version: str = "ccp-2.3", months: Sequence[str] = OOT_MONTHS) -> DataFrame:
+    """Mean score vs event rate per decile bin of each month's own scores; a month of equal scores is one bin."""
+    s = _scored(spark, tables_dir, version, months)
+    # one row of at most 11 edges a month
+    edges = exact_quantiles(s, ["month"], DECILES, value_col="score").select("month", F.array_distinct("q").alias("e"))
+    binned = s.join(F.broadcast(edges), "month").withColumn("b", bin_index(F.col("score"), F.col("e")))
+    bins = binned.groupBy("month", "e", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg((F.col("y") == 1).cast("double")).alias("event_rate")
+    )
+    number = F.row_number().over(Window.partitionBy("month").orderBy("b"))
+    lo, hi = F.element_at("e", F.col("b")), F.try_element_at("e", F.col("b") + 1)
+    return bins.select("month", number.alias("bin"), lo.alias("lo"), F.coalesce(hi, lo).alias("hi"), "n", "mean_score", "event_rate")
+
+
 def _f1_threshold(s: DataFrame) -> DataFrame:
     return metrics_from_curve(score_curve(s)).select(F.col("threshold").alias("t"))
 
@@ -258,8 +264,6 @@ def confusion_matrix(spark: SparkSession, tables_dir: str, version: str = "ccp-2
     )
     counts = pred.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("c"))
     cells = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "actual int, predicted int")
-    from pyspark.sql import Window
-
     full = cells.join(counts, ["actual", "predicted"], "left").withColumn("count", F.coalesce("c", F.lit(0)).cast("long"))
     wall = Window.partitionBy()
     acc = F.try_divide(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0)).over(wall), F.sum("count").over(wall))

@@ -33,6 +33,7 @@ from propensia.plans import tables
 from propensia.plans.cleaning import CleaningState
 from propensia.plans.curation import build_alias_map
 from propensia.plans.features import MinFreqEncoder, add_ratio_features, fit_min_frequency, scale_table
+from propensia.plans.findings import Stability, findings_frame, highest_feature_psi, judge, reversals, score_shift
 from propensia.plans.panel import DEFAULT_SPEC, DEFAULT_WINDOWS, Windows, in_months, labelled
 from propensia.plans.selection import CleanedTrain, SelectionResult, cleaned_train, select
 from propensia.session import materialize, scratch_path
@@ -444,26 +445,16 @@ def score_rows(rows: DataFrame, bundle: Bundle, model) -> DataFrame:
     return scored.withColumn("label", (F.col("score") >= F.lit(float(bundle.threshold))).cast("int"))
 
 
-def findings_rows(best: dict, sel: SelectionResult, split_sizes: dict, primary: str) -> list[tuple[str, str, str]]:
-    """Checks of a finished run that fired: (id, level, message)."""
-    metrics = {k: v for k, v in best["oot"].items() if v is not None}
-    main = metrics.get(key := OOT_KEY.get(primary, "pr_auc"))
-    auc, kept = metrics.get("roc_auc"), [(name, iv or 0) for name, dropped, iv, _ in sel.report if dropped is None]
-    suspects = [name for name, _, _, suspicious in sel.report if suspicious]
-    checks = [
-        ("no_oot_metrics", "FAIL", not metrics, "no out-of-time metrics"),
-        ("primary_metric_missing", "WARN", metrics and main is None, f"{key} missing"),
-        ("primary_metric_zero", "FAIL", main is not None and not main > 0, f"{key} is zero"),
-        ("auc_below_random", "FAIL", auc and auc < 0.5, "ROC AUC below 0.5"),
-        ("auc_too_perfect", "WARN", max(auc or 0, metrics.get("pr_auc", 0)) >= 0.999, "suspiciously perfect ranking"),
-        ("prf_all_zero", "WARN", metrics and not any(metrics.get(k) for k in ("precision", "recall", "f1")), "precision, recall and F1 are all zero"),
-        ("no_features_selected", "FAIL", not sel.selected, "selection kept nothing"),
-        ("no_features_dropped", "WARN", sel.selected and len(sel.selected) == sel.counts["features"], "selection dropped nothing"),
-        ("iv_all_zero", "WARN", kept and sum(iv == 0 for _, iv in kept) > 0.9 * len(kept), "most selected features have IV 0"),
-        ("leakage_suspects", "WARN", suspects, "IV > 0.5: " + ", ".join(suspects)),
-        *(("empty_split", "FAIL", size == 0, f"{side} split is empty") for side, size in split_sizes.items()),
-    ]
-    return [(name, level, message) for name, level, fired, message in checks if fired] or [("all_clear", "OK", "no rule fired")]
+def run_stability(prep: Prepared, train_scored: DataFrame, oot_scored: DataFrame, lift: DataFrame) -> Stability:
+    rates = {r["fold"] < 0: r["rate"] for r in (
+        prep.train.select(F.lit(0).alias("fold"), "label").unionByName(prep.oot.select("fold", "label"))
+        .groupBy("fold").agg(F.avg("label").alias("rate")).collect()
+    )}
+    return Stability(
+        train_rate=rates.get(False), oot_rate=rates.get(True), score_psi=score_shift(train_scored, oot_scored),
+        highest_csi=highest_feature_psi(prep.train, prep.oot, len(prep.feature_names)),
+        reversals=reversals([r["rate"] for r in lift.orderBy("decile").collect()]),
+    )
 
 
 def train_propensity_model(
@@ -499,20 +490,32 @@ def train_propensity_model(
     leaderboard_frame(spark, results).write.mode("overwrite").parquet(f"{run}/leaderboard")
     weighted = prep.tier != "balanced"
     model = build_estimator(best["algorithm"], best["params"], prep.n_train, weighted, config.seed, config.boosted_rows).fit(prep.train)
-    oot_scored = positive_score(model.transform(prep.oot)).select(
-        DEFAULT_SPEC.group, month_key(DEFAULT_SPEC.date).alias("month"), "score", F.col("label").cast("int").alias("y")
+    train_scored, oot_scored = (
+        materialize(positive_score(model.transform(rows)).select(
+            DEFAULT_SPEC.group, month_key(DEFAULT_SPEC.date).alias("month"), "score", F.col("label").cast("int").alias("y")
+        ))
+        for rows in (prep.train, prep.oot)
     )
     threshold = float(best["oot"].get("threshold") or 0.5)
     lift_from_deciles(_decile_counts(oot_scored)).write.mode("overwrite").parquet(f"{run}/lift_table")
-    spark.createDataFrame(findings_rows(best, prep.selection, sizes, config.primary_metric), "id string, level string, message string").write.mode("overwrite").parquet(f"{run}/findings")
+    shift = run_stability(prep, train_scored, oot_scored, spark.read.parquet(f"{run}/lift_table"))
+    findings = judge(best["oot"], OOT_KEY.get(config.primary_metric, "pr_auc"), prep.selection, sizes, shift)
+    findings_frame(spark, findings).write.mode("overwrite").parquet(f"{run}/findings")
     aliases = build_alias_map(p.columns, DEFAULT_SPEC.target, DEFAULT_SPEC.date, DEFAULT_SPEC.group).forward
-    meta = {"aliases": aliases, "state": json.loads(prep.state.to_json()), "columns": prep.matrix_columns(), "tier": prep.tier, "primary_metric": config.primary_metric}
+    meta = {"aliases": aliases, "train_months": config.windows.train, "oot_months": config.windows.oot, "state": json.loads(prep.state.to_json()), "columns": prep.matrix_columns(), "tier": prep.tier, "primary_metric": config.primary_metric}
     Bundle(best["algorithm"], best["params"], threshold, meta).save(spark, f"{run}/bundle", model)
     prep.train.unpersist()
     prep.oot.unpersist()
     return spark.read.parquet(f"{run}/leaderboard").orderBy("trial_id")
 
 
+def run_validation_findings(spark: SparkSession, tables_dir: str, config: RunConfig | None = None, out_dir: str | None = None) -> DataFrame:
+    """A fresh training run judged by fixed rules: metrics, selection, split drift, stability and rank order."""
+    run = (out_dir or scratch_path(spark, "run")).rstrip("/")
+    train_propensity_model(spark, tables_dir, config, out_dir=run)
+    return spark.read.parquet(f"{run}/findings")
+
+
 def resume_training_run(spark: SparkSession, tables_dir: str, run_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Continue a stopped run in ``run_dir``: finished trials are read from its log, not rerun."""
     return train_propensity_model(spark, tables_dir, config, out_dir=run_dir)
@@ -552,6 +555,29 @@ def score_accounts(spark: SparkSession, tables_dir: str, bundle_path: str, month
     return spark.read.schema(scored.schema).parquet(path)
 
 
+def score_backtest(spark: SparkSession, tables_dir: str, bundle_path: str) -> DataFrame:
+    """Every panel month scored with a saved bundle: volumes and ranking metrics per month.
+
+    All rows are scored; only those with a known 0/1 outcome are judged. ``window``
+    tells whether the bundle's own run used the month as train or oot."""
+    bundle, model = Bundle.load(spark, bundle_path)
+    month = month_key(DEFAULT_SPEC.date)
+    scored = materialize(
+        score_rows(tables.panel(spark, tables_dir), bundle, model).select(month.alias("month"), "score", F.col(DEFAULT_SPEC.target).alias("y"))
+    )
+    known = F.col("y").isin(0, 1)
+    volumes = scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count_if(known).alias("n"), F.count_if(F.col("y") == 1).alias("positives")
+    )
+    metrics = ranking_metrics(scored.where(known), groups=["month"]).select("month", "roc_auc", "pr_auc", "ks")
+    both = (F.col("positives") > 0) & (F.col("positives") < F.col("n"))
+    window = F.when(F.col("month").isin(bundle.meta["train_months"]), "train").when(F.col("month").isin(bundle.meta["oot_months"]), "oot")
+    return volumes.join(metrics, "month", "left").select(
+        "month", F.coalesce(window, F.lit("outside")).alias("window"), "n_scored", "n", "positives",
+        *(F.when(both, F.col(m)).alias(m) for m in ("roc_auc", "pr_auc", "ks")),
+    )
+
+
 def feature_importance(spark: SparkSession, bundle_path: str, top: int = 20) -> DataFrame:
     """Top features of a bundle's model by normalised importance (|coefficient| for linear models)."""
     bundle, model = Bundle.load(spark, bundle_path)

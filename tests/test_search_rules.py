@@ -5,6 +5,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 
 from propensia.operators.boosting import BoostedTrees, BoostedTreesModel
 from propensia.plans import modelling as M
+from propensia.plans.findings import Stability, judge, reversals
 from propensia.plans.selection import SelectionResult
 
 
@@ -59,14 +60,36 @@ def test_estimator_mapping_and_weights(spark):
     assert (xg.trees, xg.depth, xg.rate, xg.weighted) == (400, 6, 0.1, True)
 
 
-def test_findings_rules():
-    sel = SelectionResult([("a", None, 0.1, False), ("b", "low_iv", 0.0, False), ("leak", None, 0.9, True)], ["a", "leak"], {"features": 3})
-    good = {"oot": {"roc_auc": 0.7, "pr_auc": 0.2, "precision": 0.2, "recall": 0.3, "f1": 0.24}}
-    ids = {r[0] for r in M.findings_rows(good, sel, {"train": 10, "oot": 5}, "PR_AUC")}
-    assert ids == {"leakage_suspects"}
-    bad = {"oot": {"roc_auc": 0.4, "pr_auc": 0.0, "precision": 0.0, "recall": 0.0, "f1": 0.0}}
-    ids = {r[0] for r in M.findings_rows(bad, sel, {"train": 10, "oot": 0}, "PR_AUC")}
-    assert {"primary_metric_zero", "auc_below_random", "prf_all_zero", "empty_split"} <= ids
+def test_findings_rules(spark):
+    steady = Stability(train_rate=0.06, oot_rate=0.065, score_psi=0.02, highest_csi=0.1, reversals=1)
+    sel = SelectionResult([("a", None, 0.1, False), ("b", "low_iv", 0.0, False)], ["a"], {"features": 2})
+    good = {"roc_auc": 0.7, "pr_auc": 0.2, "precision": 0.2, "recall": 0.3, "f1": 0.24}
+    rows = {"train": 10, "oot": 5}
+    assert judge(good, "pr_auc", sel, rows, steady) == [("all_clear", "OK", None, "GREEN")]
+    drifting = Stability(train_rate=0.06, oot_rate=0.1, score_psi=0.2, highest_csi=0.3, reversals=2)
+    found = judge(good, "pr_auc", sel, rows, drifting)
+    assert [f[0] for f in found] == ["split_posrate_drift", "score_psi_minor_shift", "csi_unstable_features", "rank_order_breaks"]
+    assert {f[3] for f in found} == {"AMBER"} and found[1][2] == 0.2
+    leaky = SelectionResult([("a", None, 0.0, False), ("leak", "redundant", 0.9, True)], ["a"], {"features": 1})
+    bad = {"roc_auc": 0.4, "pr_auc": 0.0, "precision": 0.0, "recall": 0.0, "f1": 0.0}
+    found = judge(bad, "pr_auc", leaky, {"train": 10, "oot": 0}, Stability(0.06, None, 0.3, None, 0))
+    assert {f[0] for f in found} == {
+        "primary_metric_zero", "auc_below_random", "prf_all_zero", "no_features_dropped", "iv_all_zero", "leakage_suspects",
+        "empty_split", "score_psi_unstable",
+    } and {f[3] for f in found} == {"RED"}
+    assert [f[0] for f in judge({}, "pr_auc", sel, rows, steady)] == ["no_oot_metrics"]
+    assert reversals([0.5, 0.4, 0.4, 0.6, 0.1]) == 1
+
+
+def test_run_is_judged_and_backtested(spark, sf001, tmp_path):
+    cfg = M.RunConfig(n_trials=1, algorithms=["LogisticRegression"], parallelism=1)
+    found = M.run_validation_findings(spark, sf001, cfg, str(tmp_path)).collect()
+    assert found and len({r.verdict for r in found}) == 1 and len({r.rule for r in found}) == len(found)
+    months = {r.month: r for r in M.score_backtest(spark, sf001, f"{tmp_path}/bundle").collect()}
+    assert [months[m].window for m in ("2025-01", "2025-10", "2025-11", "2025-12")] == ["train", "train", "oot", "oot"]
+    scored = M.score_accounts(spark, sf001, f"{tmp_path}/bundle")
+    assert months["2025-12"].n_scored == scored.count() >= months["2025-12"].n > months["2025-12"].positives > 0
+    assert months["2025-11"].roc_auc > 0.6
 
 
 def test_prepared_matrix_laws(spark, sf001):
