@@ -13,7 +13,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -61,6 +61,8 @@ class RunConfig:
     algorithms: list[str] | None = None
     parallelism: int = 8
     round: int = 1
+    max_rounds: int = 1
+    min_improvement: float = 0.005
     hpo_overrides: dict = field(default_factory=dict)
     rows_per_partition: int = 100_000
     boosted_rows: int = 1_000_000
@@ -335,6 +337,23 @@ def winner(results: Sequence[dict], primary: str = "PR_AUC") -> dict:
     return max(results, key=lambda r: ((r["oot"][key] if r["oot"][key] is not None else float("-inf")), -r["trial_id"]))
 
 
+def search_rounds(spark: SparkSession, prep: Prepared, config: RunConfig, log_path: str) -> list[dict]:
+    """Trials of up to ``max_rounds`` rounds, each with new parameter draws and logged under ``log_path``.
+
+    The search ends early once a round lifts the best out-of-time metric by less than ``min_improvement``."""
+    key = OOT_KEY.get(config.primary_metric, "pr_auc")
+    results, best = [], float("-inf")
+    for search_round in range(config.round, config.round + config.max_rounds):
+        results += run_search(
+            prep, replace(config, round=search_round), read_trial_log(spark, log_path, search_round), lambda r: append_trial(spark, log_path, r)
+        )
+        found = winner(results, config.primary_metric)["oot"][key] or 0.0
+        if found - best < config.min_improvement:
+            break
+        best = found
+    return results
+
+
 TRIAL_SCHEMA = T.StructType(
     [
         T.StructField("round", T.IntegerType()),
@@ -527,7 +546,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfi
     config = config or RunConfig()
     run = (out_dir or scratch_path(spark, "search")).rstrip("/")
     prep = prepare(tables.curated(spark, tables_dir, months=config.windows.months), config)
-    results = run_search(prep, config, read_trial_log(spark, f"{run}/trials", config.round), on_trial=lambda r: append_trial(spark, f"{run}/trials", r))
+    results = search_rounds(spark, prep, config, f"{run}/trials")
     best = winner(results, config.primary_metric)
     model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed, config.boosted_rows).fit(prep.train)
     save_model(spark, model, f"{run}/winner")

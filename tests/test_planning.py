@@ -80,3 +80,12 @@ def test_write_reports(spark, tmp_path):
     paths = write_reports({"t": df}, str(tmp_path), "csv")
     back = spark.read.option("header", True).csv(paths[0])
     assert back.count() == 2 and back.columns == ["k", "v"]
+
+
+def test_run_plan_follows_the_use_case(spark, sf001):
+    assert [planning.use_case(*a).name for a in (("x", "churn"), ("Fraud alerts",), ("", None), ("credit risk", "up_sell"))] == [
+        "churn", "fraud", "generic", "credit card"
+    ]
+    plan = {r.section: r for r in planning.run_plan(spark, sf001).collect()}
+    assert set(plan) == {"algorithms", "primary_metric", "train_months", "oot_months", "feature_families"}
+    assert max(plan["train_months"].choices) < min(plan["oot_months"].choices) and all(r.reason for r in plan.values())

@@ -170,3 +170,10 @@ def test_boosted_model_holds_every_tree_and_uses_every_row(spark, tmp_path):
     assert np.allclose(flat.score(x), y.mean(), atol=1e-3)
     one_class = BoostedTrees(trees=3, depth=2, rate=0.5).fit(rows.where("label = 1"))
     assert (one_class.score(x) > 0.99).all()
+
+
+def test_search_ends_at_the_round_cap_or_without_improvement(spark, tmp_path, monkeypatch):
+    gains = {1: 0.20, 2: 0.21, 3: 0.212, 4: 0.4}
+    monkeypatch.setattr(M, "run_search", lambda prep, config, done, log: [{"round": config.round, "trial_id": 0, "oot": {"pr_auc": gains[config.round]}}])
+    rounds = [len(M.search_rounds(spark, None, M.RunConfig(max_rounds=n), str(tmp_path / "log"))) for n in (1, 2, 4)]
+    assert rounds == [1, 2, 3]
