@@ -135,6 +135,8 @@ class Layout:
     def write(self, text: str) -> None:
         """Inline text: runs of white space become one space, none at the edges of a line."""
         words = _SPACE.sub(" ", text)
+        if not words:
+            return
         if words == " ":
             self.space = True
             return

@@ -135,8 +135,10 @@ def test_visible_text():
 
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "a < b", "<ul><li>" * 500 + "deep", "<table><tr><td>" * 500 + "deep", "<div>" * 9000 + "deep", "</p></x>t"]
+    pages += ["<form>a<textarea></textarea></form>b", "<p>&#1;</p>c"]
     frame = spark.createDataFrame([(k, p, 1) for k, p in enumerate(pages)], "page_id long, html string, text int")
     got = {r.page_id: r.text for r in extract_text(frame).collect()}
     assert (got[0], got[1], got[2], got[9]) == ("", "", "plain", "t")
     assert all("deep" in got[k] for k in (6, 7, 8)) and got[5] == "a < b"
+    assert (got[10], got[11]) == ("a\nb", "c")
     assert extract_text(frame.where(F.lit(False))).count() == 0
