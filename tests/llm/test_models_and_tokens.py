@@ -133,6 +133,12 @@ def test_visible_text():
     ]
 
 
+def test_stray_quotes_do_not_swallow_text():
+    assert visible_text('<p>a <a href="x"">b</a> c<p>d <i title="y">e</i>') == "a b c\n\nd e"
+    assert visible_text("<p title=don't>a</p><p>it's</p>b") == "a\n\nit's\n\nb"
+    assert visible_text('<p title = "1 > 0" class=\'>\'>a<b ="x>b</b><i x=>c</i><a href="/"hidden">d</a><u id="e"hidden>no</u>') == "abcd"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "a < b", "<ul><li>" * 500 + "deep", "<table><tr><td>" * 500 + "deep", "<div>" * 9000 + "deep", "</p></x>t"]
     pages += ["<form>a<textarea></textarea></form>b", "<p>&#1;</p>c"]
