@@ -24,6 +24,7 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes".split())
 INVISIBLE = frozenset(
     "head script style template noscript iframe noembed noframes object audio video canvas svg math datalist select title".split()
@@ -90,7 +91,10 @@ def build_tree(html: str) -> Element:
         token = _TOKEN.search(html, at)
         text = html[at : token.start() if token else len(html)]
         if text:
-            stack[-1].children.append(unescape(text))
+            text = unescape(text)
+            if stack[-1].tag == "head" and _SPACE.sub("", text):
+                stack.pop()
+            stack[-1].children.append(text)
         if not token:
             break
         at = token.end()
@@ -102,6 +106,8 @@ def build_tree(html: str) -> Element:
             continue
         if tag == "html":
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in _ENDS_PARAGRAPH:
             close({"p"}, _KEEPS_PARAGRAPH)
         if tag in IMPLIED_END:

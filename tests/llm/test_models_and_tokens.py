@@ -139,6 +139,13 @@ def test_stray_quotes_do_not_swallow_text():
     assert visible_text('<p title = "1 > 0" class=\'>\'>a<b ="x>b</b><i x=>c</i><a href="/"hidden">d</a><u id="e"hidden>no</u>') == "abcd"
 
 
+def test_content_ends_an_open_head():
+    head = "<html><head>\n<meta charset=utf-8><title>no</title> <style>p{}</style>\n"
+    assert visible_text(head + "<h1>Hello</h1><p>a") == "Hello\n\na"
+    assert visible_text(head + "Hello<p>a") == "Hello\n\na"
+    assert visible_text(head + "<noscript><img>no</noscript></head><body>a") == "a"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "a < b", "<ul><li>" * 500 + "deep", "<table><tr><td>" * 500 + "deep", "<div>" * 9000 + "deep", "</p></x>t"]
     pages += ["<form>a<textarea></textarea></form>b", "<p>&#1;</p>c"]
