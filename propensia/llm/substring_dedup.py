@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.llm.words import range_hashes, text_slices
+from propensia.llm.words import mix, range_hashes, text_slices
 from propensia.session import materialize, scratch_path
 
 _RUN = 16
@@ -138,7 +138,7 @@ def earlier_matches(text: np.ndarray, start: np.ndarray, end: np.ndarray, doc: n
     to) for the maximal ranges.
     """
     doc_of = np.repeat(doc, end - start + 1)
-    index = FMIndex(text, doc_of, int((end - start).max()))
+    index = FMIndex(text, doc_of, min(int((end - start).max()), 2 * window))
 
     def reach(part: np.ndarray, to: np.ndarray, floor: np.ndarray) -> np.ndarray:
         """How far left the match that ends at ``to`` goes, down to ``floor``."""
@@ -155,17 +155,21 @@ def earlier_matches(text: np.ndarray, start: np.ndarray, end: np.ndarray, doc: n
             live, low, high = live[more], low[more], high[more]
         return at
 
-    # all windows of a part hold the words from the last one's start to the first one's end
+    # all windows of a part hold the words from the last one's start to the first one's end,
+    # if it has any: a part of more than two windows (periodic text) has none
     part = np.arange(len(start))
-    part = part[reach(part, start + window, end - window) == end - window]
-    left = reach(part, end[part], start[part])
+    part = part[(end - start > 2 * window) | (reach(part, start + window, end - window) == end - window)]
+    left = reach(part, end[part], np.maximum(start, end - 2 * window)[part])
     long = end[part] - left >= window
     found = [part[long], left[long], end[part[long]]]
     # windows that hold the word before `left` are looked up one by one
     count = np.minimum(left, end[part] - window + 1) - start[part]
     part = np.repeat(part, count)
     low = np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count) + start[part]
-    hit = reach(part, low + window, low) == low
+    # periodic text repeats its windows: equal ones of a part are looked up once
+    content = range_hashes(mix(text.view(np.uint64)), low, low + window) ^ mix(part.view(np.uint64))
+    _, one, same = np.unique(content, return_index=True, return_inverse=True)
+    hit = (reach(part[one], low[one] + window, low[one]) == low[one])[same]
     part, low = part[hit], low[hit]
     new = np.r_[True, (np.diff(part) != 0) | (np.diff(low) != 1)][: len(low)]
     last = np.r_[new[1:], True][: len(low)]

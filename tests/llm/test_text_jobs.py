@@ -121,6 +121,8 @@ def test_bk_trees_find_all_links_of_a_dense_group():
 def test_substring_dedup_matches_window_lookup(spark, texts, block_words):
     notice = words(58, 70, 9000)
     texts = texts | {k: " ".join(words(k % 7, k, 9000) + notice + words(40, k + 1, 9000)) for k in range(200, 240)}
+    # periodic text: fragments longer than two windows
+    texts |= {300: "of " * 120, 301: "of " * 150, 302: "x y " + "a b c " * 70 + "z", 303: "a b c " * 90 + "of " * 130 + "end", 304: "new " * 200}
     docs = frame(spark, texts)
     got = {r.doc_id: r for r in substring_dedup.remove_repeats(docs.repartition(5), block_words=block_words).collect()}
     first = {}
