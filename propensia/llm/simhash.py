@@ -184,10 +184,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius:
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(documents, shingle_words, radius)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest doc_id of each near-duplicate group, with all its columns.
+
+    A document is known by its doc_id and text: different texts under one doc_id
+    count one by one, and so do rows without doc_id, which come last in their group.
+    """
+    text = F.md5(F.coalesce("text", F.lit("")))
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text.alias("digest"))
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, radius)
+    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -106,6 +107,13 @@ def test_simhash_groups(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
 
 
+def test_one_per_group_keeps_texts_without_an_id_of_their_own(spark):
+    a, b, c, d, e = (" ".join(words(80, k, 9000)) for k in range(90, 95))
+    rows = [(1, a), (1, b), (1, b), (2, b), (None, a), (None, c), (None, c), (None, d), (3, e), (None, None)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (None, d), (3, e), (None, None)])
+
+
 def test_bk_trees_find_all_links_of_a_dense_group():
     rng = np.random.default_rng(0)
     flips = np.uint64(1) << rng.integers(0, 64, (3000, 4), dtype=np.uint64)
