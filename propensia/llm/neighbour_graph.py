@@ -1,8 +1,9 @@
 """Approximate nearest neighbours: NN-descent builds a neighbour graph, greedy search walks it.
 
 Vectors are spread over shards of bounded size. In each shard, Spark joins
-compare neighbours of neighbours until few lists change. A search starts at a
-few nodes and keeps expanding the best ones it has seen.
+compare neighbours of neighbours until few lists change. A search starts at
+nodes from which all others are near in the graph, and keeps expanding the best
+ones it has seen.
 """
 
 from __future__ import annotations
@@ -133,10 +134,31 @@ def neighbour_graph(points: DataFrame, k: int = 24, max_rounds: int = 8, until:
     return edges.select("node", "other", "near")
 
 
+def entry_nodes(graph: np.ndarray, steps: int = 2) -> np.ndarray:
+    """Nodes from which every node is at most ``steps`` links away, so that no separate group is missed.
+
+    Row i of ``graph`` lists the neighbours of node i, filled up with the number of nodes.
+    """
+    n = len(graph)
+    near = np.zeros(n + 1, bool)
+    near[n] = True  # stands for no node
+    entries = []
+    for node in np.random.default_rng(0).permutation(n).tolist():
+        if near[node]:
+            continue
+        entries.append(node)
+        reached = np.array([node])
+        near[node] = True
+        for _ in range(steps):
+            reached = graph[reached[reached < n]].ravel()
+            near[reached] = True
+    return np.sort(np.array(entries, np.int64))
+
+
 def _search(graph: np.ndarray, point: np.ndarray, query: np.ndarray, wanted: int) -> np.ndarray:
     """Best-first search from the same entry nodes for all queries; the best ``wanted`` nodes, -1 if fewer."""
     n, beam = len(point), max(_BEAM, wanted)
-    entries = np.unique(np.linspace(0, n - 1, min(n, 64)).astype(np.int64))
+    entries = np.union1d(np.linspace(0, n - 1, min(n, 64)).astype(np.int64), entry_nodes(graph))
     out = np.full((len(query), wanted), -1)
     for at in range(0, len(query), 128):
         q = query[at : at + 128]

@@ -122,6 +122,20 @@ def test_neighbours_against_brute_force(spark):
     assert neighbour_graph.nearest_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_neighbours_in_many_tight_groups(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(300, 16))
+    points = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), 40, 0) + rng.normal(size=(12_000, 16)) * 0.01
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "id long, vector array<double>")
+    found = defaultdict(set)
+    for r in neighbour_graph.nearest_vectors(vectors, vectors.where("id % 40 = 7")).collect():
+        found[r.query_id].add(r.id)
+    near = points[7::40] @ points.T
+    near[np.arange(300), np.arange(7, 12_000, 40)] = -np.inf
+    right = sum(len(found[40 * k + 7] & set(row.tolist())) for k, row in enumerate(np.argsort(-near, axis=1)[:, :20]))
+    assert right >= 0.9 * 20 * 300
+
+
 def test_visible_text():
     page = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style></head><body><h1>Head</h1><p>One <b>two</b>
       three<p>Next<br>line<ul><li>a<li>b<ul><li>c</ul></ul><ol start=3><li>x<li>y</ol><div hidden>no</div>
