@@ -18,20 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.llm.words import mix, range_hashes, text_slices
+from propensia.llm.words import mix, range_hashes, sliding_min, text_slices
 from propensia.session import materialize, scratch_path
 
 _RUN = 16
 _BLOCK_WORDS = 1_000_000
 
 
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    out, span = values, 1
-    while 2 * span <= width:
-        out, span = np.minimum(out[:-span], out[span:]), 2 * span
-    return np.minimum(out[: len(values) - width + 1], out[width - span :]) if width > span else out
-
-
 def fragments(documents: DataFrame, window: int = 50) -> DataFrame:
     """(doc_id, start, size, anchor, content): runs of windows with one anchor, ``size`` words from word ``start``."""
     run = min(_RUN, window)
@@ -44,7 +37,7 @@ def fragments(documents: DataFrame, window: int = 50) -> DataFrame:
                     continue
                 doc = np.repeat(np.arange(at, end), np.diff(words.first))
                 begin = np.arange(n - run + 1)
-                least = _sliding_min(range_hashes(words.hashes, begin, begin + run), window - run + 1)
+                least = sliding_min(range_hashes(words.hashes, begin, begin + run), window - run + 1)
                 start = np.flatnonzero(doc[: n - window + 1] == doc[window - 1 :])
                 if not len(start):
                     continue
