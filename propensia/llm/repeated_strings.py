@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensia.llm.words import BYTE_VALUES, mix, range_hashes, sliding_min
-from propensia.session import materialize
 
 _RUN = 16
 _BLOCK_BYTES = 1 << 19
@@ -29,7 +29,7 @@ _PART_NAMES = ["anchor", "doc_id", "key", "start", "size", "piece"]
 
 def byte_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of a few megabytes of a text column at a time."""
-    column = column.fill_null(column.type.to_pandas_dtype()()).cast(pa.large_binary())
+    column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -41,7 +41,7 @@ def byte_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 
 
 def anchored_parts(data: np.ndarray, offsets: np.ndarray, window: int, run: int) -> tuple[np.ndarray, ...]:
-    """(row, start, end, anchor) of the runs of windows with one anchor; single windows if ``run`` is a whole one."""
+    """(row, start, end, anchor) of the runs of windows with one anchor, or of every window if ``run`` is as long."""
     if len(data) < window:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     at = np.arange(len(data) - run + 1)
@@ -83,11 +83,11 @@ def shared_anchors(documents: DataFrame, window: int) -> DataFrame:
 
 
 def shared_parts(documents: DataFrame, window: int) -> DataFrame:
-    """Parts of ``documents`` (doc_id, key, text) with a shared anchor, as a table of ``_PARTS``.
+    """Parts of ``documents`` (doc_id, key, text, anchors) with a shared anchor, as a table of ``_PARTS``.
 
     Where a slice of the documents holds a part several times, only the earliest
-    document's carries its bytes in ``piece``; the later ones are repeats already, which
-    a null ``piece`` says.
+    document's carries its bytes in ``piece``. The later ones are repeats already: they
+    have no ``piece``, and neighbouring ones are one row.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,25 +98,34 @@ def shared_parts(documents: DataFrame, window: int) -> DataFrame:
                 owner = np.repeat(np.arange(end - at), lists.value_lengths().to_numpy()).astype(np.uint64)
                 wanted = np.isin(anchor ^ mix(row.astype(np.uint64)), lists.flatten().to_numpy().view(np.uint64) ^ mix(owner))
                 row, start, stop, anchor = row[wanted], start[wanted], stop[wanted], anchor[wanted]
-                doc, key = (batch.column(k).slice(at, end - at).to_numpy()[row] for k in (0, 1))
+                doc, key = (batch.column(k).slice(at, end - at).to_numpy() for k in (0, 1))
                 same = np.unique(range_hashes(BYTE_VALUES[data], start, stop), return_inverse=True)[1]
                 earliest = np.full(len(same), np.iinfo(np.int64).max)
-                np.minimum.at(earliest, same, doc)
-                yield part_rows(data, offsets, row, start, stop, anchor, doc, key, doc > earliest[same])
+                np.minimum.at(earliest, same, doc[row])
+                repeat = doc[row] > earliest[same]
+                yield part_rows(data, offsets, row[~repeat], start[~repeat], stop[~repeat], anchor[~repeat], doc, key)
+                row, start, stop, anchor = row[repeat], start[repeat], stop[repeat], anchor[repeat]
+                new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (start[1:] > stop[:-1])][: len(row)])
+                last = np.r_[new[1:], len(row)][: len(new)] - 1
+                yield repeat_rows(anchor[new], doc[row[new]], key[row[new]], start[new] - offsets[row[new]], stop[last] - start[new])
 
     return documents.mapInArrow(cut, _PARTS)
 
 
-def part_rows(data, offsets, row, start, stop, anchor, doc, key, repeat) -> pa.RecordBatch:
-    """Parts as a batch of ``_PARTS``; those that are repeats carry no bytes and any anchor, which spreads them."""
-    size = np.where(repeat, 0, stop - start)
+def part_rows(data, offsets, row, start, stop, anchor, doc, key) -> pa.RecordBatch:
+    """Parts of some texts with their bytes, as a batch of ``_PARTS``."""
+    size = stop - start
     ends = np.r_[0, np.cumsum(size)]
     taken = np.arange(ends[-1]) - np.repeat(ends[:-1] - start, size)
-    bits = np.packbits(~repeat, bitorder="little")
-    pieces = pa.Array.from_buffers(pa.binary(), len(size), [pa.py_buffer(bits), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[taken])])
-    anchor = np.where(repeat, mix(anchor + np.arange(len(anchor), dtype=np.uint64)), anchor).view(np.int64)
-    numbers = [(start - offsets[row]).astype(np.int32), (stop - start).astype(np.int32)]
-    return pa.record_batch([pa.array(anchor), pa.array(doc), pa.array(key), *map(pa.array, numbers), pieces], _PART_NAMES)
+    pieces = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[taken])])
+    numbers = [(start - offsets[row]).astype(np.int32), size.astype(np.int32)]
+    return pa.record_batch([*map(pa.array, (anchor.view(np.int64), doc[row], key[row], *numbers)), pieces], _PART_NAMES)
+
+
+def repeat_rows(anchor, doc, key, start, size) -> pa.RecordBatch:
+    """Stretches to remove, as a batch of ``_PARTS`` without bytes."""
+    columns = (anchor.view(np.int64), doc, key, start.astype(np.int32), size.astype(np.int32))
+    return pa.record_batch([*map(pa.array, columns), pa.nulls(len(doc), pa.binary())], _PART_NAMES)
 
 
 def order_of(key: np.ndarray, bits: int) -> np.ndarray:
@@ -236,86 +245,81 @@ def repeated_places(pieces: pa.BinaryArray, doc: np.ndarray, least: int) -> tupl
 
 
 def blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Table, bool]]:
-    """Rows sorted by anchor in tables of about ``limit`` bytes of text that don't split an anchor.
+    """Rows sorted by anchor in tables of about ``limit`` bytes that don't split an anchor.
 
-    The rows of an anchor with more text come in several tables, marked True.
+    The rows of an anchor with more bytes come in several tables, marked True.
     """
-    held, crowded = pa.schema([]).empty_table(), None
+    held, crowded = None, None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         if crowded is not None:
             cut = int(np.searchsorted(rows["anchor"].to_numpy(), crowded, "right"))
-            if cut:
-                yield rows.slice(0, cut), True
-            if cut == len(rows):
-                continue
-            rows, crowded = rows.slice(cut), None
-        held = pa.concat_tables([held, rows]) if len(held) else rows
+            yield rows.slice(0, cut), True
+            rows, crowded = rows.slice(cut), crowded if cut == len(rows) else None
+        held = pa.concat_tables([held, rows]) if held else rows
         if held.nbytes > limit:
             anchor = held["anchor"].to_numpy()
             cut = int(np.searchsorted(anchor, anchor[-1]))
-            if cut:
-                yield held.slice(0, cut), False
+            yield held.slice(0, cut), False
             held = held.slice(cut)
             if held.nbytes > limit:
                 yield held, True
-                held, crowded = held.slice(0, 0), anchor[-1]
-    if len(held):
+                held, crowded = None, anchor[-1]
+    if held:
         yield held, False
 
 
-def search(parts: DataFrame, window: int, limit: int, last: bool) -> DataFrame:
-    """Repeats found in ``parts``, as rows without ``piece``.
+def together(parts: DataFrame) -> DataFrame:
+    """Parts by anchor, with the ``earliest`` document that has an equal part."""
+    equal = Window.partitionBy("anchor", "piece")
+    return parts.repartition("anchor").withColumn("earliest", F.min("doc_id").over(equal)).sortWithinPartitions("anchor")
 
-    Parts of an anchor with more than ``limit`` bytes come back as they are, unless it
-    is the ``last`` search, where all parts of an anchor are equal.
-    """
 
-    def places(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        piece, low, high = repeated_places(rows["piece"].combine_chunks(), rows["doc_id"].to_numpy(), window)
-        names = ["anchor", "doc_id", "key"]
-        numbers = [(rows["start"].to_numpy()[piece] + low).astype(np.int32), (high - low).astype(np.int32)]
-        kept = rows.select(names).take(pa.array(piece)).combine_chunks()
-        return pa.record_batch([*(pa.array(kept[c].to_numpy()) for c in names), *map(pa.array, numbers), pa.nulls(len(piece), pa.binary())], _PART_NAMES)
+def open_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts that no earlier document has as a whole."""
+    for batch in batches:
+        yield batch.filter(pc.and_(batch["piece"].is_valid(), pc.equal(batch["doc_id"], batch["earliest"])))
+
+
+def search(parts: DataFrame, window: int, limit: int) -> DataFrame:
+    """Stretches of ``parts`` that an earlier document has too, but for anchors with over ``limit`` bytes of different parts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def undecided() -> Iterator[pa.RecordBatch]:
+        def still_open() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                done.append(batch.filter(batch["piece"].is_null()))
-                yield batch.filter(batch["piece"].is_valid())
+                whole = pc.or_(batch["piece"].is_null(), pc.greater(batch["doc_id"], batch["earliest"]))
+                done.append(repeat_rows(*(c.to_numpy() for c in batch.filter(whole).columns[:5])))
+                yield from open_parts([batch])
 
         done: list[pa.RecordBatch] = []
-        first = None
-        for rows, crowded in blocks(undecided(), limit):
-            if not crowded:
-                yield places(rows)
-            elif last:  # rows come by doc_id: the first one is the earliest document's
-                if first is None or first["anchor"][0] != rows["anchor"][0]:
-                    first = rows.slice(0, 1)
-                for at in range(0, len(rows), 10_000):
-                    yield places(pa.concat_tables([first, rows.slice(at, 10_000)]))
-            else:
-                yield from rows.to_batches()
+        for rows, crowded in blocks(still_open(), limit):
             yield from done
             done.clear()
+            anchor = rows["anchor"].to_numpy()
+            alone = np.r_[True, anchor[1:] != anchor[:-1], True]
+            rows = rows.filter(pa.array(~(alone[:-1] & alone[1:])[: len(rows)])).combine_chunks()
+            if len(rows) and not crowded:
+                doc, key, start = (rows[c].to_numpy() for c in ("doc_id", "key", "start"))
+                piece, low, high = repeated_places(rows["piece"].combine_chunks(), doc, window)
+                yield repeat_rows(rows["anchor"].to_numpy()[piece], doc[piece], key[piece], start[piece] + low, high - low)
         yield from done
 
-    return parts.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(find, _PARTS)
+    return together(parts).mapInArrow(find, _PARTS)
 
 
-def single_windows(parts: DataFrame, window: int) -> DataFrame:
-    """Every window of ``parts`` as a part of its own, with its own hash as anchor."""
+def crowded_windows(parts: DataFrame, window: int, limit: int) -> DataFrame:
+    """Every window of the parts that ``search`` leaves out, as a part of its own with its own hash as anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, end, data, offsets in byte_slices(batch.column(5)):
-                row, start, stop, anchor = anchored_parts(data, offsets, window, window)
-                doc, key, begin = (batch.column(k).slice(at, end - at).to_numpy()[row] for k in (1, 2, 3))
-                rows = part_rows(data, offsets, row, start, stop, anchor, doc, key, np.zeros(len(row), bool))
-                yield rows.set_column(3, "start", pa.array(rows["start"].to_numpy() + begin))
+        for rows, crowded in blocks(open_parts(batches), limit):
+            for batch in rows.to_batches() if crowded else ():
+                for at, end, data, offsets in byte_slices(batch["piece"]):
+                    row, start, stop, anchor = anchored_parts(data, offsets, window, window)
+                    doc, key, begin = (batch[c].slice(at, end - at).to_numpy() for c in ("doc_id", "key", "start"))
+                    found = part_rows(data, offsets, row, start, stop, anchor, doc, key)
+                    yield found.set_column(3, "start", pa.array(found["start"].to_numpy() + begin[row]))
 
-    return parts.mapInArrow(cut, _PARTS)
+    return together(parts).mapInArrow(cut, _PARTS)
 
 
 def remove_repeated_strings(documents: DataFrame, window: int = 50, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
@@ -327,25 +331,25 @@ def remove_repeated_strings(documents: DataFrame, window: int = 50, block_bytes:
     document, which never repeats itself.
     """
     doc_type = dict(documents.dtypes)["doc_id"]
-    documents = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), "text")
-    known = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    documents = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    # one plan without a table in between: both joins read the same shuffled texts
+    known, nameless = documents.where("doc_id IS NOT NULL"), documents.where("doc_id IS NULL")
     parts = shared_parts(known.join(shared_anchors(known, window), "doc_id").select("doc_id", "key", "text", "anchors"), window)
-    found = materialize(search(parts, window, block_bytes, last=False))
-    crowded = found.where("piece IS NOT NULL")
-    if not crowded.isEmpty():
-        found = found.where("piece IS NULL").union(search(single_windows(crowded, window), window, block_bytes, last=True))
-    ranges = found.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
+    # single windows are equal if their anchors are, so none of these is crowded again
+    found = search(parts, window, block_bytes).union(search(crowded_windows(parts, window, block_bytes), window, block_bytes))
+    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 sizes, spans, left = [], [], []
-                for text, ranges in zip(rows.column(1), rows.column(2), strict=True):
+                for key, text, ranges in zip(*rows.columns[1:], strict=True):
                     data = np.frombuffer(text.as_buffer() or b"", np.uint8)
                     depth = np.zeros(len(data) + 1, np.int64)
                     if ranges.is_valid:
-                        start, size = (c.to_numpy() for c in ranges.values.flatten())
+                        keys, start, size = (c.to_numpy() for c in ranges.values.flatten())
+                        start, size = start[keys == key.as_py()], size[keys == key.as_py()]
                         depth = np.bincount(start, minlength=len(depth)) - np.bincount(start + size, minlength=len(depth))
                     gone = np.cumsum(depth)[:-1] > 0
                     edge = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
@@ -355,7 +359,8 @@ def remove_repeated_strings(documents: DataFrame, window: int = 50, block_bytes:
                 span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
                 yield pa.record_batch([rows.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(left, pa.binary())], ["doc_id", "n_bytes", "spans", "left"])
 
-    rows = documents.join(ranges, ["doc_id", "key"], "left").select("doc_id", "text", "ranges")
+    rows = known.join(ranges, "doc_id", "left").select("doc_id", "key", "text", "ranges")
+    rows = rows.union(nameless.withColumn("ranges", F.lit(None)))
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, left binary"
     return rows.mapInArrow(cut, schema).withColumn("doc_id", F.col("doc_id").cast(doc_type))
 
