@@ -1,9 +1,10 @@
 """Suffix-array dedup: remove strings of 50 bytes that stand in an earlier document.
 
 A string is routed by the smallest hash of the 16-byte runs inside it (its anchor),
-so equal strings meet in one task. Neighbouring strings with one anchor form a part,
-and only parts whose anchor several documents share are compared. A task sorts the
-suffixes of its parts, scans their common prefixes with a stack and so finds every
+so equal strings meet in one task. Neighbouring strings with one anchor form a part.
+Parts that several documents have as a whole are compared once, as the earliest
+document's, and only with different ones of their anchor. A task sorts the suffixes
+of its parts, scans their common prefixes with a stack and so finds every
 maximal repeat with all its places; where a repeat has a place in an earlier
 document, it is removed.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from propensia.llm.words import BYTE_VALUES, mix, range_hashes, sliding_min
 
 _RUN = 16
+_OPEN_CONTENTS = 4
 _BLOCK_BYTES = 1 << 19
 _SLICE_BYTES = 4 << 20
 _PARTS = "anchor long, doc_id long, key long, start int, size int, piece binary"
@@ -54,60 +56,69 @@ def anchored_parts(data: np.ndarray, offsets: np.ndarray, window: int, run: int)
     return row[start[new]], start[new], last + window, anchor[new]
 
 
-def shared_anchors(documents: DataFrame, window: int) -> DataFrame:
-    """(doc_id, anchors): each document's anchors that another document has too."""
+def compared_parts(documents: DataFrame, window: int) -> DataFrame:
+    """(doc_id, repeats, others): content hashes of each document's parts that an earlier document has as a whole,
+    and of those whose anchor has other contents too, so that they may share a string with one of these."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end, data, offsets in byte_slices(batch.column(1)):
-                row, _, _, anchor = anchored_parts(data, offsets, window, min(_RUN, window))
+                row, start, stop, anchor = anchored_parts(data, offsets, window, min(_RUN, window))
+                content = range_hashes(BYTE_VALUES[data], start, stop)
                 doc = batch.column(0).slice(at, end - at).to_numpy()[row]
-                order = np.lexsort((doc, anchor))
-                doc, anchor = doc[order], anchor[order]
-                new = np.r_[True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])][: len(doc)]
-                doc, anchor = doc[new], anchor[new].view(np.int64)
-                first = np.r_[True, anchor[1:] != anchor[:-1]][: len(doc)]
-                last = np.r_[first[1:], True][: len(doc)]
-                # an anchor that several documents of this slice have is settled for them, and
-                # goes to the other slices once or twice, however many documents have it
-                settled = np.flatnonzero(~(first & last))
-                ends = np.flatnonzero(first | last)
-                taken = np.r_[settled, ends]
-                own = pa.array(doc[taken], mask=np.arange(len(taken)) >= len(settled))
-                yield pa.record_batch([pa.array(anchor[taken]), pa.array(doc[taken]), own], ["anchor", "doc_id", "own"])
-
-    found = documents.select("doc_id", "text").mapInArrow(find, "anchor long, doc_id long, own long")
-    together = Window.partitionBy("anchor", "own")
-    found = found.withColumns({"low": F.min("doc_id").over(together), "high": F.max("doc_id").over(together)})
-    return found.where("own IS NOT NULL OR low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-
-
-def shared_parts(documents: DataFrame, window: int) -> DataFrame:
-    """Parts of ``documents`` (doc_id, key, text, anchors) with a shared anchor, as a table of ``_PARTS``.
-
-    Where a slice of the documents holds a part several times, only the earliest
-    document's carries its bytes in ``piece``. The later ones are repeats already: they
-    have no ``piece``, and neighbouring ones are one row.
+                order = np.lexsort((doc, content, anchor))
+                doc, content, anchor = doc[order], content[order], anchor[order]
+                first = np.r_[True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])][: len(doc)]
+                new = first | np.r_[False, doc[1:] != doc[:-1]][: len(doc)]
+                # an anchor with many contents in this slice is settled for these, and only a few
+                # of them go on to meet those of other slices, however many documents there are
+                group = np.cumsum(np.r_[True, anchor[1:] != anchor[:-1]][: len(doc)]) - 1
+                nth = np.cumsum(first)
+                nth -= nth[np.flatnonzero(np.r_[True, group[1:] != group[:-1]][: len(doc)])][group] if len(doc) else 0
+                crowded = (np.bincount(group, first) > _OPEN_CONTENTS)[group] if len(doc) else first
+                repeats, others = np.flatnonzero(new & ~first), np.flatnonzero(first & crowded)
+                met = np.flatnonzero(first & (nth < _OPEN_CONTENTS))
+                taken = np.r_[repeats, others, met]
+                state = pa.array(np.r_[np.ones(len(repeats), bool), np.zeros(len(others) + len(met), bool)], mask=np.arange(len(taken)) >= len(taken) - len(met))
+                spread = np.where(np.arange(len(taken)) < len(taken) - len(met), mix(content[taken] ^ doc[taken].view(np.uint64)), anchor[taken])
+                yield pa.record_batch([*map(pa.array, (spread.view(np.int64), content[taken].view(np.int64), doc[taken])), state], ["anchor", "content", "doc_id", "repeat"])
+
+    found = documents.select("doc_id", "text").mapInArrow(find, "anchor long, content long, doc_id long, repeat boolean").repartition("anchor")
+    equal, near = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
+    found = found.withColumn("earliest", F.min("doc_id").over(equal))
+    found = found.withColumns({"low": F.min("content").over(near), "high": F.max("content").over(near)})
+    found = found.withColumn("repeat", F.expr("coalesce(repeat, CASE WHEN doc_id > earliest THEN true WHEN low < high THEN false END)"))
+    return found.where("repeat IS NOT NULL").groupBy("doc_id").agg(
+        *(F.collect_set(F.when(F.col("repeat") == kind, F.col("content"))).alias(name) for name, kind in (("repeats", True), ("others", False)))
+    )
+
+
+def listed(content: np.ndarray, row: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each part's content is in the list of its row."""
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()).astype(np.uint64)
+    return np.isin(content ^ mix(row.astype(np.uint64)), lists.flatten().to_numpy().view(np.uint64) ^ mix(owner))
+
+
+def open_and_repeated_parts(documents: DataFrame, window: int) -> DataFrame:
+    """Compared parts of ``documents`` (doc_id, key, text, repeats, others), as a table of ``_PARTS``.
+
+    Parts that an earlier document has as a whole come without their bytes, and
+    neighbouring ones as one row.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end, data, offsets in byte_slices(batch.column(2)):
                 row, start, stop, anchor = anchored_parts(data, offsets, window, min(_RUN, window))
-                lists = batch.column(3).slice(at, end - at)
-                owner = np.repeat(np.arange(end - at), lists.value_lengths().to_numpy()).astype(np.uint64)
-                wanted = np.isin(anchor ^ mix(row.astype(np.uint64)), lists.flatten().to_numpy().view(np.uint64) ^ mix(owner))
-                row, start, stop, anchor = row[wanted], start[wanted], stop[wanted], anchor[wanted]
+                content = range_hashes(BYTE_VALUES[data], start, stop)
                 doc, key = (batch.column(k).slice(at, end - at).to_numpy() for k in (0, 1))
-                same = np.unique(range_hashes(BYTE_VALUES[data], start, stop), return_inverse=True)[1]
-                earliest = np.full(len(same), np.iinfo(np.int64).max)
-                np.minimum.at(earliest, same, doc[row])
-                repeat = doc[row] > earliest[same]
-                yield part_rows(data, offsets, row[~repeat], start[~repeat], stop[~repeat], anchor[~repeat], doc, key)
+                repeat, other = (listed(content, row, batch.column(k).slice(at, end - at)) for k in (3, 4))
+                other &= ~repeat
+                yield part_rows(data, offsets, row[other], start[other], stop[other], anchor[other], doc, key)
                 row, start, stop, anchor = row[repeat], start[repeat], stop[repeat], anchor[repeat]
                 new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (start[1:] > stop[:-1])][: len(row)])
                 last = np.r_[new[1:], len(row)][: len(new)] - 1
-                yield repeat_rows(anchor[new], doc[row[new]], key[row[new]], start[new] - offsets[row[new]], stop[last] - start[new])
+                yield repeat_rows(mix(anchor[new] ^ row[new].astype(np.uint64)), doc[row[new]], key[row[new]], start[new] - offsets[row[new]], stop[last] - start[new])
 
     return documents.mapInArrow(cut, _PARTS)
 
@@ -331,10 +342,13 @@ def remove_repeated_strings(documents: DataFrame, window: int = 50, block_bytes:
     document, which never repeats itself.
     """
     doc_type = dict(documents.dtypes)["doc_id"]
-    documents = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    doc_id = "doc_id" if doc_type == "bigint" else F.col("doc_id").cast("long").alias("doc_id")
+    documents = documents.select(doc_id, F.xxhash64("text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     # one plan without a table in between: both joins read the same shuffled texts
     known, nameless = documents.where("doc_id IS NOT NULL"), documents.where("doc_id IS NULL")
-    parts = shared_parts(known.join(shared_anchors(known, window), "doc_id").select("doc_id", "key", "text", "anchors"), window)
+    compared = compared_parts(known, window)
+    known = known.repartition("doc_id")
+    parts = open_and_repeated_parts(known.join(compared, "doc_id").select("doc_id", "key", "text", "repeats", "others"), window)
     # single windows are equal if their anchors are, so none of these is crowded again
     found = search(parts, window, block_bytes).union(search(crowded_windows(parts, window, block_bytes), window, block_bytes))
     ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("ranges"))
