@@ -24,13 +24,13 @@ from propensia.llm.words import BYTE_VALUES, mix, range_hashes, sliding_min
 _RUN = 16
 _OPEN_CONTENTS = 4
 _BLOCK_BYTES = 1 << 19
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _PARTS = "anchor long, doc_id long, key long, start int, size int, piece binary"
 _PART_NAMES = ["anchor", "doc_id", "key", "start", "size", "piece"]
 
 
 def byte_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets) of a few megabytes of a text column at a time."""
+    """(first row, end row, bytes, offsets) of about a megabyte of a text column at a time."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
