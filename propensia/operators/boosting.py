@@ -121,7 +121,9 @@ class BoostedTrees:
     """Estimator over ``features``, ``label`` and ``weight``.
 
     All ``trees`` are grown on all given rows; beyond ``max_rows`` a seeded random
-    sample of about that size is used, which bounds the memory of the task.
+    sample of about that size is used, which bounds the memory of the task. Rows are
+    sampled and ordered by a hash of their content, so the same rows give the same
+    trees however they are ordered and partitioned.
     """
 
     trees: int
@@ -135,12 +137,17 @@ class BoostedTrees:
     def fit(self, rows: DataFrame) -> BoostedTreesModel:
         share = min(1.0, self.max_rows / max(rows.count(), 1))
         weight = F.col("weight") if self.weighted else F.lit(1.0)
-        data = rows.sample(share, self.seed).select(vector_to_array("features").alias("x"), "label", weight.alias("w"))
+        data = rows.select(vector_to_array("features").alias("x"), "label", weight.alias("w"))
+        data = data.withColumn("at", F.xxhash64("x", "label", "w", F.lit(self.seed)))
+        if share < 1:
+            data = data.where(F.pmod("at", F.lit(1 << 30)) < int(share * (1 << 30)))
 
         def grow_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            parts = [(np.stack(b.x), b.label.to_numpy(), b.w.to_numpy()) for b in batches if len(b)]
+            parts = [(np.stack(b.x), *(b[c].to_numpy() for c in ("label", "w", "at"))) for b in batches if len(b)]
             if parts:
-                x, y, w = (np.concatenate(p) for p in zip(*parts, strict=True))
+                *data, at = (np.concatenate(p) for p in zip(*parts, strict=True))
+                order = np.argsort(at)
+                x, y, w = (values[order] for values in data)
                 nodes = grow(x, y, w / w.mean(), self.trees, self.depth, self.rate, self.min_weight)
                 yield nodes[["tree", "node", "feature", "cut", "child", "value", "gain"]]
 

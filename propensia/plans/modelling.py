@@ -13,7 +13,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -31,7 +31,7 @@ from propensia.operators.ordering import ordered_prefix
 from propensia.operators.ranking import ranking_metrics
 from propensia.plans import tables
 from propensia.plans.cleaning import CleaningState
-from propensia.plans.curation import build_alias_map
+from propensia.plans.curation import build_alias_map, fingerprint
 from propensia.plans.features import MinFreqEncoder, add_ratio_features, fit_min_frequency, scale_table
 from propensia.plans.findings import Stability, findings_frame, highest_feature_psi, judge, reversals, score_shift
 from propensia.plans.panel import DEFAULT_SPEC, DEFAULT_WINDOWS, Windows, in_months, labelled
@@ -219,6 +219,12 @@ def encode_and_assemble(df: DataFrame, numeric: Sequence[str], encoder: MinFreqE
     return out.drop(*tmp.keys()), names
 
 
+def in_fixed_order(rows: DataFrame, parts: int) -> DataFrame:
+    """Panel rows dealt to partitions and ordered by their key, so that fits don't depend on how they arrived."""
+    key = [DEFAULT_SPEC.group, DEFAULT_SPEC.date]
+    return rows.repartition(parts, *key).sortWithinPartitions(*key)
+
+
 def prepare(p: DataFrame, config: RunConfig) -> Prepared:
     spark = p.sparkSession
     ctr: CleanedTrain = cleaned_train(p, config.windows)
@@ -244,11 +250,11 @@ def prepare(p: DataFrame, config: RunConfig) -> Prepared:
     train, names = encode_and_assemble(base.join(folds, DEFAULT_SPEC.group), num, encoder, scaler)
     parts = max(1, math.ceil(n / config.rows_per_partition))
     keep = [DEFAULT_SPEC.group, DEFAULT_SPEC.date, "label", "weight", "fold", "features"]
-    train = train.select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    train = in_fixed_order(train.select(*keep), parts).persist(StorageLevel.MEMORY_AND_DISK)
     oot_rows, _ = add_ratio_features(labelled(in_months(p, config.windows.oot)))
     oot_clean = ctr.state.transform(oot_rows).withColumn("label", F.col(DEFAULT_SPEC.target).cast("double")).withColumn("weight", weight)
     oot, _ = encode_and_assemble(oot_clean, num, encoder, scaler)
-    oot = oot.withColumn("fold", F.lit(-1)).select(*keep).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    oot = in_fixed_order(oot.withColumn("fold", F.lit(-1)).select(*keep), parts).persist(StorageLevel.MEMORY_AND_DISK)
     fold_rows = {int(r["fold"]): int(r["count"]) for r in train.groupBy("fold").count().collect()}
     oot.count()
     return Prepared(train, oot, names, num, cat, ctr.state, sel, encoder, scaler, ctr.ratios, tier, ratio, fold_rows, n)
@@ -265,13 +271,17 @@ def metrics_of(model, rows: DataFrame) -> dict[str, float | None]:
 
 
 def trial_plan(config: RunConfig, algos: Sequence[str]) -> list[tuple[int, str, dict]]:
-    """(trial_id, algorithm, params) for the whole search, deterministic in the seed."""
+    """(trial_id, algorithm, params) of one round, deterministic in the seed; no earlier round has the same parameters."""
+    tried = [trial[1:] for earlier in range(1, config.round) for trial in trial_plan(replace(config, round=earlier), algos)]
     base, rem = divmod(config.n_trials, len(algos))
     plan, tid = [], 0
     for i, algo in enumerate(algos):
         rng = np.random.default_rng([config.seed, config.round, i])
         for _ in range(max(1, base + (1 if i < rem else 0))):
-            plan.append((tid, algo, sample_params(algo, rng, config.hpo_overrides)))
+            params = sample_params(algo, rng, config.hpo_overrides)
+            while (algo, params) in tried:
+                params = sample_params(algo, rng, config.hpo_overrides)
+            plan.append((tid, algo, params))
             tid += 1
     return plan
 
@@ -333,8 +343,9 @@ def run_search(
 
 
 def winner(results: Sequence[dict], primary: str = "PR_AUC") -> dict:
+    """Best trial by the out-of-time metric; ties go to the earliest round, then to the lowest trial_id."""
     key = OOT_KEY.get(primary, "pr_auc")
-    return max(results, key=lambda r: ((r["oot"][key] if r["oot"][key] is not None else float("-inf")), -r["trial_id"]))
+    return max(results, key=lambda r: (r["oot"][key] if r["oot"][key] is not None else float("-inf"), -r.get("round", 1), -r["trial_id"]))
 
 
 def search_rounds(spark: SparkSession, prep: Prepared, config: RunConfig, log_path: str) -> list[dict]:
@@ -422,6 +433,10 @@ def save_model(spark: SparkSession, model, path: str) -> None:
         model.write().overwrite().save(path)
 
 
+def write_json(spark: SparkSession, doc: dict, path: str) -> None:
+    spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 @dataclass
 class Bundle:
     algorithm: str
@@ -431,8 +446,8 @@ class Bundle:
 
     def save(self, spark: SparkSession, path: str, model) -> None:
         save_model(spark, model, f"{path.rstrip('/')}/model")
-        doc = json.dumps({"algorithm": self.algorithm, "params": self.params, "threshold": self.threshold, "meta": self.meta}, sort_keys=True)
-        spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/bundle.json")
+        doc = {"algorithm": self.algorithm, "params": self.params, "threshold": self.threshold, "meta": self.meta}
+        write_json(spark, doc, f"{path.rstrip('/')}/bundle.json")
 
     @staticmethod
     def load(spark: SparkSession, path: str):
@@ -448,6 +463,12 @@ class Bundle:
         return Bundle(algo, doc["params"], doc["threshold"], doc["meta"]), model
 
 
+def matrix_of(clean: DataFrame, columns: dict) -> DataFrame:
+    """Cleaned rows with the ``features`` vector that a bundle's saved ``columns`` describe."""
+    encoder = MinFreqEncoder({k: dict(v) for k, v in columns["encoder"].items()})
+    return encode_and_assemble(clean, columns["numeric"], encoder, {k: tuple(v) for k, v in columns["scaler"].items()})[0]
+
+
 def score_rows(rows: DataFrame, bundle: Bundle, model) -> DataFrame:
     """Re-apply ratios, cleaning, encoding and scaling of the bundle, then score; y is never read.
 
@@ -457,10 +478,7 @@ def score_rows(rows: DataFrame, bundle: Bundle, model) -> DataFrame:
     state = CleaningState(**meta["state"])
     with_ratios, _ = add_ratio_features(rows)
     clean = state.transform(with_ratios)
-    enc = MinFreqEncoder({k: dict(v) for k, v in meta["columns"]["encoder"].items()})
-    scaler = {k: tuple(v) for k, v in meta["columns"]["scaler"].items()}
-    assembled, _ = encode_and_assemble(clean, meta["columns"]["numeric"], enc, scaler)
-    scored = positive_score(model.transform(assembled))
+    scored = positive_score(model.transform(matrix_of(clean, meta["columns"])))
     return scored.withColumn("label", (F.col("score") >= F.lit(float(bundle.threshold))).cast("int"))
 
 
@@ -492,6 +510,7 @@ def train_propensity_model(
     config = config or RunConfig()
     run = (out_dir or scratch_path(spark, "run")).rstrip("/")
     p = tables.curated(spark, tables_dir)
+    write_json(spark, {"config": asdict(config), "panel": fingerprint(p).first()["digest"]}, f"{run}/run.json")
     target_profile(p).write.mode("overwrite").parquet(f"{run}/profile_target")
     temporal_profile(p).write.mode("overwrite").parquet(f"{run}/profile_temporal")
     prep = prepare(p, config)
@@ -540,29 +559,57 @@ def resume_training_run(spark: SparkSession, tables_dir: str, run_dir: str, conf
     return train_propensity_model(spark, tables_dir, config, out_dir=run_dir)
 
 
-def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfig | None = None, out_dir: str | None = None) -> DataFrame:
-    """The seeded search on prepared matrices: one row per trial with CV and OOT metrics.
-    Each finished trial is appended to the trial log; the winner is refit on all train rows."""
-    config = config or RunConfig()
-    run = (out_dir or scratch_path(spark, "search")).rstrip("/")
+def search_and_refit(spark: SparkSession, tables_dir: str, config: RunConfig, run: str) -> list[dict]:
+    """All trials of a search on prepared matrices, each logged under ``run`` as it ends; the best is refitted on all train rows and saved."""
     prep = prepare(tables.curated(spark, tables_dir, months=config.windows.months), config)
     results = search_rounds(spark, prep, config, f"{run}/trials")
     best = winner(results, config.primary_metric)
     model = build_estimator(best["algorithm"], best["params"], prep.n_train, prep.tier != "balanced", config.seed, config.boosted_rows).fit(prep.train)
     save_model(spark, model, f"{run}/winner")
+    prep.train.unpersist()
+    prep.oot.unpersist()
+    return results
+
+
+def hyperparameter_search(spark: SparkSession, tables_dir: str, config: RunConfig | None = None, out_dir: str | None = None) -> DataFrame:
+    """The seeded search: one row per trial with cross-validated and out-of-time metrics."""
+    results = search_and_refit(spark, tables_dir, config or RunConfig(), (out_dir or scratch_path(spark, "search")).rstrip("/"))
     rows = [
         (r["round"], r["trial_id"], r["algorithm"], {k: float(v) for k, v in r["params"].items()}, r["cv_score"], r["cv_std"],
          r["oot"].get("roc_auc"), r["oot"].get("pr_auc"), r["oot"].get("ks"), r["oot"].get("f1"))
         for r in results
     ]
-    prep.train.unpersist()
-    prep.oot.unpersist()
     return spark.createDataFrame(
         rows,
         "round int, trial_id int, algorithm string, params map<string,double>, cv_score double, cv_std double, oot_roc_auc double, oot_pr_auc double, oot_ks double, oot_f1 double",
     )
 
 
+def round_log(results: Sequence[dict], config: RunConfig) -> list[tuple]:
+    """(round, trials, best_oot, improvement, best_algorithm, continue) of a search over several rounds."""
+    key, rows, before = OOT_KEY.get(config.primary_metric, "pr_auc"), [], None
+    for number in sorted({r["round"] for r in results}):
+        best = winner([r for r in results if r["round"] <= number], config.primary_metric)
+        found = best["oot"][key] or 0.0
+        gain = None if before is None else found - before
+        more = len(rows) + 1 < config.max_rounds and (gain is None or gain >= config.min_improvement)
+        trials = sum(r["round"] == number for r in results)
+        rows.append((number, trials, round(found, 5), None if gain is None else round(gain, 5), best["algorithm"], more))
+        before = found
+    return rows
+
+
+def search_in_rounds(spark: SparkSession, tables_dir: str, config: RunConfig | None = None, out_dir: str | None = None) -> DataFrame:
+    """One row per round of a search that goes on while rounds improve the best out-of-time result.
+
+    The rows are also written to ``out_dir`` as ``search_log``, beside the trials and the refitted winner."""
+    config, run = config or RunConfig(max_rounds=2), (out_dir or scratch_path(spark, "rounds")).rstrip("/")
+    rows = round_log(search_and_refit(spark, tables_dir, config, run), config)
+    log = spark.createDataFrame(rows, "round int, trials bigint, best_oot double, improvement double, best_algorithm string, continue boolean")
+    log.write.mode("overwrite").parquet(f"{run}/search_log")
+    return log
+
+
 def score_accounts(spark: SparkSession, tables_dir: str, bundle_path: str, month: str = "2025-12", out_dir: str | None = None) -> DataFrame:
     """Score every customer of ``month`` with a saved bundle; scores are written to ``out_dir``
     (default: a fresh folder under the checkpoint location) and read back."""

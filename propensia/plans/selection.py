@@ -18,18 +18,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.functions.columns import pearson
+from propensia.operators.boosting import BoostedTrees
 from propensia.operators.longform import feature_stats
 from propensia.operators.ordering import ordered_prefix
 from propensia.operators.quantiles import DECILES
 from propensia.plans import tables
 from propensia.plans.cleaning import CleaningState, fit_cleaning
-from propensia.plans.features import add_ratio_features
+from propensia.plans.features import ratio_columns
 from propensia.plans.panel import DEFAULT_SPEC, DEFAULT_WINDOWS, PanelSpec, Windows, feature_columns, in_months, labelled
 from propensia.plans.scorecard import iv_table_of
 from propensia.session import materialize, scratch_path
@@ -44,9 +44,14 @@ class CleanedTrain:
     ratios: list[str] = field(default_factory=list)
 
 
-def cleaned_train(p: DataFrame, windows: Windows = DEFAULT_WINDOWS, spec: PanelSpec = DEFAULT_SPEC) -> CleanedTrain:
-    """CT with the fitted cleaning state; materialised because every gate reads it."""
-    rows, ratios = add_ratio_features(labelled(in_months(p, windows.train, spec), spec))
+def cleaned_train(
+    p: DataFrame, windows: Windows = DEFAULT_WINDOWS, spec: PanelSpec = DEFAULT_SPEC, measures: Sequence[str] | None = None
+) -> CleanedTrain:
+    """CT with the fitted cleaning state; materialised because every gate reads it.
+
+    The ratios are built from the columns ``measures`` (default: all)."""
+    ratio_of = ratio_columns(p.columns if measures is None else measures)
+    rows, ratios = labelled(in_months(p, windows.train, spec), spec).withColumns(ratio_of), list(ratio_of)
     num, cat = feature_columns(rows, spec)
     state = fit_cleaning(rows, num, cat)
     ct = materialize(state.transform(rows))
@@ -155,16 +160,16 @@ def null_importance_scores(
 ) -> list[tuple[str, float, float, float]]:
     """(feature, importance with the real target, mean importance with shuffled targets, difference), best first."""
     codes = [f"_code_{k}" for k in range(len(categorical))]
-    levels = 0
     if categorical:
         indexer = StringIndexer(inputCols=list(categorical), outputCols=codes, handleInvalid="keep").fit(ct)
-        ct, levels = indexer.transform(ct), max(map(len, indexer.labelsArray))
-    vec = VectorAssembler(inputCols=[*numeric, *codes], outputCol="features", handleInvalid="keep")
-    trees = GBTClassifier(maxIter=max_iter, maxDepth=depth, maxBins=max(32, levels + 1), seed=seed)
+        ct = indexer.transform(ct)
+    vec = VectorAssembler(inputCols=[*numeric, *codes], outputCol="features", handleInvalid="error")
+    trees = BoostedTrees(trees=max_iter, depth=depth, rate=0.1, weighted=False, seed=seed)
 
     def importances(df: DataFrame) -> np.ndarray:
         rows = vec.transform(df.select(*numeric, *codes, F.col(y).cast("double").alias("label")))
-        return trees.fit(rows).featureImportances.toArray()
+        gain = trees.fit(rows).importances(len(numeric) + len(codes))
+        return gain / (gain.sum() or 1.0)
 
     real = importances(ct)
     nulls = np.mean([importances(shuffled_labels(ct, y, key, seed + r)) for r in range(n_runs)], axis=0)
@@ -215,7 +220,7 @@ def select(
         elif f in redundant:
             report.append((f, "redundant", iv.get(f), iv.get(f, 0.0) > suspicious_iv))
         elif f not in selected:
-            report.append((f, "null_importance", iv.get(f), iv.get(f, 0.0) > suspicious_iv))
+            report.append((f, "low_importance", iv.get(f), iv.get(f, 0.0) > suspicious_iv))
         else:
             report.append((f, None, iv.get(f), iv.get(f, 0.0) > suspicious_iv))
     counts = {"features": len(feats), "after_hygiene": len(kept), "after_iv": len(after_iv), "after_cluster": len(distinct), "after_importance": len(selected)}

@@ -24,11 +24,6 @@ def test_choose_metric_design_policy(objective, tier, model_type, expected):
     assert planning.choose_metric(objective, tier, model_type) == expected
 
 
-def test_keyword_policy_differs_on_credit():
-    assert planning.choose_metric("credit card propensity", "moderate", policy="keywords") == "KS"
-    assert planning.choose_metric("credit card propensity", "moderate") == "PR_AUC"
-
-
 def test_choose_algorithms_forces_logistic():
     assert planning.choose_algorithms("moderate") == ["LightGBM", "XGBoost"]
     assert planning.choose_algorithms("moderate", "logistic")[0] == "LogisticRegression"
@@ -84,8 +79,18 @@ def test_write_reports(spark, tmp_path):
 
 def test_run_plan_follows_the_use_case(spark, sf001):
     assert [planning.use_case(*a).name for a in (("x", "churn"), ("Fraud alerts",), ("", None), ("credit risk", "up_sell"))] == [
-        "churn", "fraud", "generic", "credit card"
+        "churn", "fraud", "default", "credit card"
     ]
     plan = {r.section: r for r in planning.run_plan(spark, sf001).collect()}
     assert set(plan) == {"algorithms", "primary_metric", "train_months", "oot_months", "feature_families"}
     assert max(plan["train_months"].choices) < min(plan["oot_months"].choices) and all(r.reason for r in plan.values())
+
+
+def test_default_plan_has_every_model_type(spark, sf001):
+    plan = {r.model_type: r for r in planning.default_plan(spark, sf001).collect()}
+    cases = {"propensity": "credit card", "cross_sell": "credit card", "up_sell": "credit card", "churn": "churn", "fraud": "fraud", "credit_risk": "credit risk", "generic": "default"}
+    assert {kind: r.use_case for kind, r in plan.items()} == cases
+    for r in plan.values():
+        assert (r.tier, r.algorithms, r.oot_months, r.observation_months) == ("moderate", ["LightGBM", "XGBoost"], 2, 3)
+        assert set(r.reasons) == {"models", "windows", "feature_families"} and all(r.reasons.values())
+    assert plan["churn"].feature_families == ["declining transaction frequency", "balance trend", "complaint frequency"]

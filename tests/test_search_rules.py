@@ -172,6 +172,16 @@ def test_boosted_model_holds_every_tree_and_uses_every_row(spark, tmp_path):
     assert (one_class.score(x) > 0.99).all()
 
 
+def test_boosted_model_does_not_depend_on_the_order_of_rows(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rng = np.random.default_rng(5)
+    data = [(Vectors.dense(rng.normal(size=6).round(1)), float(rng.random() < 0.3), 1.0 + k % 2) for k in range(3000)]
+    fit = BoostedTrees(trees=60, depth=5, rate=0.1, max_rows=2000).fit
+    one, two = (fit(spark.createDataFrame(rows, ["features", "label", "weight"]).repartition(n)).nodes for rows, n in ((data, 2), (data[::-1], 7)))
+    assert one.equals(two)
+
+
 def test_search_ends_at_the_round_cap_or_without_improvement(spark, tmp_path, monkeypatch):
     gains = {1: 0.20, 2: 0.21, 3: 0.212, 4: 0.4}
     monkeypatch.setattr(M, "run_search", lambda prep, config, done, log: [{"round": config.round, "trial_id": 0, "oot": {"pr_auc": gains[config.round]}}])

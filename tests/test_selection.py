@@ -110,7 +110,7 @@ def test_importance_gate_keeps_the_strongest_features(spark, monkeypatch):
     assert set(every.selected) == {"signal", "noise", "kind"}
     two = selection.select(ctr, "y", min_iv=0.0, top_k=2)
     assert two.selected == ["signal", "kind"] and two.counts["after_cluster"] == 3 and two.counts["after_importance"] == 2
-    assert {f: gate for f, gate, _, _ in two.report} == {"signal": None, "noise": "null_importance", "kind": None}
+    assert {f: gate for f, gate, _, _ in two.report} == {"signal": None, "noise": "low_importance", "kind": None}
 
 
 def test_average_linkage_matches_plain_means():
