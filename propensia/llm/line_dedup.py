@@ -28,7 +28,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """Lines to remove: (doc_id, lines), the sorted positions covered by later occurrences of a window.
 
     Documents come in the order of doc_id, windows in the order of their lines;
-    the first occurrence of each window stays.
+    a later occurrence never takes lines of the first one of the same window, which it
+    may overlap in its own document.
     """
     windows = materialize(
         documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -38,7 +39,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "lines")
     firsts = windows.groupBy("h", "g").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
     later = windows.join(firsts.select("h", "g", "first"), ["h", "g"]).where(at > F.col("first"))
-    covered = later.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    beyond = F.when(F.col("doc_id") == F.col("first.doc_id"), F.array_except("lines", "first.lines")).otherwise(F.col("lines"))
+    covered = later.select("doc_id", F.explode(beyond).alias("line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     return covered.withColumn("lines", F.sort_array("lines"))
 
 

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours: NN-descent builds a neighbour graph, greedy search walks it.
 
-Vectors are spread over shards of bounded size. In each shard, Spark joins
-compare neighbours of neighbours until few lists change. A search starts at
-nodes from which all others are near in the graph, and keeps expanding the best
-ones it has seen.
+Vectors are spread over shards of bounded size. In each shard, Spark joins the
+neighbours of neighbours until few lists change; the joins carry numbers of nodes
+only, and each shard's task compares them against one copy of its vectors. A search
+starts at nodes from which all others are near in the graph, and keeps expanding
+the best ones it has seen.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from propensia.session import materialize
 
 SHARD_VECTORS = 20_000
 QUERY_BLOCK = 4_096
+_LISTS = ["shard", "at", "others", "near", "fresh"]
 _BEAM = 160
 _EXPAND = 4
 
@@ -48,90 +50,91 @@ def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
     return grouped.select(F.col("ids")[0].alias("node"), "ids", "vector")
 
 
-def _block_neighbours(k: int):
-    """Exact neighbours inside consecutive blocks of rows, as first lists for the graph."""
+def _unit_points(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors with one more component that gives all the same length, so that nearness is the order of inner products."""
+    scaled = vectors / longest
+    return np.c_[scaled, np.sqrt(np.maximum(0.0, 1 - (scaled * scaled).sum(1)))]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                node, point = part.column(0).to_numpy(), _matrix(part.column(1))
-                near = point @ point.T
-                np.fill_diagonal(near, -np.inf)
-                best = np.argsort(-near, axis=1, kind="stable")[:, : min(k, len(node) - 1)]
-                yield pa.record_batch(
-                    {"node": np.repeat(node, best.shape[1]), "other": node[best].ravel(), "near": np.take_along_axis(near, best, 1).ravel()}
-                )
-
-    return compare
-
-
-def _compare_members(k: int):
-    """Each centre's members meet; a member hears of partners nearer than its present furthest neighbour."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, others, nears = [], [], []
-            members, flat = batch.column(0), batch.column(0).flatten()
-            node, fresh, worst, point = (flat.field(x) for x in range(4))
-            node, fresh, worst, point = node.to_numpy(), fresh.to_numpy(zero_copy_only=False), worst.to_numpy(), _matrix(point)
-            ends = np.r_[0, np.cumsum(members.value_lengths().to_numpy())]
-            for a, b in zip(ends[:-1], ends[1:], strict=True):
-                near = point[a:b] @ point[a:b].T
-                keep = (fresh[a:b, None] | fresh[None, a:b]) & (near > worst[a:b, None]) & (node[a:b, None] != node[None, a:b])
-                x, y = np.nonzero(keep)
-                nodes.append(node[a + x])
-                others.append(node[a + y])
-                nears.append(near[x, y])
-            yield pa.record_batch({"node": np.concatenate(nodes), "other": np.concatenate(others), "near": np.concatenate(nears)})
-
-    return compare
-
-
-def neighbour_graph(points: DataFrame, k: int = 24, max_rounds: int = 8, until: float = 0.02, seed: int = 5) -> DataFrame:
-    """(node, other, near): about the ``k`` nearest nodes of each node within its shard, by NN-descent.
-
-    ``points`` has (node, shard, point). The first lists come from blocks of nodes
-    that lie together along random directions. In each round every node passes its
-    neighbours, and a like number of the nodes that name it, on to each other. Rounds
-    end when fewer than ``until`` of the entries are new.
+
+def _nearest_lists(shard: int, n: int, k: int, at: np.ndarray, other: np.ndarray, near: np.ndarray, fresh: np.ndarray) -> pa.Table:
+    """The ``k`` nearest others of each of ``n`` nodes; a link given twice is fresh only if both are."""
+    order = np.lexsort((fresh, other, at))
+    once = order[np.r_[True, (at[order][1:] != at[order][:-1]) | (other[order][1:] != other[order][:-1])][: len(order)]]
+    order = once[np.lexsort((other[once], -near[once], at[once]))]
+    ends = np.searchsorted(at[order], np.arange(n + 1))
+    order = order[np.arange(len(order)) - ends[at[order]] < k]
+    ends = np.searchsorted(at[order], np.arange(n + 1)).astype(np.int32)
+    values = (other[order].astype(np.int32), near[order], fresh[order])
+    lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in values]
+    return pa.table([pa.array(np.full(n, shard)), pa.array(np.arange(n, dtype=np.int32)), *lists], names=_LISTS)
+
+
+def _list_rows(lists: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """(at, value) for every entry of a list column."""
+    values = lists[column].combine_chunks()
+    return np.repeat(lists["at"].to_numpy(), values.value_lengths().to_numpy()), values.flatten().to_numpy(zero_copy_only=False)
+
+
+def neighbour_graph(points: DataFrame, longest: float, k: int = 24, max_rounds: int = 8, until: float = 0.02, seed: int = 5) -> DataFrame:
+    """(shard, at, others, near, fresh): about the ``k`` nearest nodes of each node within its shard, by NN-descent.
+
+    ``points`` has (shard, at, vector); ``at`` numbers a shard's nodes from 0 on, and
+    ``longest`` is the greatest length of a vector. The first lists come from blocks of
+    nodes that lie together along random directions. In each round every node passes
+    its neighbours, and the nodes that name it, on to each other. Rounds end when fewer
+    than ``until`` of the entries are new.
     """
-    width = points.select(F.size("point")).first()
-    if width is None:
-        return points.select("node", F.col("node").alias("other"), F.lit(0.0).alias("near"))
-    directions = np.random.default_rng(seed).normal(size=(4, width[0]))
-    schema = "node long, other long, near double"
-    found = None
-    for direction in directions:
-        along = F.aggregate(
-            F.zip_with("point", F.array(*map(F.lit, direction.tolist())), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x
-        )
-        sorted_ = points.select("node", "point", "shard", along.alias("along")).repartitionByRange("shard", "along")
-        lists = sorted_.sortWithinPartitions("shard", "along").select("node", "point").mapInArrow(_block_neighbours(k // 2), schema)
-        found = lists if found is None else found.union(lists)
-    shards = points.select("node", "shard")
-    same = found.join(shards, "node").join(shards.select(F.col("node").alias("other"), F.col("shard").alias("with")), "other")
-    edges = same.where("shard = with").select("node", "other", "near").distinct()
-    edges = materialize(_ranked(["node"], [F.desc("near"), F.col("other")], k, edges).select("node", "other", "near", F.lit(True).alias("fresh")))
-    size = edges.count()
+    schema = "shard long, at int, others array<int>, near array<double>, fresh array<boolean>"
+
+    def start(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("at")
+        point, found = _unit_points(_matrix(rows["vector"]), longest), []
+        for direction in np.random.default_rng(seed).normal(size=(4, point.shape[1])):
+            order = np.argsort(point @ direction)
+            for first in range(0, len(order), 256):
+                block = order[first : first + 256]
+                near = point[block] @ point[block].T
+                np.fill_diagonal(near, -np.inf)
+                best = np.argsort(-near, axis=1)[:, : min(k // 2, len(block) - 1)]
+                found.append((np.repeat(block, best.shape[1]), block[best].ravel(), np.take_along_axis(near, best, 1).ravel()))
+        at, other, near = map(np.concatenate, zip(*found, strict=True))
+        return _nearest_lists(rows["shard"][0].as_py(), len(point), k, at, other, near, np.ones(len(at), bool))
+
+    def improve(rows: pa.Table, heard: pa.Table) -> pa.Table:
+        rows = rows.sort_by("at")
+        point, n = _unit_points(_matrix(rows["vector"]), longest), rows.num_rows
+        (old_at, old), old_near = _list_rows(rows, "others"), _list_rows(rows, "near")[1]
+        size = rows["others"].combine_chunks().value_lengths().to_numpy()
+        worst = np.full(n, -np.inf)
+        worst[size == k] = old_near[np.cumsum(size)[size == k] - 1]
+        found = [(old_at, old, old_near)]
+        for part in heard.to_batches(max_chunksize=20_000) if heard.num_rows else ():
+            at, other = _list_rows(pa.Table.from_batches([part]), "candidates")
+            pair = np.unique(at.astype(np.int64) * n + other)
+            for first in range(0, len(pair), 100_000):
+                at, other = np.divmod(pair[first : first + 100_000], n)
+                near = np.einsum("ij,ij->i", point[at], point[other])
+                better = (near > worst[at]) & (at != other)
+                found.append((at[better], other[better], near[better]))
+        at, other, near = map(np.concatenate, zip(*found, strict=True))
+        return _nearest_lists(rows["shard"][0].as_py(), n, k, at, other, near, np.arange(len(at)) >= len(old))
+
+    lists = materialize(points.groupBy("shard").applyInArrow(start, schema))
     for _ in range(max_rounds):
-        worst = edges.groupBy("node").agg(F.when(F.count("*") < k, F.lit(-np.inf)).otherwise(F.min("near")).alias("worst"))
-        named = edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh")
-        by_hash = [F.desc("fresh"), F.xxhash64("node", "other")]
-        links = edges.select("node", "other", "fresh").union(_ranked(["node"], by_hash, k // 2, named).drop("rank"))
-        links = links.groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
-        member = points.select("node", "point").join(worst, "node", "left").select(
-            F.col("node").alias("other"), F.coalesce("worst", F.lit(-np.inf)).alias("worst"), "point"
-        )
-        # at most one and a half lists meet at a node
-        meeting = links.join(member, "other").groupBy("node").agg(F.collect_list(F.struct("other", "fresh", "worst", "point")).alias("members"))
-        heard = meeting.select("members").mapInArrow(_compare_members(k), schema).groupBy("node", "other").agg(F.max("near").alias("near"))
-        both = edges.select("node", "other", "near", F.lit(False).alias("fresh")).union(heard.withColumn("fresh", F.lit(True)))
-        merged = both.groupBy("node", "other").agg(F.max("near").alias("near"), F.min("fresh").alias("fresh"))
-        edges = materialize(_ranked(["node"], [F.desc("near"), F.col("other")], k, merged).drop("rank"))
-        if edges.where("fresh").count() < until * size:
+        links = lists.select("shard", "at", F.explode(F.arrays_zip("others", "fresh")).alias("link")).select("shard", "at", "link.others", "link.fresh")
+        both = links.union(links.select("shard", "others", "at", "fresh")).toDF("shard", "centre", "member", "fresh")
+        member = F.struct((~F.col("fresh")).alias("old"), F.xxhash64("centre", "member").alias("by"), "member")
+        meeting = both.groupBy("shard", "centre").agg(F.slice(F.sort_array(F.collect_set(member)), 1, k + k // 4).alias("members"))
+        # two old neighbours of a node have met before
+        new = F.filter("members", lambda m: ~m.old).member
+        heard = meeting.select("shard", F.explode("members").alias("one"), F.col("members.member").alias("all"), new.alias("new"))
+        heard = heard.select("shard", F.col("one.member").alias("at"), F.when(F.col("one.old"), F.col("new")).otherwise(F.col("all")).alias("candidates"))
+        known = points.join(lists, ["shard", "at"]).select("shard", "at", "vector", "others", "near")
+        lists = materialize(known.groupBy("shard").cogroup(heard.where("size(candidates) > 0").groupBy("shard")).applyInArrow(improve, schema))
+        fresh, entries = lists.agg(F.sum(F.size(F.filter("fresh", lambda f: f))), F.sum(F.size("others"))).first()
+        if (fresh or 0) <= until * (entries or 0):
             break
-    return edges.select("node", "other", "near")
+    return lists
 
 
 def entry_nodes(graph: np.ndarray, steps: int = 2) -> np.ndarray:
@@ -207,19 +210,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, graph_k
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     count, longest = nodes.agg(F.count("*"), F.max(norm)).first()
     shards = -(-count // SHARD_VECTORS) or 1
-    # one more component gives all points length 1, so that nearness is the order of inner products
-    scaled = F.transform("vector", lambda x: x / F.lit(longest or 1.0))
-    rest = F.sqrt(F.greatest(F.lit(0.0), 1 - F.pow(norm / F.lit(longest or 1.0), 2)))
-    points = nodes.select("node", "ids", "vector", F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"), F.concat(scaled, F.array(rest)).alias("point"))
-    edges = neighbour_graph(points.select("node", "shard", "point"), graph_k)
-    # nodes that name a node count as its neighbours too, up to a list's length
-    named = _ranked(["node"], [F.desc("near"), F.col("other")], graph_k, edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "near"))
-    lists = edges.union(named.drop("rank")).groupBy("node").agg(F.collect_set("other").alias("others"))
+    shard = F.pmod(F.xxhash64("node"), F.lit(shards))
+    numbered = F.row_number().over(Window.partitionBy("shard").orderBy("node")) - 1
+    points = materialize(nodes.select("ids", "vector", "node", shard.alias("shard")).withColumn("at", numbered).drop("node"))
+    lists = neighbour_graph(points.select("shard", "at", "vector"), longest or 1.0, graph_k).select("shard", "at", "others", "near")
 
     asked = queries.where(usual)
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     block = F.sequence(F.lit(0), F.lit(blocks - 1))
-    index = points.join(lists, "node", "left").select("shard", F.explode(block).alias("block"), "node", "ids", "vector", "others")
+    index = points.join(lists, ["shard", "at"]).withColumn("block", F.explode(block))
     asked = asked.select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
         F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", "vector",
@@ -229,13 +228,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, graph_k
         schema = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
         if not index.num_rows or not asked.num_rows:
             return schema.empty_table()
-        index = index.sort_by("node").combine_chunks()
-        node, point, n = index.column("node").to_numpy(), _matrix(index.column("vector")), index.num_rows
-        others = index.column("others").combine_chunks()
-        size = others.fill_null([]).value_lengths().to_numpy()
-        graph = np.full((n, max(1, int(size.max()))), n)
-        row = np.repeat(np.arange(n), size)
-        graph[row, np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)] = np.searchsorted(node, others.flatten().to_numpy())
+        index = index.sort_by("at").combine_chunks()
+        point, n = _matrix(index.column("vector")), index.num_rows
+        (at, other), near = _list_rows(index, "others"), _list_rows(index, "near")[1]
+        # nodes that name a node count as its neighbours too, up to a list's length
+        order = np.lexsort((at, -near, other))
+        first = np.searchsorted(other[order], np.arange(n))
+        order = order[np.arange(len(order)) - first[other[order]] < graph_k]
+        pair = np.unique(np.r_[at, other[order]].astype(np.int64) * n + np.r_[other, at[order]])
+        row, linked = np.divmod(pair, n)
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        graph = np.full((n, int(place.max(initial=0)) + 1), n)
+        graph[row, place] = linked
         query, query_id = _matrix(asked.column("vector")), asked.column("id").to_numpy()
         found = _search(graph, point, query, k + 1)
         who, where = np.nonzero(found >= 0)

@@ -207,7 +207,9 @@ def reject_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     A null or empty text has no words and is rejected.
     """
-    _, rules = learn_from(documents, labels)
+    known = labels.where("quality IN (0, 1)").select("doc_id", "quality").dropDuplicates()
+    taught = documents.select("doc_id", "text").join(known, "doc_id").select(F.col("doc_id").alias("key"), "quality", text_statistics().alias("stats"))
+    rules = fit_decision_list(materialize(taught))
     judged = documents.select(F.struct("*").alias("row"), text_statistics().alias("stats"))
     keep = ~base_failed("stats") & rules.matched_rule("stats").isNull()
     return judged.where(keep).select("row.*")

@@ -122,6 +122,20 @@ def test_neighbours_against_brute_force(spark):
     assert neighbour_graph.nearest_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_neighbours_in_several_shards_of_tight_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "SHARD_VECTORS", 1500)
+    rng = np.random.default_rng(2)
+    points = np.repeat(rng.normal(size=(100, 16)), 40, 0) + rng.normal(size=(4000, 16)) / 50
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "id long, vector array<double>")
+    found = defaultdict(set)
+    for r in neighbour_graph.nearest_vectors(vectors, vectors.where("id % 20 = 0")).collect():
+        found[r.query_id].add(r.id)
+    near = points[::20] @ points.T
+    near[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    right = sum(len(found[20 * k] & set(np.argsort(-row)[:20].tolist())) for k, row in enumerate(near))
+    assert right >= 0.9 * 20 * 200
+
+
 def test_neighbours_in_many_tight_groups(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(300, 16))

@@ -77,10 +77,26 @@ def test_line_windows(spark):
     texts = {1: "a\nb\nc\nd", 2: "x\na\nb\nc\ny", 3: "b\nc\nd\n\nq", 4: "a\nb", 5: None, 6: "p\np\np\np\np", 7: "\n\n\n\n", 8: "a\nb\nc\nd"}
     docs = frame(spark, texts)
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs.union(docs.where("doc_id = 4"))).collect()}
-    assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "\nq", 4: "a\nb", 5: None, 6: "p", 7: "\n\n\n\n", 8: ""}
+    assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "\nq", 4: "a\nb", 5: None, 6: "p\np\np", 7: "\n\n\n\n", 8: ""}
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_matches_a_plain_scan(spark):
+    rng = random.Random(4)
+    texts = {k: "\n".join(rng.choice(["a", "b", "c c", "", " "]) for _ in range(rng.randrange(14))) for k in range(60)}
+    first, want = {}, {}
+    for k, text in texts.items():
+        lines = text.split("\n")
+        full = [i for i, x in enumerate(lines) if x.strip()]
+        gone = set()
+        for place in zip(full, full[1:], full[2:]):
+            found = first.setdefault(tuple(lines[i] for i in place), (k, place))
+            if found != (k, place):
+                gone |= set(place) - (set(found[1]) if found[0] == k else set())
+        want[k] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame(spark, texts)).collect()} == want
+
+
 def plain_fingerprint(text):
     w = [x for x in (text or "").encode().lower().split()]
     if not w:
