@@ -199,12 +199,15 @@ def common_prefixes(text: np.ndarray, left: np.ndarray, order: np.ndarray, level
 
 
 def prefix_intervals(prefixes: np.ndarray) -> np.ndarray:
-    """(length, first, last) of every interval of suffixes with a common prefix, as columns: the nodes of the suffix tree."""
+    """(length, first, last) of every interval of suffixes with a common prefix, as columns.
+
+    These are the inner nodes of the suffix tree; those below a node come before it.
+    """
     found, stack, before = [], [], -1
     at = np.flatnonzero(prefixes)
     for here, length in zip(at.tolist(), prefixes[at].tolist(), strict=True):
         if here != before + 1:
-            found += [(*node, before + 1) for node in stack]
+            found += [(*node, before + 1) for node in reversed(stack)]
             stack = []
         first = here
         while stack and stack[-1][0] > length:
@@ -213,7 +216,7 @@ def prefix_intervals(prefixes: np.ndarray) -> np.ndarray:
         if not stack or stack[-1][0] < length:
             stack.append((length, first))
         before = here
-    found += [(*node, before + 1) for node in stack]
+    found += [(*node, before + 1) for node in reversed(stack)]
     return np.array(found, np.int64).reshape(-1, 3).T
 
 
@@ -243,11 +246,16 @@ def repeated_places(pieces: pa.BinaryArray, doc: np.ndarray, least: int) -> tupl
     order, (length, first, last) = maximal_repeats(text, starts, starts + size, least)
     owner = np.repeat(np.arange(len(size)), size + 1)[order]
     docs = np.r_[doc[owner], 0]
-    earliest = np.minimum.reduceat(docs, np.c_[first, last + 1].ravel())[::2] if len(first) else first
-    count = last - first + 1
-    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
-    later = docs[place] > np.repeat(earliest, count)
-    at, span = order[place[later]], np.repeat(length, count)[later]
+    bounds = np.c_[first, last + 1].ravel()
+    earliest, latest = (least_or_most.reduceat(docs, bounds)[::2] if len(first) else first for least_or_most in (np.minimum, np.maximum))
+    several = earliest < latest
+    # longer repeats come first, so each suffix keeps its longest match; the matches of
+    # periodic text would take up far more room if listed for every repeat
+    matched = np.zeros(len(text), np.int64)
+    for n, a, b, source in zip(*(x[several].tolist() for x in (length, first, last + 1, earliest)), strict=True):
+        part = matched[a:b]
+        part[(part == 0) & (docs[a:b] > source)] = n
+    at, span = order[matched > 0], matched[matched > 0]
     depth = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + span, minlength=len(text) + 1)
     edge = np.flatnonzero(np.diff(np.r_[False, np.cumsum(depth) > 0, False]))
     begin, end = edge[::2], edge[1::2]
