@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from propensia.llm.words import BYTE_VALUES, mix, range_hashes, sliding_min
 
 _RUN = 16
-_OPEN_CONTENTS = 4
+_OPEN_CONTENTS = 64
 _BLOCK_BYTES = 1 << 19
 _SLICE_BYTES = 1 << 20
 _PARTS = "anchor long, doc_id long, key long, start int, size int, piece binary"
@@ -53,7 +53,8 @@ def anchored_parts(data: np.ndarray, offsets: np.ndarray, window: int, run: int)
     anchor = least[start]
     new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (np.diff(start) != 1) | (run == window)][: len(start)])
     last = start[np.r_[new[1:], len(start)][: len(new)] - 1]
-    return row[start[new]], start[new], last + window, anchor[new]
+    # 48 bits are enough to route by, and take less room in the shuffles
+    return row[start[new]], start[new], last + window, mix(anchor[new]) >> np.uint64(16)
 
 
 def compared_parts(documents: DataFrame, window: int) -> DataFrame:
@@ -80,7 +81,7 @@ def compared_parts(documents: DataFrame, window: int) -> DataFrame:
                 met = np.flatnonzero(first & (nth < _OPEN_CONTENTS))
                 taken = np.r_[repeats, others, met]
                 state = pa.array(np.r_[np.ones(len(repeats), bool), np.zeros(len(others) + len(met), bool)], mask=np.arange(len(taken)) >= len(taken) - len(met))
-                spread = np.where(np.arange(len(taken)) < len(taken) - len(met), mix(content[taken] ^ doc[taken].view(np.uint64)), anchor[taken])
+                spread = np.where(np.arange(len(taken)) < len(taken) - len(met), mix(content[taken] ^ doc[taken].view(np.uint64)) >> np.uint64(16), anchor[taken])
                 yield pa.record_batch([*map(pa.array, (spread.view(np.int64), content[taken].view(np.int64), doc[taken])), state], ["anchor", "content", "doc_id", "repeat"])
 
     found = documents.select("doc_id", "text").mapInArrow(find, "anchor long, content long, doc_id long, repeat boolean").repartition("anchor")
