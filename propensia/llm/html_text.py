@@ -2,13 +2,16 @@
 
 A tree builder fills in the end tags that HTML lets authors leave out. The
 renderer then walks the tree: blocks start new lines, headings and paragraphs are
-set off by a blank line, list items get markers, and table cells are aligned.
+set off by a blank line, list items get markers, and table cells are aligned in a
+grid that follows ``colspan`` and ``rowspan``. Text placed directly in a table or
+row stands before the table, as browsers show it.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
@@ -18,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 #: A quote opens a string only straight after "="; elsewhere it is part of a name or value.
 _ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s\"'>][^\s>]*+)?))?")
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{_ATTRIBUTE.pattern})*+)>?", re.DOTALL
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{_ATTRIBUTE.pattern})*+)>?", re.DOTALL
 )
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.IGNORECASE)
+_LISTS = frozenset({"ul", "ol", "menu", "dir", "dl"})
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -54,23 +58,47 @@ _KEEPS_PARAGRAPH = frozenset({"td", "th", "table", "li", "div", "button", "body"
 
 
 class Element:
-    """A node of the page tree; children are elements and strings."""
+    """A node of the page tree; children are elements and strings.
 
-    __slots__ = ("children", "hidden", "start", "tag")
+    ``hidden`` elements are not laid out at all. Text directly in an element that
+    isn't ``seen`` is left out, but elements inside it may be seen again.
+    """
+
+    __slots__ = ("children", "closed", "hidden", "kept", "seen", "span", "start", "tag")
 
-    def __init__(self, tag: str, attributes: str = ""):
+    def __init__(self, tag: str, attributes: str = "", parent: Element | None = None):
         self.tag, self.children = tag, []
-        self.hidden, self.start = tag in INVISIBLE, 1
+        self.hidden, self.start, self.span = tag in INVISIBLE or tag == "input", 1, (1, 1)
+        self.closed = tag == "details"
+        self.seen = parent is None or parent.seen
+        self.kept = tag == "pre" or parent is not None and parent.kept
+        found = {}
         if attributes and attributes != "/":
             found = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes)}
-            self.hidden |= (
-                "hidden" in found
-                or bool(_HIDDEN_STYLE.search(found.get("style", "")))
-                or (tag == "input")
-                or (tag == "dialog" and "open" not in found)
-            )
+            style = {name.lower(): value.lower() for name, value in _STYLE.findall(found.get("style", ""))}
+            self.hidden |= style.get("display", "none" if "hidden" in found else "") == "none"
+            if style.get("visibility") in ("visible", "hidden", "collapse"):
+                self.seen = style["visibility"] == "visible"
+            self.closed &= "open" not in found
             if tag == "ol" and re.fullmatch(r"-?\d{1,9}", found.get("start", "")):
                 self.start = int(found["start"])
+            if tag in ("td", "th"):
+                self.span = _span(found.get("colspan"), 1000), _span(found.get("rowspan"), 65534)
+        self.hidden |= tag == "dialog" and "open" not in found
+
+    def contents(self) -> list[Element | str]:
+        """Children that can show; a closed ``details`` shows its first summary only."""
+        if not self.closed:
+            return self.children
+        return [c for c in self.children if isinstance(c, Element) and c.tag == "summary"][:1]
+
+
+def _span(value: str | None, most: int) -> int:
+    """Columns or rows that a cell covers; ``rowspan=0`` covers all that are left."""
+    number = re.match(r"\s*(\d{1,6})", value or "")
+    if not number:
+        return 1
+    return min(int(number[1]), most) or (most if most > 1000 else 1)
 
 
 def build_tree(html: str) -> Element:
@@ -94,7 +122,10 @@ def build_tree(html: str) -> Element:
             text = unescape(text)
             if stack[-1].tag == "head" and _SPACE.sub("", text):
                 stack.pop()
-            stack[-1].children.append(text)
+            if stack[-1].tag == "pre" and not stack[-1].children:
+                text = re.sub(r"\A\r?\n", "", text)
+            if stack[-1].seen:
+                stack[-1].children.append(text)
         if not token:
             break
         at = token.end()
@@ -112,11 +143,12 @@ def build_tree(html: str) -> Element:
             close({"p"}, _KEEPS_PARAGRAPH)
         if tag in IMPLIED_END:
             close(*IMPLIED_END[tag])
-        element = Element(tag, token[3])
+        element = Element(tag, token[3], stack[-1])
         stack[-1].children.append(element)
         if tag in RAW_TEXT:
             end = re.compile(rf"</{re.escape(tag)}\s*[^>]*>?", re.IGNORECASE).search(html, at)
-            element.children.append(unescape(html[at : end.start() if end else len(html)]))
+            if element.seen:
+                element.children.append(unescape(html[at : end.start() if end else len(html)]))
             at = end.end() if end else len(html)
         elif tag not in VOID:
             stack.append(element)
@@ -152,6 +184,14 @@ class Layout:
         self.line.append(words.strip(" "))
         self.space = words[-1] == " "
 
+    def write_kept(self, text: str) -> None:
+        """Preformatted text: white space and line breaks stay."""
+        for k, part in enumerate(re.split(r"\r?\n", text)):
+            if k:
+                self.end_line(keep_empty=True)
+            if part:
+                self.line.append(part)
+
     def end_line(self, keep_empty: bool = False) -> None:
         if self.line or keep_empty:
             if self.blank and self.lines:
@@ -172,34 +212,72 @@ class Layout:
         return self.lines
 
 
+def _grid(rows: list[list[Element]]) -> list[list[tuple[int, int, Element]]]:
+    """Cells of one table section with their first column and the column after their last."""
+    grid, taken = [], {}
+    for number, row in enumerate(rows):
+        placed, column = [], 0
+        for cell in row:
+            while taken.get(column, 0) > number:
+                column += 1
+            wide, high = cell.span
+            placed.append((column, column + wide, cell))
+            if high > 1:
+                taken |= dict.fromkeys(range(column, column + wide), number + high)
+            column += wide
+        grid.append(placed)
+    return grid
+
+
 def _table(table: Element, depth: int) -> list[str]:
-    rows: list[list[list[str]]] = []
-    before: list[str] = []
+    """Lines of a table: what stands outside its cells, then its rows with aligned columns."""
+    sections: list[list[list[Element]]] = [[]]
+    outside = Element("div", parent=table)
+    captions: list[str] = []
     waiting = list(reversed(table.children))
-    loose = Layout()
     while waiting:
         node = waiting.pop()
         if isinstance(node, str):
-            loose.write(node) if node.strip() else None
+            if node.strip():
+                outside.children.append(node)
         elif node.hidden:
             continue
         elif node.tag in ("thead", "tbody", "tfoot"):
+            sections.append([])
             waiting += reversed(node.children)
         elif node.tag == "tr":
-            rows.append([_lines(cell, depth) for cell in node.children if isinstance(cell, Element) and not cell.hidden])
+            cells = [c for c in node.children if isinstance(c, Element) and c.tag in ("td", "th")]
+            sections[-1].append([c for c in cells if not c.hidden])
+            waiting += reversed([c for c in node.children if isinstance(c, str) or c.tag not in ("td", "th")])
         elif node.tag in ("td", "th"):
-            rows.append([_lines(node, depth)])
+            sections[-1].append([node])
+        elif node.tag == "caption":
+            captions += _lines(node, depth)
         else:
-            before += _lines(node, depth)
-    widths: dict[int, int] = {}
-    for row in rows:
-        for k, cell in enumerate(row[:-1]):
-            widths[k] = max([widths.get(k, 0), *map(text_width, cell)])
-    out = loose.finished() + before
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            parts = [cell[k] if k < len(cell) else "" for cell in row]
-            out.append("  ".join(p + " " * (widths.get(i, 0) - text_width(p)) for i, p in enumerate(parts)).rstrip())
+            outside.children.append(node)
+    placed = [row for rows in sections for row in _grid(rows)]
+    # only columns in which a cell starts take room
+    starts = sorted({first for row in placed for first, _, _ in row})
+    laid = [
+        [(bisect_left(starts, first), bisect_left(starts, end), _lines(cell, depth)) for first, end, cell in row]
+        for row in placed
+    ]
+    widths = [0] * len(starts)
+    for first, end, cell in sorted((c for row in laid for c in row[:-1]), key=lambda c: c[1] - c[0]):
+        room = sum(widths[first : end - 1]) + 2 * (end - 1 - first)
+        widths[end - 1] = max([widths[end - 1], *(text_width(line) - room for line in cell)])
+    left = [0]
+    for width in widths:
+        left.append(left[-1] + width + 2)
+    out = _lines(outside, depth) + captions
+    for row in laid:
+        for k in range(max((len(cell) for _, _, cell in row), default=0)):
+            parts, at = [], 0
+            for first, _, cell in row:
+                if k < len(cell) and cell[k]:
+                    parts.append(" " * (left[first] - at) + cell[k])
+                    at = left[first] + text_width(cell[k])
+            out.append("".join(parts))
     return out
 
 
@@ -215,7 +293,7 @@ def _lines(element: Element, depth: int = 0) -> list[str]:
     blocks; other elements may nest to any depth.
     """
     out = Layout()
-    stack: list[tuple[Element, Iterator, list[int]]] = [(element, iter(element.children), [element.start])]
+    stack: list[tuple[Element, Iterator, list[int]]] = [(element, iter(element.contents()), [element.start])]
     while stack:
         parent, children, number = stack[-1]
         node = next(children, None)
@@ -225,12 +303,15 @@ def _lines(element: Element, depth: int = 0) -> list[str]:
                 out.end_line()
                 out.blank |= _set_off(parent, stack[-1][0])
         elif isinstance(node, str):
-            out.write(node)
+            if not parent.kept:
+                out.write(node)
+            elif parent.tag not in _LISTS or node.strip():
+                out.write_kept(node)
         elif node.hidden:
             continue
         elif node.tag == "br":
             out.end_line(keep_empty=True)
-        elif node.tag == "pre" or node.tag in ("li", "table") and depth < _DEEPEST:
+        elif node.tag in ("li", "table", "pre") and depth < _DEEPEST:
             out.end_line()
             out.blank |= _set_off(node, parent)
             if node.tag == "li":
@@ -239,28 +320,22 @@ def _lines(element: Element, depth: int = 0) -> list[str]:
                 if lines := _lines(node, depth + 1):
                     out.put(lines, marker, " " * len(marker))
             else:
-                out.put(_table(node, depth + 1) if node.tag == "table" else _preformatted(node))
+                out.put(_table(node, depth + 1) if node.tag == "table" else _preformatted(node, depth + 1))
             out.blank |= _set_off(node, parent)
         else:
             if node.tag in BLOCKS:
                 out.end_line()
                 out.blank |= _set_off(node, parent)
-            stack.append((node, iter(node.children), [node.start]))
+            stack.append((node, iter(node.contents()), [node.start]))
     return out.finished()
 
 
-def _preformatted(element: Element) -> list[str]:
-    parts, waiting = [], list(reversed(element.children))
-    while waiting:
-        node = waiting.pop()
-        if isinstance(node, str):
-            parts.append(node)
-        elif node.tag == "br":
-            parts.append("\n")
-        elif not node.hidden:
-            waiting += reversed(node.children)
-    text = "".join(parts).replace("\r\n", "\n")
-    return [line.rstrip() for line in text.removeprefix("\n").rstrip().split("\n")] if text.strip() else []
+def _preformatted(element: Element, depth: int) -> list[str]:
+    """Lines of a ``pre``, without white space at their ends and empty lines after the last."""
+    lines = [line.rstrip() for line in _lines(element, depth)]
+    while lines and not lines[-1]:
+        lines.pop()
+    return lines
 
 
 def visible_text(html: str) -> str:

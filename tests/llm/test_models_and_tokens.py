@@ -174,6 +174,39 @@ def test_content_ends_an_open_head():
     assert visible_text(head + "<noscript><img>no</noscript></head><body>a") == "a"
 
 
+def test_text_outside_cells_stands_before_the_table():
+    assert visible_text("<table><tr>lost<td>a</td>stray<td>b") == "loststray\na  b"
+    assert visible_text("<table><caption>C</caption><tr><td>a<td>b</tr><b>x</b></table>y") == "x\nC\na  b\n\ny"
+
+
+def test_comments_end_where_browsers_end_them():
+    assert visible_text("a<!-- x --!>b<p>c") == "ab\n\nc"
+    assert visible_text("<!-->shown<!--->too<!-- > no -->!<!-- open <p>no") == "showntoo!"
+
+
+def test_hidden_and_closed_elements():
+    page = "<div style='visibility:hidden'>no<b style='color:red; visibility: visible'>yes</b>no</div>"
+    assert visible_text(page) == "yes"
+    assert visible_text("<div style='display:none'>no<b style='visibility:visible'>no</b></div>a") == "a"
+    assert visible_text("<details>no<summary>S</summary><p>no</details><details open><summary>T</summary>u</details>") == "S\nT\nu"
+    assert visible_text("<dialog>no</dialog><dialog open>a</dialog>") == "a"
+
+
+def test_blocks_in_preformatted_text():
+    assert visible_text("<pre>\n<ul>\n<li>one</li>\n<li>two  x</li></ul>a\n\n  b\n\n</pre>c") == "- one\n- two  x\n\na\n\n  b\n\nc"
+    assert visible_text("<pre><div>a</div><div>b</div></pre>") == "a\nb"
+
+
+def test_cells_over_several_columns_and_rows():
+    page = """<table><tr><th colspan=2>Both<th>Z<tr><td>long name<td>b<td>c<tr><td rowspan=2>r<td>1<td>2<tr><td>3<td>4
+      <tr><td colspan=900>all of it in one line</table>"""
+    assert visible_text(page).split("\n") == [
+        "Both          Z", "long name  b  c", "r          1  2", "           3  4", "all of it in one line",
+    ]
+    wide = "<table><tr><td colspan=2>wider than both<td>x<tr><td>a<td>b<td>c</table>"
+    assert visible_text(wide).split("\n") == ["wider than both  x", "a  b             c"]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "a < b", "<ul><li>" * 500 + "deep", "<table><tr><td>" * 500 + "deep", "<div>" * 9000 + "deep", "</p></x>t"]
     pages += ["<form>a<textarea></textarea></form>b", "<p>&#1;</p>c"]
