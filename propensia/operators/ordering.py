@@ -82,3 +82,19 @@ def ordered_prefix(
 
     out = joined.mapInPandas(running, out_schema)
     return out.drop("_mid", "_pid", "_first", "_off_n", *[f"_off_{c}" for c in sum_cols])
+
+
+def earlier_max(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` of the rows that stand before in the order of ``order``, per group.
+
+    ``order`` is unique. A group may hold most of the rows: they are range-sorted, each
+    range looks back over its own rows, and the ranges before it add one value each.
+    """
+    ranges = materialize(df.orderBy(group, order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(group, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranges.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_part")).agg(F.max(value).alias("_top"))
+    whole = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tops = F.broadcast(tops.withColumn("_top", F.max("_top").over(whole)))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_part"))
+    found = ranges.withColumn(name, F.max(value).over(before)).join(tops, same)
+    return found.select(*df.columns, F.greatest(name, "_top").alias(name))

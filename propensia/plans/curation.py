@@ -58,7 +58,7 @@ def write_curated(df: DataFrame, path: str, spec: PanelSpec = DEFAULT_SPEC) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _versions(spark: SparkSession, base: str) -> list[int]:
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
     """Committed versions (folders ``version=N`` holding a _SUCCESS marker) under ``base``."""
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(base)
@@ -86,7 +86,7 @@ def ingest_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     raw = tables.raw_panel(spark, tables_dir)
     base = (out_dir or scratch_path(spark, "panel")).rstrip("/")
-    versions = _versions(spark, f"{base}/curated")
+    versions = committed_versions(spark, f"{base}/curated")
     current = None
     if versions:
         cur = spark.read.parquet(f"{base}/curated/version={versions[-1]}")

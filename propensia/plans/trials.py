@@ -29,13 +29,13 @@ def distinct_trials(trials: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(t: DataFrame) -> DataFrame:
+def ranked_trials(t: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_id").orderBy(F.col("primary_value").desc_nulls_last(), "round", "trial_id")
     return t.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _ranked(distinct_trials(tables.trial_log(spark, tables_dir)))
+    t = ranked_trials(distinct_trials(tables.trial_log(spark, tables_dir)))
     return t.select(
         "run_id",
         "rank",
@@ -94,7 +94,7 @@ def search_log(spark: SparkSession, tables_dir: str, min_improve: float = 0.005)
 
 def run_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules on each run's best trial; verdict RED / AMBER / GREEN per run."""
-    t = _ranked(distinct_trials(tables.trial_log(spark, tables_dir))).where(F.col("rank") == 1)
+    t = ranked_trials(distinct_trials(tables.trial_log(spark, tables_dir))).where(F.col("rank") == 1)
     m = F.col("oot_metrics")
     key = primary_key(F.col("primary_metric"))
     pv = F.try_element_at(m, key)

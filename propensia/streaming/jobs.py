@@ -16,12 +16,18 @@ folder with the same rows, so a restart neither loses nor repeats data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propensia.functions.columns import month_key
+from propensia.functions.columns import month_key, psi_band
+from propensia.operators.binning import bin_index
+from propensia.operators.psi import FLOOR
+from propensia.operators.quantiles import DECILES, exact_quantiles
 from propensia.plans.curation import curate_deliveries, quarantine_rows
+from propensia.plans.evaluation import distinct_scores
 from propensia.plans.panel import DEFAULT_SPEC, PanelSpec
 from propensia.plans.usage import price_expressions, with_tokens
 
@@ -185,3 +191,74 @@ def stream_score_counts(spark: SparkSession, scores: str, schema: T.StructType,
 
     w = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(w)
+
+
+# ---------------------------------------------------------------------------
+# score drift
+# ---------------------------------------------------------------------------
+BIN_KEYS = ["model_version", "month", "bin"]
+
+
+def save_score_baseline(scores: DataFrame, months: Sequence[str], path: str) -> None:
+    """Per model version: decile edges of the scores of its development ``months`` and each bin's share."""
+    s = distinct_scores(scores).where(month_key("snapshot_month").isin(list(months))).select("model_version", "score")
+    edges = exact_quantiles(s, ["model_version"], DECILES, value_col="score")
+    edges = F.broadcast(edges.select(F.col("model_version").alias("version"), F.array_sort(F.array_distinct("q")).alias("edges")))
+    binned = s.join(edges, F.col("model_version").eqNullSafe(F.col("version")))
+    counts = binned.groupBy("model_version", "edges", bin_index(F.col("score"), F.col("edges")).alias("bin")).count()
+    shares = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
+    baseline = counts.groupBy("model_version", "edges").agg(F.sum("count").alias("n_baseline"), shares.alias("counts"))
+    baseline.withColumn("last_month", F.lit(max(months))).write.parquet(path)
+
+
+def stream_score_drift(spark: SparkSession, scores: str, schema: T.StructType, baseline: str, out_dir: str, checkpoint: str, files_per_batch: int = 1):
+    """Counts per model version, month and baseline bin of the scores of later months, kept current as they arrive.
+
+    Missing scores are bin 0. A score id seen in any earlier batch is ignored.
+    """
+    _stateful_session(spark)
+    saved = spark.read.parquet(baseline)
+    last = saved.agg(F.max("last_month")).first()[0]
+    edges = F.broadcast(saved.select(F.col("model_version").alias("version"), "edges"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(scores)
+    later = stream.withColumn("month", month_key("snapshot_month"))
+    later = later.where(F.col("month") > F.lit(last or "")).dropDuplicates(["score_id"])
+    missing = F.col("score").isNull() | F.isnan("score")
+    place = F.when(missing, 0).otherwise(F.coalesce(bin_index(F.col("score"), F.col("edges")), F.lit(1)))
+    binned = later.join(edges, F.col("model_version").eqNullSafe(F.col("version")), "left").withColumn("bin", place)
+    counts = binned.groupBy(*BIN_KEYS).agg(F.count(F.lit(1)).alias("c"))
+    out = out_dir.rstrip("/")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        _merge_groups(spark, f"{out}/bins", batch, BIN_KEYS, batch_id)
+
+    return _run(counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint))
+
+
+def score_drift(spark: SparkSession, baseline: str, out_dir: str) -> DataFrame:
+    """Per model version and month: scores, missing scores, and their PSI against the baseline.
+
+    A bin without scores makes the PSI infinite; it is NULL if the version has no
+    baseline or the month no scores.
+    """
+    schema = "model_version string, month string, bin int, c bigint"
+    bins = latest_version(spark, f"{out_dir.rstrip('/')}/bins", schema)
+    if bins is None:
+        bins = spark.createDataFrame([], schema)
+    found = F.map_from_entries(F.collect_list(F.struct("bin", "c")))
+    months = bins.groupBy("model_version", "month").agg(
+        F.sum(F.when(F.col("bin") > 0, F.col("c")).otherwise(0)).alias("n"),
+        F.sum(F.when(F.col("bin") == 0, F.col("c")).otherwise(0)).alias("n_missing"),
+        found.alias("found"),
+    )
+    saved = spark.read.parquet(baseline).withColumnRenamed("model_version", "version")
+    both = months.join(F.broadcast(saved), F.col("model_version").eqNullSafe(F.col("version")), "left")
+
+    def term(k: F.Column) -> F.Column:
+        expected = F.coalesce(F.try_element_at("counts", k) / F.col("n_baseline"), F.lit(FLOOR))
+        actual = F.coalesce(F.try_element_at("found", k), F.lit(0)) / F.col("n")
+        return F.when(actual == 0, F.lit(float("inf"))).otherwise((actual - expected) * F.log(actual / expected))
+
+    every = F.sequence(F.lit(1), F.greatest(F.size("edges") - 1, F.lit(1)))
+    psi = F.when((F.col("n") > 0) & F.col("edges").isNotNull(), F.aggregate(F.transform(every, term), F.lit(0.0), lambda a, x: a + x))
+    return both.select("model_version", "month", "n", "n_missing", psi.alias("psi")).withColumn("band", psi_band(F.col("psi")))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 _ABS_TOL = [0.0]
-TABLES = ["account_months", "score_log", "llm_calls", "trial_log", "price_list"]
+TABLES = ["account_months", "score_log", "llm_calls", "trial_log", "price_list", "orders", "lineitem", "customer"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -100,6 +100,6 @@ def test_ingest_panel_upserts_into_versions(spark, odd, tmp_path):
     second = curation.ingest_panel(spark, odd, out)
     assert first.count() == second.count()
     assert second.exceptAll(first).count() == 0
-    assert curation._versions(spark, f"{out}/curated") == [1, 2]
+    assert curation.committed_versions(spark, f"{out}/curated") == [1, 2]
     q = spark.read.parquet(f"{out}/quarantine/version=2")
     assert q.count() == tables.raw_panel(spark, odd).where("snapshot_month IS NULL").count()
