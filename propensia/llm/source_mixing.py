@@ -52,20 +52,22 @@ def mix_sources(
     """(row, copy): each document as often as drawn, in a random global order.
 
     ``row`` is the input row as a struct, ``copy`` counts its repetitions from 0.
-    Rows that repeat a doc_id are drawn alike. Empty texts take part.
+    Rows that repeat a doc_id are drawn alike; rows without one are drawn by their
+    text. Empty texts take part.
     """
     rates = source_rates(documents, targets, exponent).withColumnRenamed("source", "of")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    rows = documents.select("doc_id", "source", F.struct("*").alias("row"))
+    by_text = F.xxhash64("text").cast(documents.schema["doc_id"].dataType)
+    rows = documents.select(F.coalesce("doc_id", by_text).alias("drawn_by"), "source", F.struct("*").alias("row"))
     drawn = rows.join(rates, F.col("source").eqNullSafe(F.col("of")))
-    uniform = "(shiftrightunsigned(xxhash64({seed}, doc_id, j), 11) + 0.5D) / 9007199254740992D"
+    uniform = "(shiftrightunsigned(xxhash64({seed}, drawn_by, j), 11) + 0.5D) / 9007199254740992D"
     times = f"""
       aggregate(sequence(1, parts), 0, (n, j) ->
         n + transform(array({uniform.format(seed=seed)}), u -> size(filter(cdf, c -> c < u)))[0])"""
-    copies = drawn.select("doc_id", "row", F.expr(times).alias("times")).where("times > 0")
-    copies = copies.select("doc_id", "row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
+    copies = drawn.select("drawn_by", "row", F.expr(times).alias("times")).where("times > 0")
+    copies = copies.select("drawn_by", "row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
+    order = F.xxhash64(F.lit(seed + 1), "drawn_by", "copy")
     shuffled = copies.select("row", "copy", order.alias("place")).repartition("place").sortWithinPartitions("place")
     return shuffled.select("row", "copy")
 

@@ -65,7 +65,7 @@ def token_sequences(
 
     Every document ends with id 1, null texts are empty, and the last sequence of
     a task is filled up with id 1. ``ids`` holds zstd-compressed little-endian
-    16-bit ids, since each sequence is stored and shuffled once.
+    16-bit ids, since each sequence is stored and shuffled once. A larger id is an error.
     """
     ranks_path = ranks_path or ranks_file()
 
@@ -82,7 +82,10 @@ def token_sequences(
         for batch in batches:
             parts, size = [rest], len(rest)
             for text in batch.column(0):
-                ids = np.frombuffer(encoder.encode(text.as_py() or ""), "<u4").astype("<u2")
+                ids = np.frombuffer(encoder.encode(text.as_py() or ""), "<u4")
+                if ids.max(initial=0) > 0xFFFF:
+                    raise ValueError("the vocabulary has ids above 65,535, which do not fit in 16 bits")
+                ids = ids.astype("<u2")
                 parts += [ids, end]
                 size += len(ids) + 1
                 if size >= length << 10:

@@ -171,6 +171,25 @@ def test_substring_dedup_of_texts_that_share_an_id(spark):
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 60, 0), (1, 60, 0), (1, 300, 0), (2, 80, 80), (3, 60, 60)]
 
 
+def test_mixing_inverts_the_poisson_distribution(spark):
+    rows = [(k if k % 2 else None, f"text {k}", None, "a", 9, 7, "x") for k in range(3000)]
+    rows += [(-k, "z" * 100, None, "b", 9, 7, "x") for k in range(1, 3000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    rate = {r["source"]: r["rate"] for r in source_mixing.source_rates(docs).collect()}
+    got = {r["text"]: r["n"] for r in source_mixing.mix_sources(docs).where("row.source = 'a'").groupBy("row.text").agg(F.count("*").alias("n")).collect()}
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(20), key, F.lit(1)), 11) + 0.5) / 2.0**53
+    for text, u in docs.where("source = 'a'").select("text", draw).collect():
+        n, term = 0, np.exp(-rate["a"])
+        below = term
+        while below < u:
+            n += 1
+            term *= rate["a"] / n
+            below += term
+        assert got.get(text, 0) == n
+    assert 0 < len([t for t in got if int(t[5:]) % 2 == 0]) < 1500
+
+
 def test_mixing_reaches_target_weights(spark):
     rows = [(k, "x" * 99, None, "big" if k % 4 else None, 99, 7, "x") for k in range(8000)]
     docs = spark.createDataFrame(rows, DOCS)
