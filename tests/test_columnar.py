@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from propensia.operators import columnar
 from propensia.operators.quantiles import DECILES
@@ -36,3 +37,9 @@ def test_column_stats_are_exact_from_few_kept_points(spark, rows, by):
 def test_kept_points_and_not_all_values_leave_the_tasks(spark, rows):
     sizes = [len(columnar.kept_ranks(n, 1024)) for n in (1, 1000, 131_072, 10_000_000)]
     assert sizes[:2] == [1, 1000] and max(sizes) <= 2048 + 1
+
+
+def test_gram_matrix_of_complete_rows(spark, rows):
+    x = rows[["wide", "tied"]].dropna().to_numpy()
+    got = columnar.gram_matrix(spark.createDataFrame(rows).withColumn("wide", F.col("wide")), ["wide", "tied"])
+    np.testing.assert_allclose(got, x.T @ x)
