@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensia.operators import columnar
+from propensia.operators.boosting import grow
 from propensia.operators.quantiles import DECILES
 
 
@@ -43,3 +44,12 @@ def test_gram_matrix_of_complete_rows(spark, rows):
     x = rows[["wide", "tied"]].dropna().to_numpy()
     got = columnar.gram_matrix(spark.createDataFrame(rows).withColumn("wide", F.col("wide")), ["wide", "tied"])
     np.testing.assert_allclose(got, x.T @ x)
+
+
+def test_trees_do_not_depend_on_the_order_of_rows():
+    rng = np.random.default_rng(2)
+    x = np.round(rng.lognormal(size=(3000, 6)), 1)
+    y, w = (rng.random(3000) < 0.2 + 0.3 * (x[:, 0] > 1)).astype(float), rng.choice([0.7, 2.3], 3000)
+    order = rng.permutation(3000)
+    one, two = grow(x, y, w, 10, 5, 0.1, 5.0), grow(x[order], y[order], w[order], 10, 5, 0.1, 5.0)
+    assert one[["feature", "cut", "child"]].equals(two[["feature", "cut", "child"]])
