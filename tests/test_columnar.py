@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from propensia.operators import columnar
 from propensia.operators.boosting import grow
@@ -42,7 +41,7 @@ def test_kept_points_and_not_all_values_leave_the_tasks(spark, rows):
 
 def test_gram_matrix_of_complete_rows(spark, rows):
     x = rows[["wide", "tied"]].dropna().to_numpy()
-    got = columnar.gram_matrix(spark.createDataFrame(rows).withColumn("wide", F.col("wide")), ["wide", "tied"])
+    got = columnar.gram_matrix(spark.createDataFrame(rows), ["wide", "tied"])
     np.testing.assert_allclose(got, x.T @ x)
 
 
