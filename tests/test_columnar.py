@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from propensia.operators import columnar
-from propensia.operators.boosting import grow
+from propensia.operators.boosting import grow, histograms, joint_codes
 from propensia.operators.quantiles import DECILES
 
 
@@ -52,3 +52,17 @@ def test_trees_do_not_depend_on_the_order_of_rows():
     order = rng.permutation(3000)
     one, two = grow(x, y, w, 10, 5, 0.1, 5.0), grow(x[order], y[order], w[order], 10, 5, 0.1, 5.0)
     assert one[["feature", "cut", "child"]].equals(two[["feature", "cut", "child"]])
+
+
+def test_features_of_few_bins_share_one_count():
+    rng = np.random.default_rng(3)
+    bins = np.array([64, 2, 2, 2, 2, 2, 2, 2, 2, 2, 2, 2, 2, 64])
+    codes = np.array([rng.integers(0, b, 5000) for b in bins], np.uint8)
+    weights, place, rows = rng.integers(0, 100, (2, 5000)).astype(float), rng.integers(0, 3, 2500), np.arange(0, 5000, 2)
+    groups = joint_codes(codes, 4096)
+    assert [sorted(features) for features, *_ in groups] == [[*range(1, 13)], [0, 13]]
+    for by in (groups, joint_codes(codes, 1)):
+        sums = histograms(by, rows, place, weights, 3)
+        for k, code in enumerate(codes):
+            for part, weight in zip(sums, weights, strict=True):
+                assert (part[k] == np.bincount(place * 64 + code[rows], weight[rows], 192).reshape(3, 64)).all()
