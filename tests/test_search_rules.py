@@ -3,7 +3,9 @@
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 
+from propensia.operators import boosting
 from propensia.operators.boosting import BoostedTrees, BoostedTreesModel
+from propensia.operators.ranking import ranking_metrics
 from propensia.plans import modelling as M
 from propensia.plans.findings import Stability, judge, reversals
 from propensia.plans.selection import SelectionResult
@@ -187,3 +189,25 @@ def test_search_ends_at_the_round_cap_or_without_improvement(spark, tmp_path, mo
     monkeypatch.setattr(M, "run_search", lambda prep, config, done, log: [{"round": config.round, "trial_id": 0, "oot": {"pr_auc": gains[config.round]}}])
     rounds = [len(M.search_rounds(spark, None, M.RunConfig(max_rounds=n), str(tmp_path / "log"))) for n in (1, 2, 4)]
     assert rounds == [1, 2, 3]
+
+
+def test_trees_are_the_same_however_they_are_counted(monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(900, 12)), (rng.random(900) < 0.3).astype(float)
+    found = []
+    for few in (0, boosting._FEW_CODES):
+        monkeypatch.setattr(boosting, "_FEW_CODES", few)
+        found.append(boosting.grow(x, y, np.ones(900), 20, 6, 0.1, 5.0))
+    assert found[0].equals(found[1]) and found[0].tree.max() == 20
+
+
+def test_folds_are_judged_together_as_each_alone(spark):
+    rng = np.random.default_rng(4)
+    rows = [(fold, round(rng.random(), 2), int(fold < 2 and rng.random() < 0.4)) for fold in (-1, 0, 1, 2) for _ in range(80)]
+    folds = [spark.createDataFrame([r for r in rows if r[0] == fold], "fold int, score double, y int") for fold in (-1, 0, 1, 2)]
+    together = M.fold_metrics(folds)
+    for fold, own in zip((-1, 0, 1), folds):
+        alone = ranking_metrics(own).first()
+        assert all(np.isclose(together[fold][name], alone[name]) for name in ("roc_auc", "pr_auc", "ks", "gini", "threshold", "f1"))
+    # a fold of one class and a fold without rows have no metrics
+    assert together[2]["pr_auc"] is None and together[3]["pr_auc"] is None
