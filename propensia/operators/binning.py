monthly_feature_stability: count rows per bin instead of per value

Symptom: comparing every later month with the first one held nearly every number of the panel in hash tables, shuffled it and cached it, which spills once the panel is large.
Evidence: the heaviest stages grouped by (month, feature, value); on 45,000 panel rows the query wrote 43 MB of shuffle for 572 result rows.
Fix: psi_long finds the cut points first and then counts the later months straight into bins. Cut points are plain columns, because with array lookups the generated method was too long for the JVM to compile.
Effect: at 1 GB of input CPU 1891 -> 1147 s, shuffle 2.87 -> 1.58 GB, spill 0.86 -> 0.00 GB, read 6.24 -> 1.64 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 4776 -> 3898 s, shuffle 22.89 -> 9.41 GB, spill 0.50 -> 0.08 GB, read 33.92 -> 9.31 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1342 -> 1074 MB; with hot keys, at 1 GB of input CPU 1098 -> 1034 s, shuffle 3.19 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 1.54 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 872 -> 235 MB.

@@ -43,7 +43,7 @@ class BinSpec:
 MAX_EDGES = 11
 
 
-def bin_index(value: Column, edges: Column, max_edges: int = MAX_EDGES) -> Column:
+def bin_index(value: Column, edges: Column | Sequence[Column], max_edges: int = MAX_EDGES) -> Column:
     """1-based bin of ``value`` for right-closed bins on ``edges`` (first bin closed).
 
     Values below the first edge land in bin 1, above the last edge in the last
@@ -51,12 +51,17 @@ def bin_index(value: Column, edges: Column, max_edges: int = MAX_EDGES) -> Colum
     a fixed sum of comparisons against the inner edges (``edges`` holds at
     most ``max_edges`` cut points) so it stays inside whole-stage codegen,
     unlike a lambda over the array.
+
+    The inner edges can also be given as columns of their own, NULL where there
+    are fewer. That is much less code per row: with many array lookups the method
+    that Spark generates can get too long for the JVM to compile.
     """
-    n = F.size(edges)
-    hits = [
-        F.when((n - 1 > F.lit(j)) & (F.try_element_at(edges, F.lit(j + 1)) < value), F.lit(1)).otherwise(F.lit(0))
-        for j in range(1, max_edges - 1)
-    ]
+    if isinstance(edges, Column):
+        n = F.size(edges)
+        above = [(n - 1 > F.lit(j)) & (F.try_element_at(edges, F.lit(j + 1)) < value) for j in range(1, max_edges - 1)]
+    else:
+        above = [edge < value for edge in edges]
+    hits = [F.when(a, F.lit(1)).otherwise(F.lit(0)) for a in above]
     total = F.lit(1)
     for h in hits:
         total = total + h

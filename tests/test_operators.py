@@ -149,8 +149,8 @@ def brute_psi(e, a, numeric=True):
         return sum((pa.get(k, 1e-4) - ps.get(k, 1e-4)) * np.log(pa.get(k, 1e-4) / ps.get(k, 1e-4)) for k in keys)
     edges = sorted(set(np.quantile(e, DECILES)))
     edges[0], edges[-1] = -np.inf, np.inf
-    ce = np.histogram(e, edges)[0] / len(e)
-    ca = np.histogram(a, edges)[0] / len(a)
+    # mirrored, as bins are closed on the right
+    ce, ca = (np.histogram(-side, np.negative(edges[::-1]))[0] / len(side) for side in (e, a))
     ce = np.where(ce == 0, 1e-4, ce)
     with np.errstate(divide="ignore"):
         return float(np.sum((ca - ce) * np.log(ca / ce)))
@@ -178,3 +178,35 @@ def test_psi_empty_actual_bin_is_infinite(spark):
     a = np.full(50, 5.0)
     got = psi_long(_long(spark, e), _long(spark, a), {"x": "numeric"}).first()["psi"]
     assert got == float("inf")
+
+
+def test_psi_counts_the_actual_side_per_bin(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    e, a = (_long(spark, rng.normal(size=n)) for n in (500, 400))
+    kept, persist = [], type(e).persist
+    monkeypatch.setattr(type(e), "persist", lambda df, *level: kept.append(df.count()) or persist(df, *level))
+    psi_long(e, a.drop("txt").withColumn("txt", F.lit(None).cast("string")), {"x": "numeric"})
+    assert kept[-1] <= 10  # not one row per value
+
+
+def test_psi_per_month_with_repeated_missing_and_unseen_values(spark):
+    rng = np.random.default_rng(6)
+    values = {
+        ("amount", "numeric"): [np.round(rng.exponential(5, n), 1).tolist() * 2 + [None, 0.0] for n in (300, 200, 250)],
+        ("visits", "numeric"): [rng.integers(lo, 6, 90).astype(float).tolist() + [None] for lo in (0, 1, 2)],
+        ("segment", "text"): [[*"aabbbc", None], [*"aabd"], [None, None]],
+    }
+    schema = "month string, feature string, num double, txt string"
+    rows = [
+        (f"2025-0{month}", name, *((v, None) if kind == "numeric" else (None, v)))
+        for (name, kind), months in values.items() for month, column in enumerate(months, 1) for v in column if v is not None
+    ]
+    df = spark.createDataFrame(rows, schema)
+    kinds = {name: kind for name, kind in values}
+    psi = psi_long(df.where("month = '2025-01'").drop("month"), df.where("month > '2025-01'"), kinds, groups=["month"])
+    got = {(r["feature"], r["month"]): r["psi"] for r in psi.collect()}
+    assert set(got) == {(f, m) for f in kinds for m in ("2025-02", "2025-03")} - {("segment", "2025-03")}
+    for (name, kind), (first, *later) in values.items():
+        for month, column in enumerate(later, 2):
+            if (name, f"2025-0{month}") in got:
+                assert got[name, f"2025-0{month}"] == pytest.approx(brute_psi(first, column, kind == "numeric"))
